@@ -68,9 +68,9 @@ def read_table(lake: Lake, name: str, schema) -> DataFrame:
 def seed(lake: Lake, control: DataFrame | None = None, history: DataFrame | None = None) -> None:
     """Start a lake from an existing control log and curated history."""
     if control is not None:
-        lake.replace(typed_control(control).select(*CONTROL_COLUMNS), CONTROL)
+        lake.write(typed_control(control).select(*CONTROL_COLUMNS), CONTROL)
     if history is not None:
-        lake.replace(history.select(*HISTORY_COLUMNS), HISTORY, ["datepart"])
+        lake.write(history.select(*HISTORY_COLUMNS), HISTORY, ["datepart"])
 
 
 def commit_mark(lake: Lake, batch: DataFrame, feed: tuple[str, str, str], commit_ts: dt.datetime) -> bool:

@@ -338,10 +338,10 @@ def warehouse_append_hr_batch(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _merged(spark: SparkSession, folder: str, kind: str, skip_unchanged: bool) -> DataFrame:
+    """Merge the folded batch into the input history and write the next history as a new table."""
     inp = Inputs(spark, folder)
-    lake = _lake(spark, kind, inp, with_history=True)
-    current = jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
-    lake.replace(history.merge_batch(current, _folded(inp), RUN_TS, skip_unchanged), jobs.HISTORY, ["datepart"])
+    lake = jobs.new_lake(spark, kind)
+    lake.write(history.merge_batch(inp.employee_history, _folded(inp), RUN_TS, skip_unchanged), jobs.HISTORY, ["datepart"])
     return jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
 
 
@@ -412,5 +412,5 @@ def history_rebuild_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     changes = feeds.changes_with_snapshot_of_day(feeds.all_clean_hr_rows(inp.hr_deliveries), inp.identity_accounts)
     empty = spark.createDataFrame([], jobs.HISTORY_SCHEMA)
     lake = jobs.new_lake(spark, "rebuild")
-    lake.replace(history.apply_changes(empty, changes, RUN_TS), jobs.HISTORY, ["datepart"])
+    lake.write(history.apply_changes(empty, changes, RUN_TS), jobs.HISTORY, ["datepart"])
     return jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)

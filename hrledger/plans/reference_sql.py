@@ -5,4 +5,202 @@ own names (``hr_deliveries``, ``identity_accounts``, ``employee_history``,
 ``load_control``) and states the query's result without Spark.
 """
 
-ALL: dict[str, str] = {}
+from hrledger.schema import CARRIED
+
+# Current versions: flag set and not 'N'.
+ACTIVE_VERSIONS_SQL = """
+SELECT * FROM employee_history WHERE active_ind IS NOT NULL AND active_ind <> 'N'
+"""
+
+# Greatest mark, last commit and number of commits per feed, table and stage.
+FEED_WATERMARKS_SQL = """
+SELECT business_name, table_name, stage, max(raw_load_tm) AS raw_load_tm,
+       max(load_txn_tm) AS load_txn_tm, count(*) AS n_commits
+FROM load_control GROUP BY business_name, table_name, stage
+"""
+
+# The control row each identity snapshot file would commit.
+CONTROL_RECORDS_PER_SNAPSHOT_SQL = """
+SELECT file_name, 'IDENTITY' AS business_name, 'identity_stage' AS table_name, 'raw' AS stage,
+       max("Load_Datetime") AS raw_load_tm, count(*) AS n_rows
+FROM identity_accounts GROUP BY file_name
+"""
+
+# Files landed on a later day than the one their name carries.
+HR_LATE_DELIVERIES_SQL = """
+WITH d AS (
+  SELECT file_name, delivered_at,
+         try_strptime(regexp_extract(file_name, '(^|[^0-9])([0-9]{8})([^0-9]|$)', 2), '%Y%m%d')::DATE AS file_day
+  FROM hr_deliveries
+)
+SELECT file_name, file_day, delivered_at, (delivered_at::DATE - file_day)::INTEGER AS days_late
+FROM d WHERE delivered_at::DATE > file_day
+"""
+
+# Byte-identical documents delivered more than once.
+HR_RESENT_FILES_SQL = """
+SELECT arg_min(file_name, (delivered_at, file_name)) AS first_file, min(delivered_at) AS first_delivered_at,
+       max(delivered_at) AS last_delivered_at, count(*) AS n_copies, count(DISTINCT file_name) AS n_names
+FROM hr_deliveries GROUP BY document HAVING count(*) >= 2
+"""
+
+# Service-account rows per snapshot day and department.
+IDENTITY_SERVICE_ACCOUNTS_BY_DEPARTMENT_SQL = """
+SELECT strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d')::DATE AS snapshot_day,
+       "DEPARTMENT" AS department, count(*) AS n_rows, count(DISTINCT "ID") AS n_accounts
+FROM identity_accounts WHERE "USER_ID" = 'N/A' GROUP BY ALL
+"""
+
+# USER_ID without whitespace and read as an employee id.
+IDENTITY_USER_ID_COMPACT_SQL = """
+WITH c AS (
+  SELECT "ID", file_name, "USER_ID" AS user_id,
+         regexp_replace("USER_ID", '[ \\t\\n\\r\\f\\v]', '', 'g') AS user_id_compact
+  FROM identity_accounts
+)
+SELECT *, CASE WHEN regexp_full_match(user_id_compact, '[+-]?[0-9]+') THEN try_cast(user_id_compact AS INTEGER) END
+       AS employee_id
+FROM c
+"""
+
+# Accounts listed more than once in one snapshot day.
+IDENTITY_DUPLICATE_ACCOUNTS_SQL = """
+WITH d AS (
+  SELECT strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d')::DATE AS snapshot_day, * EXCLUDE (file_name)
+  FROM identity_accounts
+), r AS (
+  SELECT snapshot_day, "ID", count(*) AS n FROM d GROUP BY ALL
+), x AS (
+  SELECT DISTINCT * FROM d
+)
+SELECT r.snapshot_day, r."ID", r.n AS n_rows, (SELECT count(*) FROM x WHERE x.snapshot_day = r.snapshot_day AND x."ID" = r."ID") AS n_distinct
+FROM r WHERE r.n >= 2
+"""
+
+# Newest active version per employee and its number of active versions.
+CURRENT_EMPLOYEE_SNAPSHOT_SQL = """
+WITH a AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY effective_startdate DESC, datepart DESC,
+                                load_datetime DESC NULLS FIRST, position_title ASC NULLS FIRST) AS rn,
+         count(*) OVER (PARTITION BY employee_id) AS n_active
+  FROM employee_history WHERE active_ind IS NOT NULL AND active_ind <> 'N'
+)
+SELECT employee_id, first_name, last_name, primary_work_email, position_title, location, manager_employee_id,
+       supervisory_org_name, cost_center_id, active_status, effective_startdate, n_active
+FROM a WHERE rn = 1
+"""
+
+# The version in force on 2023-07-01 per employee.
+HISTORY_AS_OF_SQL = """
+WITH c AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY effective_startdate DESC, datepart DESC,
+                                load_datetime DESC NULLS FIRST, position_title ASC NULLS FIRST) AS rn
+  FROM employee_history
+  WHERE effective_startdate <= TIMESTAMP '2023-07-01 00:00:00' AND effective_enddate > TIMESTAMP '2023-07-01 00:00:00'
+)
+SELECT employee_id, effective_startdate, effective_enddate, position_title, location, manager_employee_id,
+       supervisory_organization_id, cost_center_id, active_status
+FROM c WHERE rn = 1
+"""
+
+# Versions opened in the first half of 2023, new or update.
+HISTORY_CHANGES_BETWEEN_SQL = """
+SELECT h.employee_id, h.effective_startdate, h.effective_enddate, h.active_ind, h.datepart,
+       CASE WHEN EXISTS (SELECT 1 FROM employee_history e WHERE e.employee_id = h.employee_id
+                         AND e.effective_startdate < h.effective_startdate) THEN 'update' ELSE 'new' END AS change_kind
+FROM employee_history h
+WHERE h.effective_startdate >= TIMESTAMP '2023-01-01 00:00:00' AND h.effective_startdate < TIMESTAMP '2023-07-01 00:00:00'
+"""
+
+# Employees breaking the history's invariants, overlaps counted by explicit pairs.
+HISTORY_INTEGRITY_REPORT_SQL = """
+WITH h AS (SELECT row_number() OVER () AS rid, * FROM employee_history),
+k AS (
+  SELECT employee_id, count(*) AS n_versions,
+         count(*) FILTER (WHERE active_ind IS NOT NULL AND active_ind <> 'N') AS n_active,
+         count(*) FILTER (WHERE effective_enddate < effective_startdate) AS n_end_before_start
+  FROM h GROUP BY employee_id
+),
+p AS (
+  SELECT i.employee_id, count(*) AS n_overlaps FROM h i JOIN h j
+    ON i.employee_id = j.employee_id AND i.rid < j.rid
+   AND ((i.effective_startdate <= j.effective_startdate AND j.effective_startdate < i.effective_enddate)
+     OR (j.effective_startdate <= i.effective_startdate AND i.effective_startdate < j.effective_enddate))
+  GROUP BY i.employee_id
+)
+SELECT k.*, coalesce(p.n_overlaps, 0) AS n_overlaps FROM k LEFT JOIN p USING (employee_id)
+WHERE k.n_active <> 1 OR k.n_end_before_start > 0 OR coalesce(p.n_overlaps, 0) > 0
+"""
+
+# Headcount per organisation at each month start of Feb 2022 .. Jan 2024, reported by month end.
+HEADCOUNT_BY_ORG_MONTH_SQL = """
+WITH t AS (SELECT unnest(generate_series(TIMESTAMP '2022-02-01', TIMESTAMP '2024-01-01', INTERVAL 1 MONTH)) AS instant),
+c AS (
+  SELECT t.instant, h.*, row_number() OVER (PARTITION BY t.instant, h.employee_id
+            ORDER BY h.effective_startdate DESC, h.datepart DESC, h.load_datetime DESC NULLS FIRST,
+                     h.position_title ASC NULLS FIRST) AS rn
+  FROM t JOIN employee_history h ON h.effective_startdate <= t.instant AND t.instant < h.effective_enddate
+)
+SELECT (instant::DATE - 1) AS month_end, supervisory_organization_id, count(DISTINCT employee_id) AS headcount,
+       count(DISTINCT employee_id) FILTER (WHERE lower(trim(active_status)) = 'active') AS active_headcount
+FROM c WHERE rn = 1 GROUP BY ALL
+"""
+
+# Runs of consecutive equal versions merged into one version; versions of a key are
+# ordered by start, datepart and load time, then by every other column, nulls first.
+_CARRIED_LIST = ", ".join(f"r.{c}" for c in CARRIED)
+_VERSION_TIES = ", ".join(f"{c} NULLS FIRST" for c in CARRIED + ["active_ind", "effective_enddate"])
+HISTORY_COLLAPSE_UNCHANGED_VERSIONS_SQL = f"""
+WITH o AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY effective_startdate NULLS FIRST,
+            datepart NULLS FIRST, load_datetime NULLS FIRST, {_VERSION_TIES}) AS pos
+  FROM employee_history
+),
+s AS (
+  SELECT o.*, CASE WHEN p.employee_id IS NULL THEN 1
+    WHEN (o.first_name, o.middle_name, o.last_name, o.preferred_first_name, o.preferred_middle_name,
+          o.preferred_last_name, o.user_name, o.phone_number, o.home_phone_number, o.office_address, o.email_work,
+          o.primary_work_email, o.location, o.location_code, o.location_address_country, o.location_reference_id,
+          o.drop_code, o.affiliate, o.hub, o.position_id, o.position_title, o.previous_system_id, o.domain,
+          o.is_manager, o.hire_date, o.original_hire_date, o.job_title, o.job_classification_id, o.job_code,
+          o.job_family, o.job_family_group, o.active_status, o.contract_end_date, o.supplier, o.secondary_vendor,
+          o.manager_employee_id, o.supervisory_org_name, o.supervisory_organization_id, o.time_type, o.worker_type,
+          o.cost_center_id, o.cost_centre, o.cost_center_name, o.worker_sub_type, o.contingent_worker_supplier,
+          o.currently_active, o.retiree, o.rsa_unique_personel_id, o.rsa_email_work)
+     IS NOT DISTINCT FROM
+         (p.first_name, p.middle_name, p.last_name, p.preferred_first_name, p.preferred_middle_name,
+          p.preferred_last_name, p.user_name, p.phone_number, p.home_phone_number, p.office_address, p.email_work,
+          p.primary_work_email, p.location, p.location_code, p.location_address_country, p.location_reference_id,
+          p.drop_code, p.affiliate, p.hub, p.position_id, p.position_title, p.previous_system_id, p.domain,
+          p.is_manager, p.hire_date, p.original_hire_date, p.job_title, p.job_classification_id, p.job_code,
+          p.job_family, p.job_family_group, p.active_status, p.contract_end_date, p.supplier, p.secondary_vendor,
+          p.manager_employee_id, p.supervisory_org_name, p.supervisory_organization_id, p.time_type, p.worker_type,
+          p.cost_center_id, p.cost_centre, p.cost_center_name, p.worker_sub_type, p.contingent_worker_supplier,
+          p.currently_active, p.retiree, p.rsa_unique_personel_id, p.rsa_email_work)
+    THEN 0 ELSE 1 END AS new_run
+  FROM o LEFT JOIN o p ON p.employee_id = o.employee_id AND p.pos = o.pos - 1
+),
+r AS (SELECT *, sum(new_run) OVER (PARTITION BY employee_id ORDER BY pos) AS run FROM s),
+e AS (SELECT employee_id, run, arg_max(effective_enddate, pos) AS end_, arg_max(active_ind, pos) AS flag_,
+             min(pos) AS first_pos FROM r GROUP BY employee_id, run)
+SELECT r.employee_id, {_CARRIED_LIST}, e.flag_ AS active_ind, r.effective_startdate, e.end_ AS effective_enddate,
+       r.load_datetime, r.datepart
+FROM r JOIN e ON r.employee_id = e.employee_id AND r.run = e.run AND r.pos = e.first_pos
+"""
+
+ALL: dict[str, str] = {
+    "active_versions": ACTIVE_VERSIONS_SQL,
+    "feed_watermarks": FEED_WATERMARKS_SQL,
+    "control_records_per_snapshot": CONTROL_RECORDS_PER_SNAPSHOT_SQL,
+    "hr_late_deliveries": HR_LATE_DELIVERIES_SQL,
+    "hr_resent_files": HR_RESENT_FILES_SQL,
+    "identity_service_accounts_by_department": IDENTITY_SERVICE_ACCOUNTS_BY_DEPARTMENT_SQL,
+    "identity_user_id_compact": IDENTITY_USER_ID_COMPACT_SQL,
+    "identity_duplicate_accounts": IDENTITY_DUPLICATE_ACCOUNTS_SQL,
+    "current_employee_snapshot": CURRENT_EMPLOYEE_SNAPSHOT_SQL,
+    "history_as_of": HISTORY_AS_OF_SQL,
+    "history_changes_between": HISTORY_CHANGES_BETWEEN_SQL,
+    "history_integrity_report": HISTORY_INTEGRITY_REPORT_SQL,
+    "headcount_by_org_month": HEADCOUNT_BY_ORG_MONTH_SQL,
+    "history_collapse_unchanged_versions": HISTORY_COLLAPSE_UNCHANGED_VERSIONS_SQL,
+}

@@ -24,6 +24,18 @@ def _fs_path(spark: SparkSession, path: str):
     return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), p
 
 
+def _by_partition(df: DataFrame, partition_by: list[str] | None) -> DataFrame:
+    """Group rows by their output partition before a partitioned write.
+
+    The ``rebalance`` hint lets adaptive execution co-locate each partition
+    value's rows (few files per day) while splitting a day that holds a large
+    share of the rows, so a hot day never lands on a single task.
+    """
+    if not partition_by:
+        return df
+    return df.hint("rebalance", *partition_by)
+
+
 class Lake:
     """Tables of one deployment under ``root``; ``root`` must be on shared storage on a cluster."""
 
@@ -57,7 +69,14 @@ class Lake:
         writer.parquet(self.path(name))
 
     def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        writer = df.write.mode("append")
+        writer = _by_partition(df, partition_by).write.mode("append")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(self.path(name))
+
+    def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        """Write a table from rows that do not come from the table itself (overwrites it)."""
+        writer = _by_partition(df, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -65,7 +84,7 @@ class Lake:
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Replace the whole table. The rows are staged first, so ``df`` may read the table itself."""
         staged = self.stage(df)
-        writer = self.spark.read.parquet(staged).write.mode("overwrite")
+        writer = _by_partition(self.spark.read.parquet(staged), partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -78,7 +97,7 @@ class Lake:
         if rows.isEmpty():
             self.drop_staged(staged)
             return False
-        writer = rows.write.mode("overwrite")
+        writer = _by_partition(rows, partition_by).write.mode("overwrite")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
@@ -92,7 +111,7 @@ class Lake:
         """
         staged = self.stage(df)
         (
-            self.spark.read.parquet(staged)
+            _by_partition(self.spark.read.parquet(staged), partition_by)
             .write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
             .partitionBy(*partition_by)
