@@ -21,7 +21,7 @@ from hrledger.operators.control import append_marks, control_records_per_file, m
 from hrledger.operators.control import feed_watermarks as _feed_watermarks
 from hrledger.operators.fold import latest_values
 from hrledger.functions import parse_int32
-from hrledger.plans import feeds, jobs
+from hrledger.plans import cycle, feeds, jobs
 from hrledger.plans.inputs import Inputs
 from hrledger.schema import HR_KEY, HR_PAYLOAD, IDENTITY_FEED
 from hrledger.operators.clean import drop_empty_records, null_sentinels
@@ -414,3 +414,18 @@ def history_rebuild_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     lake = jobs.new_lake(spark, "rebuild")
     lake.write(history.apply_changes(empty, changes, RUN_TS), jobs.HISTORY, ["datepart"])
     return jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
+
+
+def restart_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """A cycle stopped after writing its history but before logging it, then resumed.
+
+    The resumed run recomputes its history version from the version current
+    before it, so the result equals one uninterrupted run.
+    """
+    inp = Inputs(spark, folder)
+    lake = _lake(spark, "restart", inp, with_history=True)
+    try:
+        cycle.DailyCycle(lake, "run-1", RUN_TS).run(inp.hr_deliveries, inp.identity_accounts, stop_at="history_written")
+    except cycle.StoppedRun:
+        pass
+    return cycle.DailyCycle(lake, "run-1", RUN_TS).run(inp.hr_deliveries, inp.identity_accounts)
