@@ -77,6 +77,39 @@ SELECT r.snapshot_day, r."ID", r.n AS n_rows, (SELECT count(*) FROM x WHERE x.sn
 FROM r WHERE r.n >= 2
 """
 
+# Employee ids claimed by two or more accounts in one snapshot day.
+IDENTITY_USER_ID_CONFLICTS_SQL = """
+WITH k AS (
+  SELECT strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d')::DATE AS snapshot_day,
+         CASE WHEN regexp_full_match(trim("USER_ID"), '[+-]?[0-9]+') THEN try_cast(trim("USER_ID") AS INTEGER) END
+           AS employee_id, "ID", "USER_ID"
+  FROM identity_accounts
+)
+SELECT snapshot_day, employee_id, count(DISTINCT "ID") AS n_accounts, list_sort(list(DISTINCT "USER_ID")) AS user_ids
+FROM k WHERE employee_id IS NOT NULL GROUP BY ALL HAVING count(DISTINCT "ID") >= 2
+"""
+
+# One row per account from the latest snapshot listing it, with its span of snapshots.
+IDENTITY_LATEST_PER_ACCOUNT_SQL = """
+WITH d AS (
+  SELECT strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d')::DATE AS snapshot_day, *
+  FROM identity_accounts
+), s AS (
+  SELECT *, row_number() OVER (PARTITION BY snapshot_day, "ID" ORDER BY "Load_Datetime" DESC NULLS LAST,
+                               "UPN" NULLS FIRST, "EMAIL_ADDRESS" NULLS FIRST, "ADDRESS" NULLS FIRST) AS rn
+  FROM d
+), l AS (
+  SELECT *, row_number() OVER (PARTITION BY "ID" ORDER BY snapshot_day DESC) AS rl,
+         min(snapshot_day) OVER (PARTITION BY "ID") AS first_snapshot_day,
+         max(snapshot_day) OVER (PARTITION BY "ID") AS last_snapshot_day,
+         count(*) OVER (PARTITION BY "ID") AS n_snapshots
+  FROM s WHERE rn = 1
+)
+SELECT "ID", "USER_ID", "EMAIL_ADDRESS", "UPN", "TITLE", "DEPARTMENT", "JOB_STATUS", "IS_TERMINATED", "Load_Datetime",
+       first_snapshot_day, last_snapshot_day, n_snapshots::INTEGER AS n_snapshots
+FROM l WHERE rl = 1
+"""
+
 # Newest active version per employee and its number of active versions.
 CURRENT_EMPLOYEE_SNAPSHOT_SQL = """
 WITH a AS (
@@ -197,6 +230,8 @@ ALL: dict[str, str] = {
     "identity_service_accounts_by_department": IDENTITY_SERVICE_ACCOUNTS_BY_DEPARTMENT_SQL,
     "identity_user_id_compact": IDENTITY_USER_ID_COMPACT_SQL,
     "identity_duplicate_accounts": IDENTITY_DUPLICATE_ACCOUNTS_SQL,
+    "identity_user_id_conflicts": IDENTITY_USER_ID_CONFLICTS_SQL,
+    "identity_latest_per_account": IDENTITY_LATEST_PER_ACCOUNT_SQL,
     "current_employee_snapshot": CURRENT_EMPLOYEE_SNAPSHOT_SQL,
     "history_as_of": HISTORY_AS_OF_SQL,
     "history_changes_between": HISTORY_CHANGES_BETWEEN_SQL,

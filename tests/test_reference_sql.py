@@ -15,6 +15,8 @@ CASES = [
     (q.identity_service_accounts_by_department, ref.IDENTITY_SERVICE_ACCOUNTS_BY_DEPARTMENT_SQL),
     (q.identity_user_id_compact, ref.IDENTITY_USER_ID_COMPACT_SQL),
     (q.identity_duplicate_accounts, ref.IDENTITY_DUPLICATE_ACCOUNTS_SQL),
+    (q.identity_user_id_conflicts, ref.IDENTITY_USER_ID_CONFLICTS_SQL),
+    (q.identity_latest_per_account, ref.IDENTITY_LATEST_PER_ACCOUNT_SQL),
     (q.current_employee_snapshot, ref.CURRENT_EMPLOYEE_SNAPSHOT_SQL),
     (q.history_as_of, ref.HISTORY_AS_OF_SQL),
     (q.history_changes_between, ref.HISTORY_CHANGES_BETWEEN_SQL),
