@@ -103,3 +103,16 @@ def append_marks(control: DataFrame, to_commit: DataFrame, commit_ts: dt.datetim
         "business_name", "table_name", "stage", "raw_load_tm", F.lit(commit_ts).cast("timestamp").alias("load_txn_tm")
     )
     return typed_control(control).select(*CONTROL_COLUMNS).unionByName(added)
+
+
+def mark_or_default(control: DataFrame, feed: tuple[str, str, str], default: dt.datetime) -> DataFrame:
+    """A one-row frame with the feed's mark, or ``default`` when there is none."""
+    return mark_of(control, feed).select(F.coalesce(F.col("mark"), F.lit(default)).alias("mark"))
+
+
+def count_records(df: DataFrame, predicate=None) -> DataFrame:
+    """One row: the number of rows, and of rows meeting ``predicate`` when given."""
+    aggs = [F.count(F.lit(1)).alias("n_records")]
+    if predicate is not None:
+        aggs.append(F.count_if(predicate).alias("n_matching"))
+    return df.agg(*aggs)
