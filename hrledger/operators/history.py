@@ -181,66 +181,95 @@ def lost_changes(history: DataFrame, batch: DataFrame) -> DataFrame:
     )
 
 
+# Changes of one key are scanned in chunks of consecutive rows: one load time,
+# one file and a block of this many record positions.
+CHUNK_RECORDS = 1024
+
+
 def apply_changes(history: DataFrame, changes: DataFrame, run_ts: dt.datetime,
-                  order: list[str] = CHANGE_ORDER, tokens: list[str] = NULL_TOKENS) -> DataFrame:
+                  order: list[str] = CHANGE_ORDER, tokens: list[str] = NULL_TOKENS,
+                  chunk_records: int = CHUNK_RECORDS) -> DataFrame:
     """Apply any number of changes per key, in ``order``, as consecutive merges would.
 
-    Change k of a key is filled from the version opened by change k-1 (or the
-    base), so its value is the last usable value among changes 1..k, else the
-    base's value; for a new key the first change is the base, as received.
-    All of it is one window pass per key over the base row and its changes.
-    Every version opened and closed within the batch ends at midnight before
-    the next change's load day.
+    Change k of a key is filled from the version opened by change k-1, so its
+    value is the last usable value among changes 1..k, else the fallback: the
+    base (newest active version) or, for a new key, the first change as
+    received. Every version opened and closed within the batch ends at
+    midnight before the next change's load day.
+
+    The running "last usable value" is a prefix scan, done in two levels so
+    that no key, however many changes it has, is scanned by a single task:
+    changes are cut into chunks of consecutive rows (same load time and file,
+    ``chunk_records`` record positions); each chunk is reduced by a partial
+    aggregation; a window per key runs over the chunk summaries only; and a
+    window per chunk finishes the scan row by row.
     """
     history = history.select(*HISTORY_COLUMNS)
     is_act = is_active_flag("active_ind")
     active = history.where(is_act)
+    seq = F.struct(*[F.col(c) for c in order])
+    start_ts = _effective(F.col("load_datetime"), run_ts)
 
-    # Keys in the batch with the load time of their first change.
+    # Keys in the batch with the load time of their first change; their active versions close.
     first = changes.groupBy(HR_KEY).agg(
-        F.min_by(F.col("load_datetime"), F.struct(*[F.col(c) for c in order])).alias("_change_ts"),
-        F.lit(True).alias("_changed"),
+        F.min_by(F.col("load_datetime"), seq).alias("_change_ts"), F.lit(True).alias("_changed"),
     )
     closed_now = _close(active.join(first, HR_KEY, "left"), run_ts)
 
     # Changes of keys with an active version or with no history; keys with only closed versions lose them.
     base = pick_first(active.join(first.select(HR_KEY), HR_KEY, "left_semi"), [HR_KEY], version_recency())
-    known = history.select(HR_KEY)
     applicable = changes.join(base.select(HR_KEY), HR_KEY, "left_semi").unionByName(
-        changes.join(known, HR_KEY, "left_anti")
+        changes.join(history.select(HR_KEY), HR_KEY, "left_anti")
     )
 
-    ords = [f"_ord{i}" for i in range(len(order))]
-    base_rows = base.select(
-        HR_KEY, *CARRIED, *[F.lit(None).cast(applicable.schema[c].dataType).alias(o) for c, o in zip(order, ords)],
-        F.lit(None).cast("timestamp").alias("load_datetime"), F.lit(None).cast("date").alias("datepart"),
-        F.lit(0).alias("_kind"),
-    )
-    change_rows = applicable.select(
-        HR_KEY, *CARRIED, *[F.col(c).alias(o) for c, o in zip(order, ords)], "load_datetime", "datepart",
-        F.lit(1).alias("_kind"),
+    # Fallback per key: the base's values, or the first change as received for a new key.
+    first_received = applicable.groupBy(HR_KEY).agg(F.min_by(F.struct(*CARRIED), seq).alias("_r"))
+    fallback = first_received.join(base.select(HR_KEY, F.struct(*CARRIED).alias("_b")), HR_KEY, "left").select(
+        HR_KEY, F.coalesce(F.col("_b"), F.col("_r")).alias("_fb")
     )
-    seq = base_rows.unionByName(change_rows)
 
-    w_key = Window.partitionBy(HR_KEY).orderBy(F.col("_kind"), *[F.col(o).asc_nulls_first() for o in ords])
-    w_run = w_key.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    values = {HR_KEY: F.col(HR_KEY)}
+    chunk_cols = ["load_datetime", "file_name", "_block"]
+    rows = applicable.withColumn("_block", F.floor(F.col("record_no") / F.lit(chunk_records)))
+    sent = {c: F.when(usable(c, CARRIED_TYPES[c], tokens), F.col(c)) for c in CARRIED}
+
+    # Level 1: per chunk, the last usable value of every attribute and the chunk's first start.
+    chunks = rows.groupBy(HR_KEY, *chunk_cols).agg(
+        *[F.max_by(F.col(c), F.when(sent[c].isNotNull(), seq)).alias(f"_l_{c}") for c in CARRIED],
+        F.min_by(start_ts, seq).alias("_first_start"),
+    )
+    # Level 2: per key, over chunk summaries: values carried in from earlier chunks, next chunk's start.
+    w_chunks = Window.partitionBy(HR_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in chunk_cols])
+    before = w_chunks.rowsBetween(Window.unboundedPreceding, -1)
+    carried = chunks.select(
+        HR_KEY, *chunk_cols,
+        *[F.last(F.col(f"_l_{c}"), ignorenulls=True).over(before).alias(f"_in_{c}") for c in CARRIED],
+        F.lead("_first_start").over(w_chunks).alias("_next_chunk_start"),
+    ).join(fallback, HR_KEY, "left")
+    # Level 3: within each chunk, row by row.
+    w_rows = Window.partitionBy(HR_KEY, *chunk_cols).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    upto = w_rows.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    scanned = rows.select(
+        HR_KEY, *chunk_cols, "datepart",
+        *[F.last(sent[c], ignorenulls=True).over(upto).alias(f"_w_{c}") for c in CARRIED],
+        F.lead(start_ts).over(w_rows).alias("_next_in_chunk"),
+    )
+    # Chunk keys may be null (e.g. no file name); match them null-safely.
+    on = [scanned[HR_KEY] == carried[HR_KEY]] + [scanned[c].eqNullSafe(carried[c]) for c in chunk_cols]
+    joined = scanned.join(carried, on, "inner")
+    values = {HR_KEY: scanned[HR_KEY]}
     for c in CARRIED:
-        sent = F.when((F.col("_kind") == 1) & usable(c, CARRIED_TYPES[c], tokens), F.col(c))
-        values[c] = F.coalesce(F.last(sent, ignorenulls=True).over(w_run), F.first(F.col(c)).over(w_run))
-    next_ts = F.lead(_effective(F.col("load_datetime"), run_ts)).over(w_key)
-    filled = seq.select(
-        "_kind",
+        values[c] = F.coalesce(F.col(f"_w_{c}"), F.col(f"_in_{c}"), F.col(f"_fb.{c}"))
+    next_ts = F.coalesce(F.col("_next_in_chunk"), F.col("_next_chunk_start"))
+    opened = joined.select(
         *_open_row(
             values,
-            F.col("load_datetime"),
-            F.col("datepart"),
+            scanned["load_datetime"],
+            scanned["datepart"],
             run_ts,
             end=F.when(next_ts.isNull(), F.lit(OPEN_END)).otherwise(previous_midnight(next_ts)),
             flag=F.when(next_ts.isNull(), F.lit(ACTIVE_FLAG)).otherwise(F.lit(CLOSED_FLAG)),
-        ),
+        )
     )
-    opened = filled.where(F.col("_kind") == 1).drop("_kind")
     return history.where(~is_act).unionByName(closed_now).unionByName(opened)
 
 

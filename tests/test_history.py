@@ -138,9 +138,9 @@ def test_sequenced_changes_equal_consecutive_merges(spark, base_history):
     seq = h.apply_changes(base_history, changes_df(spark, [c2, c1, c4, c3]), RUN_TS)
     step = base_history
     for c in (c1, c3):
-        step = h.merge_batch(step, batch_df(spark, [c]), RUN_TS)
+        step = spark.createDataFrame(h.merge_batch(step, batch_df(spark, [c]), RUN_TS).collect(), HISTORY_SCHEMA)
     for c in (c2, c4):
-        step = h.merge_batch(step, batch_df(spark, [c]), RUN_TS)
+        step = spark.createDataFrame(h.merge_batch(step, batch_df(spark, [c]), RUN_TS).collect(), HISTORY_SCHEMA)
     assert sorted(map(tuple, seq.collect()), key=repr) == sorted(map(tuple, step.collect()), key=repr)
     key1 = by_key(seq)[1]
     assert [r["active_ind"] for r in key1] == ["N", "N", "Y"]
@@ -159,3 +159,31 @@ def test_collapse_is_idempotent(spark):
     first = [r for r in once.collect() if r["first_name"] == "A"][0]
     assert first["effective_enddate"] == D(2023, 2, 28) and first["effective_startdate"] == D(2023, 1, 1, 6)
     assert sorted(map(tuple, h.collapse_unchanged(once).collect()), key=repr) == sorted(map(tuple, once.collect()), key=repr)
+
+
+@pytest.mark.parametrize("chunk", [1, 2])
+def test_chunked_scan_equals_consecutive_merges(spark, base_history, chunk):
+    c1 = change_row(1, D(2024, 1, 2, 6), first_name="B", last_name=None)
+    c2 = change_row(1, D(2024, 1, 2, 6), first_name=None, last_name="Mid")
+    c3 = change_row(1, D(2024, 1, 5, 6), first_name=None, last_name="New")
+    c4 = change_row(9, D(2024, 1, 3, 6), first_name="N9", last_name="NULL")
+    c5 = change_row(9, D(2024, 1, 3, 6), first_name=None, last_name=None)
+    c6 = change_row(9, D(2024, 1, 4, 6), first_name=None, last_name="L9")
+    seq = h.apply_changes(base_history, changes_df(spark, [c6, c3, c1, c5, c2, c4]), RUN_TS, chunk_records=chunk)
+    step = base_history
+    ordered = sorted([(c, i) for i, c in enumerate([c6, c3, c1, c5, c2, c4])],
+                     key=lambda x: (x[0]["load_datetime"], x[1]))
+    for c, _ in ordered:
+        step = spark.createDataFrame(h.merge_batch(step, batch_df(spark, [c]), RUN_TS).collect(), HISTORY_SCHEMA)
+    assert sorted(map(tuple, seq.collect()), key=repr) == sorted(map(tuple, step.collect()), key=repr)
+
+
+def test_chunk_size_does_not_change_real_merge(spark, sf001):
+    from hrledger.plans import feeds
+    from hrledger.plans.inputs import Inputs
+
+    inp = Inputs(spark, sf001)
+    changes = feeds.hr_changes(inp.hr_deliveries, inp.load_control, inp.identity_accounts)
+    whole = h.apply_changes(inp.employee_history, changes, RUN_TS)
+    tiny = h.apply_changes(inp.employee_history, changes, RUN_TS, chunk_records=1)
+    assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, tiny.collect()), key=repr)
