@@ -150,19 +150,26 @@ def active_versions(spark: SparkSession, folder: str) -> DataFrame:
     return history.active_versions(Inputs(spark, folder).employee_history)
 
 
+_RECENCY = ["effective_startdate", "datepart", "load_datetime", "position_title", "active_ind"]
+
+
+def _current(inp: Inputs, columns: list[str]) -> DataFrame:
+    """Current versions with only ``columns`` (plus what picking the newest needs) read from the history."""
+    keep = [HR_KEY] + [c for c in dict.fromkeys(columns + _RECENCY) if c != HR_KEY]
+    return history_reports.current_versions(inp.employee_history.select(*keep))
+
+
 def current_employee_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    cur = history_reports.current_versions(Inputs(spark, folder).employee_history)
-    return cur.select(
-        HR_KEY, "first_name", "last_name", "primary_work_email", "position_title", "location", "manager_employee_id",
-        "supervisory_org_name", "cost_center_id", "active_status", "effective_startdate", "n_active",
-    )
+    cols = ["first_name", "last_name", "primary_work_email", "position_title", "location", "manager_employee_id",
+            "supervisory_org_name", "cost_center_id", "active_status", "effective_startdate"]
+    return _current(Inputs(spark, folder), cols).select(HR_KEY, *cols, "n_active")
 
 
 def history_as_of(spark: SparkSession, folder: str) -> DataFrame:
-    return history_reports.as_of(Inputs(spark, folder).employee_history, AS_OF).select(
-        HR_KEY, "effective_startdate", "effective_enddate", "position_title", "location", "manager_employee_id",
-        "supervisory_organization_id", "cost_center_id", "active_status",
-    )
+    cols = [HR_KEY, "effective_startdate", "effective_enddate", "position_title", "location", "manager_employee_id",
+            "supervisory_organization_id", "cost_center_id", "active_status"]
+    hist = Inputs(spark, folder).employee_history.select(*dict.fromkeys(cols + _RECENCY))
+    return history_reports.as_of(hist, AS_OF).select(*cols)
 
 
 def history_changes_between(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,15 +189,15 @@ def history_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def manager_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:
-    return hierarchy.reporting_chain(history_reports.current_versions(Inputs(spark, folder).employee_history))
+    return hierarchy.reporting_chain(_current(Inputs(spark, folder), ["manager_employee_id"]))
 
 
 def span_of_control(spark: SparkSession, folder: str) -> DataFrame:
-    return hierarchy.span_of_control(history_reports.current_versions(Inputs(spark, folder).employee_history))
+    return hierarchy.span_of_control(_current(Inputs(spark, folder), ["manager_employee_id"]))
 
 
 def approx_tenure_quantiles_by_location(spark: SparkSession, folder: str) -> DataFrame:
-    cur = history_reports.current_versions(Inputs(spark, folder).employee_history).where(F.col("hire_date").isNotNull())
+    cur = _current(Inputs(spark, folder), ["location", "hire_date"]).where(F.col("hire_date").isNotNull())
     tenure = F.floor((F.lit(TENURE_AS_OF).cast("long") - F.col("hire_date").cast("long")) / 86400).cast("int")
     return cur.select("location", tenure.alias("tenure_days")).groupBy("location").agg(
         F.count(F.lit(1)).alias("n_employees"),
@@ -205,7 +212,7 @@ def _latest_accounts(ids: DataFrame) -> DataFrame:
 
 def email_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    cur = history_reports.current_versions(inp.employee_history).select(HR_KEY, "primary_work_email")
+    cur = _current(inp, ["primary_work_email"]).select(HR_KEY, "primary_work_email")
     acc = _latest_accounts(inp.identity_accounts).select("_emp", "ID", "EMAIL_ADDRESS")
     pairs = cur.join(acc, cur[HR_KEY] == acc["_emp"], "inner")
     hr_e, id_e = F.col("primary_work_email"), F.col("EMAIL_ADDRESS")
@@ -221,7 +228,8 @@ def email_mismatch_report(spark: SparkSession, folder: str) -> DataFrame:
 
 def employee_directory(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
-    cur = history_reports.current_versions(inp.employee_history)
+    cur = _current(inp, ["first_name", "last_name", "primary_work_email", "position_title", "location",
+                         "manager_employee_id"])
     acc = _latest_accounts(inp.identity_accounts).groupBy("_emp").agg(
         F.count_distinct("ID").alias("n_accounts"),
         F.min_by(F.struct("UPN", "DEPARTMENT"), F.col("ID")).alias("_a"),
@@ -239,7 +247,7 @@ def terminated_access_review(spark: SparkSession, folder: str) -> DataFrame:
     latest = latest_values(feeds.all_clean_hr_rows(inp.hr_deliveries)).select(
         HR_KEY, F.col("active_status").alias("_hr_status")
     )
-    cur = history_reports.current_versions(inp.employee_history).select(HR_KEY, F.col("active_status").alias("_cur"))
+    cur = _current(inp, ["active_status"]).select(HR_KEY, F.col("active_status").alias("_cur"))
     status = latest.join(cur, HR_KEY, "full_outer").select(
         HR_KEY, F.coalesce(F.col("_hr_status"), F.col("_cur")).alias("hr_status")
     ).where(F.lower(F.trim("hr_status")) == F.lit("terminated"))
@@ -341,7 +349,8 @@ def _merged(spark: SparkSession, folder: str, kind: str, skip_unchanged: bool) -
     """Merge the folded batch into the input history and write the next history as a new table."""
     inp = Inputs(spark, folder)
     lake = jobs.new_lake(spark, kind)
-    lake.write(history.merge_batch(inp.employee_history, _folded(inp), RUN_TS, skip_unchanged), jobs.HISTORY, ["datepart"])
+    batch = spark.read.parquet(lake.stage(_folded(inp)))
+    lake.write(history.merge_batch(inp.employee_history, batch, RUN_TS, skip_unchanged), jobs.HISTORY, ["datepart"])
     return jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
 
 
@@ -357,7 +366,7 @@ def history_partition_overwrite(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     lake = _lake(spark, "partition-overwrite", inp, with_history=True)
     current = jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
-    batch = _folded(inp)
+    batch = spark.read.parquet(lake.stage(_folded(inp)))
     jobs.write_history(lake, current, history.merge_batch(current, batch, RUN_TS), batch)
     return jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
 
