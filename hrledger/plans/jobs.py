@@ -120,7 +120,7 @@ def load_hr_since(lake: Lake, mark: dt.datetime | None, commit_ts: dt.datetime,
     staged = lake.stage(hr_batch(read_table(lake, HR_RAW, HR_SCHEMA), mark))
     batch = spark.read.schema(HR_SCHEMA).parquet(staged).select(*HR_STORED)
     lake.append(batch, HR_STAGE, ["datepart"])
-    lake.replace_unless_empty(batch, HR_INCREMENT, ["datepart"])
+    lake.replace_unless_empty(batch, HR_INCREMENT, ["datepart"], reads_target=False)
     if warehouse is not None:
         warehouse.append(warehouse_hr_rows(batch), WH_HR_BATCH, WAREHOUSE_TEXT_WIDTH)
     commit_mark(lake, batch, HR_FEED, commit_ts)
@@ -142,19 +142,18 @@ def identity_source_view(rows: DataFrame) -> DataFrame:
 def load_identity(lake: Lake, ids: DataFrame, run_ts: dt.datetime, commit_ts: dt.datetime, warehouse=None) -> DataFrame:
     """Copy identity rows, renamed and typed, to raw, stage and increment; export; commit the mark.
 
-    The mark is read but never filters: every delivered row is loaded.
+    The mark is read but never filters: every delivered row is loaded. The
+    typed rows are a projection of the delivered files, so each output reads
+    them again rather than through a staged copy.
     """
-    spark = lake.spark
-    staged = lake.stage(type_identity_rows(ids, run_ts))
-    rows = spark.read.schema(IDENTITY_SCHEMA).parquet(staged).select(*IDENTITY_STORED)
+    rows = type_identity_rows(ids, run_ts).select(*IDENTITY_STORED)
     lake.append(rows, ID_RAW, ["datepart"])
     lake.append(rows, ID_STAGE, ["datepart"])
     read_mark(read_table(lake, CONTROL, CONTROL_SCHEMA), IDENTITY_FEED)
-    lake.replace_unless_empty(rows, ID_INCREMENT, ["datepart"])
+    lake.replace_unless_empty(rows, ID_INCREMENT, ["datepart"], reads_target=False)
     if warehouse is not None:
         warehouse.append(identity_source_view(rows), WH_IDENTITY)
     commit_mark(lake, rows, IDENTITY_FEED, commit_ts)
-    lake.drop_staged(staged)
     return read_table(lake, ID_INCREMENT, IDENTITY_SCHEMA)
 
 
@@ -176,7 +175,7 @@ def consolidate(lake: Lake, run_ts: dt.datetime, warehouse=None, identity: DataF
     changes = spark.read.parquet(staged)
     batch = changes.select(*BATCH_COLUMNS)
     lake.append(batch, CONS_STAGE, ["datepart"])
-    lake.replace(batch, CONS_INCREMENT, ["datepart"])
+    lake.write(batch, CONS_INCREMENT, ["datepart"])
     if warehouse is not None:
         warehouse.append(batch, WH_CONSOLIDATED)
         warehouse.append(batch, WH_CONSOLIDATED_WIDE, WAREHOUSE_TEXT_WIDTH)

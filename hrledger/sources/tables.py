@@ -90,8 +90,18 @@ class Lake:
         writer.parquet(self.path(name))
         self.drop_staged(staged)
 
-    def replace_unless_empty(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> bool:
-        """Replace the table with ``df`` unless it has no rows; returns whether it replaced."""
+    def replace_unless_empty(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
+                             reads_target: bool = True) -> bool:
+        """Replace the table with ``df`` unless it has no rows; returns whether it replaced.
+
+        ``reads_target=False`` declares that ``df`` does not read this table, so
+        it is written directly instead of through a staged copy.
+        """
+        if not reads_target:
+            if df.isEmpty():
+                return False
+            self.write(df, name, partition_by)
+            return True
         staged = self.stage(df)
         rows = self.spark.read.parquet(staged)
         if rows.isEmpty():
