@@ -89,10 +89,6 @@ def _as_text(c: str) -> Column:
 def attribute_changes(history: DataFrame) -> DataFrame:
     """One row per carried attribute that differs between consecutive versions of a key."""
     versions = history.select(*HISTORY_COLUMNS).dropDuplicates()
-    order = [F.col(c).asc_nulls_first() for c in VERSION_ORDER] + [
-        F.col(c).asc_nulls_first() for c in CARRIED + ["active_ind", "effective_enddate"]
-    ]
-    w = Window.partitionBy(HR_KEY).orderBy(*order)
     texts = versions.select(HR_KEY, "effective_startdate", *[_as_text(c).alias(c) for c in CARRIED], *[
         F.col(c) for c in VERSION_ORDER if c != "effective_startdate"
     ], "active_ind", "effective_enddate", *[F.col(c).alias(f"_raw_{c}") for c in CARRIED])
