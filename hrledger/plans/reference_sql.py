@@ -110,6 +110,100 @@ SELECT "ID", "USER_ID", "EMAIL_ADDRESS", "UPN", "TITLE", "DEPARTMENT", "JOB_STAT
 FROM l WHERE rl = 1
 """
 
+# Account states (one per ID) of the latest snapshot day, keyed by the employee id USER_ID names.
+_LATEST_ACCOUNTS = """
+d AS (
+  SELECT strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d')::DATE AS snapshot_day, *
+  FROM identity_accounts
+), s AS (
+  SELECT *, row_number() OVER (PARTITION BY "ID" ORDER BY "Load_Datetime" DESC NULLS LAST, "UPN" NULLS FIRST,
+                               "EMAIL_ADDRESS" NULLS FIRST, "ADDRESS" NULLS FIRST) AS rn
+  FROM d WHERE snapshot_day = (SELECT max(snapshot_day) FROM d)
+), acc AS (
+  SELECT *, CASE WHEN regexp_full_match(trim("USER_ID"), '[+-]?[0-9]+') THEN try_cast(trim("USER_ID") AS INTEGER) END
+         AS emp
+  FROM s WHERE rn = 1
+), cur AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY effective_startdate DESC, datepart DESC,
+                                 load_datetime DESC NULLS FIRST, position_title ASC NULLS FIRST) AS crn
+    FROM employee_history WHERE active_ind IS NOT NULL AND active_ind <> 'N'
+  ) WHERE crn = 1
+)"""
+
+# Current HR work e-mail against the e-mail of each matched account in the latest snapshot.
+EMAIL_MISMATCH_REPORT_SQL = f"""
+WITH {_LATEST_ACCOUNTS}
+SELECT cur.employee_id, acc."ID", cur.primary_work_email AS hr_email, acc."EMAIL_ADDRESS" AS identity_email,
+       CASE WHEN cur.primary_work_email IS NULL OR acc."EMAIL_ADDRESS" IS NULL THEN 'missing'
+            WHEN lower(trim(cur.primary_work_email)) = lower(trim(acc."EMAIL_ADDRESS")) THEN 'case_or_space'
+            ELSE 'different' END AS kind
+FROM cur JOIN acc ON acc.emp = cur.employee_id
+WHERE NOT coalesce(cur.primary_work_email = acc."EMAIL_ADDRESS", false)
+"""
+
+# One directory row per current employee with their accounts in the latest snapshot.
+EMPLOYEE_DIRECTORY_SQL = f"""
+WITH {_LATEST_ACCOUNTS}, per AS (
+  SELECT emp, count(DISTINCT "ID") AS n_accounts, arg_min("UPN", "ID") AS upn, arg_min("DEPARTMENT", "ID") AS department
+  FROM acc WHERE emp IS NOT NULL GROUP BY emp
+)
+SELECT cur.employee_id, cur.first_name, cur.last_name, cur.primary_work_email, cur.position_title, cur.location,
+       cur.manager_employee_id, per.upn, per.department, coalesce(per.n_accounts, 0) AS n_accounts
+FROM cur LEFT JOIN per ON per.emp = cur.employee_id
+"""
+
+# The four identity text dates as timestamps, in either layout.
+_DATE_RULE = """CASE
+  WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}} [0-9]{{2}}:[0-9]{{2}}:[0-9]{{2}}')
+    THEN try_strptime(trim({c}), '%Y-%m-%d %H:%M:%S')
+  WHEN regexp_full_match(trim({c}), '[0-9]{{2}}-[A-Za-z]{{3}}-[0-9]{{4}}')
+    THEN try_strptime(substr(trim({c}), 1, 3) || upper(substr(trim({c}), 4, 1)) || lower(substr(trim({c}), 5, 2))
+                      || substr(trim({c}), 7), '%d-%b-%Y')
+  END"""
+IDENTITY_DATES_TYPED_SQL = f"""
+SELECT "ID", file_name, {_DATE_RULE.format(c='"HIRE_DATE"')} AS hire_ts,
+       {_DATE_RULE.format(c='"TERMINATION_DATE"')} AS termination_ts,
+       {_DATE_RULE.format(c='"CREATION_DATE"')} AS creation_ts,
+       {_DATE_RULE.format(c='"DELETION_DATE"')} AS deletion_ts
+FROM identity_accounts
+"""
+
+# Accounts added, removed or changed between consecutive snapshot days.
+IDENTITY_SNAPSHOT_DIFF_SQL = """
+WITH d AS (
+  SELECT strptime(regexp_extract(file_name, '([0-9]{8})', 1), '%Y%m%d')::DATE AS snapshot_day, *
+  FROM identity_accounts
+), s AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY snapshot_day, "ID" ORDER BY "Load_Datetime" DESC NULLS LAST,
+                                 "UPN" NULLS FIRST, "EMAIL_ADDRESS" NULLS FIRST, "ADDRESS" NULLS FIRST) AS rn
+    FROM d) WHERE rn = 1
+), days AS (
+  SELECT snapshot_day, lag(snapshot_day) OVER (ORDER BY snapshot_day) AS prev_day
+  FROM (SELECT DISTINCT snapshot_day FROM d)
+), cur AS (
+  SELECT s.* FROM s JOIN days USING (snapshot_day) WHERE days.prev_day IS NOT NULL
+), prv AS (
+  SELECT days.snapshot_day AS next_day, s.* FROM s JOIN days ON days.prev_day = s.snapshot_day
+), j AS (
+  SELECT coalesce(cur.snapshot_day, prv.next_day) AS snapshot_day, coalesce(cur."ID", prv."ID") AS "ID",
+         CASE WHEN prv."ID" IS NULL THEN 'added' WHEN cur."ID" IS NULL THEN 'removed' ELSE 'changed' END AS change_type,
+         CASE WHEN cur."ID" IS NOT NULL AND prv."ID" IS NOT NULL THEN list_filter([
+           CASE WHEN cur."USER_ID" IS DISTINCT FROM prv."USER_ID" THEN 'USER_ID' END,
+           CASE WHEN cur."EMAIL_ADDRESS" IS DISTINCT FROM prv."EMAIL_ADDRESS" THEN 'EMAIL_ADDRESS' END,
+           CASE WHEN cur."TITLE" IS DISTINCT FROM prv."TITLE" THEN 'TITLE' END,
+           CASE WHEN cur."DEPARTMENT" IS DISTINCT FROM prv."DEPARTMENT" THEN 'DEPARTMENT' END,
+           CASE WHEN cur."LOCATION" IS DISTINCT FROM prv."LOCATION" THEN 'LOCATION' END,
+           CASE WHEN cur."JOB_STATUS" IS DISTINCT FROM prv."JOB_STATUS" THEN 'JOB_STATUS' END,
+           CASE WHEN cur."IS_TERMINATED" IS DISTINCT FROM prv."IS_TERMINATED" THEN 'IS_TERMINATED' END,
+           CASE WHEN cur."SUPERVISOR_ID" IS DISTINCT FROM prv."SUPERVISOR_ID" THEN 'SUPERVISOR_ID' END
+         ], lambda x: x IS NOT NULL) ELSE []::VARCHAR[] END AS changed_fields
+  FROM cur FULL OUTER JOIN prv ON cur.snapshot_day = prv.next_day AND cur."ID" = prv."ID"
+)
+SELECT * FROM j WHERE change_type <> 'changed' OR len(changed_fields) > 0
+"""
+
 # Newest active version per employee and its number of active versions.
 CURRENT_EMPLOYEE_SNAPSHOT_SQL = """
 WITH a AS (
@@ -233,6 +327,10 @@ ALL: dict[str, str] = {
     "identity_user_id_conflicts": IDENTITY_USER_ID_CONFLICTS_SQL,
     "identity_latest_per_account": IDENTITY_LATEST_PER_ACCOUNT_SQL,
     "current_employee_snapshot": CURRENT_EMPLOYEE_SNAPSHOT_SQL,
+    "email_mismatch_report": EMAIL_MISMATCH_REPORT_SQL,
+    "employee_directory": EMPLOYEE_DIRECTORY_SQL,
+    "identity_dates_typed": IDENTITY_DATES_TYPED_SQL,
+    "identity_snapshot_diff": IDENTITY_SNAPSHOT_DIFF_SQL,
     "history_as_of": HISTORY_AS_OF_SQL,
     "history_changes_between": HISTORY_CHANGES_BETWEEN_SQL,
     "history_integrity_report": HISTORY_INTEGRITY_REPORT_SQL,

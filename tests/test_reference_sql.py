@@ -18,6 +18,10 @@ CASES = [
     (q.identity_user_id_conflicts, ref.IDENTITY_USER_ID_CONFLICTS_SQL),
     (q.identity_latest_per_account, ref.IDENTITY_LATEST_PER_ACCOUNT_SQL),
     (q.current_employee_snapshot, ref.CURRENT_EMPLOYEE_SNAPSHOT_SQL),
+    (q.email_mismatch_report, ref.EMAIL_MISMATCH_REPORT_SQL),
+    (q.employee_directory, ref.EMPLOYEE_DIRECTORY_SQL),
+    (q.identity_dates_typed, ref.IDENTITY_DATES_TYPED_SQL),
+    (q.identity_snapshot_diff, ref.IDENTITY_SNAPSHOT_DIFF_SQL),
     (q.history_as_of, ref.HISTORY_AS_OF_SQL),
     (q.history_changes_between, ref.HISTORY_CHANGES_BETWEEN_SQL),
     (q.history_integrity_report, ref.HISTORY_INTEGRITY_REPORT_SQL),
