@@ -133,3 +133,34 @@ def test_sentinels_idempotent_and_key_untouched(spark, odd):
     assert rows_of(once) == rows_of(twice)
     raw_keys = sorted(r["employee_id"] or "" for r in q.hr_records_flatten(spark, odd).collect())
     assert sorted(r["employee_id"] or "" for r in once.collect()) == raw_keys
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_latest_values_match_python_fold(spark, request, which):
+    folder = request.getfixturevalue(which)
+    cols = [f[1] for f in HR_FIELDS]
+    typed_rows = []
+    for name, at, i, *vals in flat(folder):
+        typed = {}
+        for c, v in zip(cols, vals):
+            if c in HR_INT_COLUMNS:
+                typed[c] = as_int(v)
+            elif c in HR_TS_COLUMNS:
+                typed[c] = as_ts(v)
+            elif c != "employee_id" and v is not None and v.upper() == "NULL":
+                typed[c] = None
+            else:
+                typed[c] = v
+        if typed["employee_id"] is None or all(typed[c] is None for c in HR_PAYLOAD):
+            continue
+        typed_rows.append(((at, name, i), typed))
+    typed_rows.sort(key=lambda x: x[0])
+    folded = {}
+    for (at, _, _), r in typed_rows:
+        cur = folded.setdefault(r["employee_id"], {c: None for c in HR_PAYLOAD} | {"last": at})
+        for c in HR_PAYLOAD:
+            if r[c] is not None:
+                cur[c] = r[c]
+        cur["last"] = max(cur["last"], at)
+    expected = sorted(((k, *[v[c] for c in HR_PAYLOAD], v["last"]) for k, v in folded.items()), key=repr)
+    assert rows_of(q.hr_latest_values_per_employee(spark, folder)) == expected
