@@ -328,8 +328,7 @@ def consolidate_employee_history(spark: SparkSession, folder: str) -> DataFrame:
     lake = _lake(spark, "consolidate", inp, with_history=True)
     wh = _warehouse(lake)
     jobs.load_hr(lake, inp.hr_deliveries, _now(), wh)
-    jobs.load_identity(lake, inp.identity_accounts, RUN_TS, _now(), wh)
-    return jobs.consolidate(lake, RUN_TS, wh)
+    return jobs.consolidate(lake, RUN_TS, wh, identity=latest_snapshot(inp.identity_accounts))
 
 
 def publish_history_export(spark: SparkSession, folder: str) -> DataFrame:
