@@ -164,3 +164,67 @@ def test_latest_values_match_python_fold(spark, request, which):
         cur["last"] = max(cur["last"], at)
     expected = sorted(((k, *[v[c] for c in HR_PAYLOAD], v["last"]) for k, v in folded.items()), key=repr)
     assert rows_of(q.hr_latest_values_per_employee(spark, folder)) == expected
+
+
+def raw_records(doc):
+    """Records of a document with their raw JSON values (None for JSON null), names lower-cased."""
+    try:
+        parsed = json.loads(doc)
+    except ValueError:
+        return None
+    entries = next((v for k, v in parsed.items() if k.lower() == "report_entry"), None)
+    return [{k.lower(): v for k, v in r.items()} for r in entries or []]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_fill_rates_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    expected = []
+    for name, at, doc in deliveries(folder):
+        recs = raw_records(doc)
+        if recs is None:
+            continue
+        for src, dst, _ in HR_FIELDS:
+            vals = [text(r.get(src.lower())) for r in recs]
+            n_null = sum(1 for v in vals if v is None)
+            n_sent = sum(1 for v in vals if v is not None and v.upper() == "NULL")
+            n_blank = sum(1 for v in vals if v is not None and v.strip(" ") == "")
+            expected.append((name, at, dst, len(vals), n_null, n_sent, n_blank, len(vals) - n_null - n_sent - n_blank))
+    assert rows_of(q.hr_field_fill_rates(spark, folder)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_quarantine_and_duplicates_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    cols = [f[1] for f in HR_FIELDS]
+    bad, per_landing = [], {}
+    for name, at, i, *vals in flat(folder):
+        r = dict(zip(cols, vals))
+        clean = {c: (None if c != "employee_id" and v is not None and v.upper() == "NULL" else v) for c, v in r.items()}
+        for c in HR_INT_COLUMNS + HR_TS_COLUMNS:
+            v = clean[c]
+            if v is not None and (as_int(v) if c in HR_INT_COLUMNS else as_ts(v)) is None:
+                bad.append((name, at, i, r["employee_id"], c, v))
+        if all(clean[c] is None for c in HR_PAYLOAD):
+            continue
+        emp = as_int(r["employee_id"])
+        if emp is not None:
+            per_landing.setdefault((name, at), []).append((i, emp, tuple(clean[c] for c in HR_PAYLOAD)))
+    assert rows_of(q.hr_quarantine_bad_values(spark, folder)) == sorted(bad, key=repr)
+    dup = []
+    for (name, at), recs in per_landing.items():
+        # Two identical landings share (name, at); split them back by record position.
+        landings = {}
+        for i, emp, payload in recs:
+            landings.setdefault(i, []).append((emp, payload))
+        copies = max(len(v) for v in landings.values())
+        for copy in range(copies):
+            by_emp = {}
+            for i, items in landings.items():
+                if copy < len(items):
+                    emp, payload = items[copy]
+                    by_emp.setdefault(emp, []).append(payload)
+            for emp, payloads in by_emp.items():
+                if len(payloads) >= 2:
+                    dup.append((name, at, emp, len(payloads), len(set(payloads))))
+    assert rows_of(q.hr_duplicate_keys_per_file(spark, folder)) == sorted(dup, key=repr)
