@@ -5,7 +5,7 @@ own names (``hr_deliveries``, ``identity_accounts``, ``employee_history``,
 ``load_control``) and states the query's result without Spark.
 """
 
-from hrledger.schema import CARRIED
+from hrledger.schema import CARRIED, CARRIED_TYPES
 
 # Current versions: flag set and not 'N'.
 ACTIVE_VERSIONS_SQL = """
@@ -315,6 +315,30 @@ SELECT r.employee_id, {_CARRIED_LIST}, e.flag_ AS active_ind, r.effective_startd
 FROM r JOIN e ON r.employee_id = e.employee_id AND r.run = e.run AND r.pos = e.first_pos
 """
 
+# Per-attribute changes between consecutive distinct versions of each employee.
+def _attr_text(c: str) -> str:
+    if CARRIED_TYPES[c] == "timestamp":
+        return f"strftime({c}, '%Y-%m-%d %H:%M:%S') AS {c}"
+    if CARRIED_TYPES[c] == "int":
+        return f"CAST({c} AS VARCHAR) AS {c}"
+    return c
+
+
+ATTRIBUTE_CHANGE_LOG_SQL = f"""
+WITH v AS (SELECT DISTINCT * FROM employee_history),
+o AS (
+  SELECT *, row_number() OVER (PARTITION BY employee_id ORDER BY effective_startdate NULLS FIRST,
+            datepart NULLS FIRST, load_datetime NULLS FIRST, {_VERSION_TIES}) AS pos
+  FROM v
+),
+t AS (SELECT employee_id, effective_startdate, pos, {", ".join(_attr_text(c) for c in CARRIED)} FROM o),
+u AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (val FOR attribute IN ({", ".join(CARRIED)})))
+SELECT cur.employee_id, cur.effective_startdate, cur.attribute, prev.val AS old_value, cur.val AS new_value
+FROM u cur JOIN u prev
+  ON prev.employee_id = cur.employee_id AND prev.pos = cur.pos - 1 AND prev.attribute = cur.attribute
+WHERE cur.val IS DISTINCT FROM prev.val
+"""
+
 ALL: dict[str, str] = {
     "active_versions": ACTIVE_VERSIONS_SQL,
     "feed_watermarks": FEED_WATERMARKS_SQL,
@@ -336,4 +360,5 @@ ALL: dict[str, str] = {
     "history_integrity_report": HISTORY_INTEGRITY_REPORT_SQL,
     "headcount_by_org_month": HEADCOUNT_BY_ORG_MONTH_SQL,
     "history_collapse_unchanged_versions": HISTORY_COLLAPSE_UNCHANGED_VERSIONS_SQL,
+    "attribute_change_log": ATTRIBUTE_CHANGE_LOG_SQL,
 }

@@ -27,6 +27,7 @@ CASES = [
     (q.history_integrity_report, ref.HISTORY_INTEGRITY_REPORT_SQL),
     (q.headcount_by_org_month, ref.HEADCOUNT_BY_ORG_MONTH_SQL),
     (q.history_collapse_unchanged_versions, ref.HISTORY_COLLAPSE_UNCHANGED_VERSIONS_SQL),
+    (q.attribute_change_log, ref.ATTRIBUTE_CHANGE_LOG_SQL),
 ]
 
 
