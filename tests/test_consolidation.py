@@ -29,9 +29,10 @@ def usable(c, v):
     return not (CARRIED_TYPES[c] == "string" and v.upper() == "NULL")
 
 
-def cleaned_hr(folder):
+def cleaned_hr(folder, use_mark=True):
     mark = duckdb.sql(f"""SELECT max(raw_load_tm) FROM read_parquet('{folder}/load_control.parquet')
         WHERE business_name = 'HR' AND table_name = 'hr_stage' AND stage = 'raw'""").fetchall()[0][0]
+    mark = mark if use_mark else None
     cols = [f[1] for f in HR_FIELDS]
     out = []
     for name, at, i, *vals in flat(folder):
@@ -48,18 +49,22 @@ def cleaned_hr(folder):
     return out
 
 
-def latest_accounts(folder):
+def accounts_by_day(folder):
+    """Per snapshot day (yyyyMMdd text), the accounts of each employee id."""
     rows = duckdb.sql(f"""SELECT file_name, "USER_ID", "ADDRESS", "EMAIL_ADDRESS", "UPN"
         FROM read_parquet('{folder}/identity_accounts.parquet')""").fetchall()
-    day = max(re.search(r"[0-9]{8}", r[0]).group(0) for r in rows)
-    by_emp = {}
+    days = {}
     for name, uid, addr, email, upn in rows:
-        if re.search(r"[0-9]{8}", name).group(0) != day or uid is None:
-            continue
-        emp = as_int(uid)
+        emp = as_int(uid) if uid is not None else None
         if emp is not None:
-            by_emp.setdefault(emp, []).append({"ADDRESS": addr, "EMAIL_ADDRESS": email, "UPN": upn})
-    return by_emp
+            day = re.search(r"[0-9]{8}", name).group(0)
+            days.setdefault(day, {}).setdefault(emp, []).append({"ADDRESS": addr, "EMAIL_ADDRESS": email, "UPN": upn})
+    return days
+
+
+def latest_accounts(folder):
+    days = accounts_by_day(folder)
+    return days[max(days)]
 
 
 def history_rows(folder):
@@ -67,13 +72,18 @@ def history_rows(folder):
     return [dict(zip(HISTORY_COLUMNS, r)) for r in rel.fetchall()]
 
 
-def expected_history(folder):
-    accounts = latest_accounts(folder)
+def expected_history(folder, hist=None, hr=None, accounts_of=None):
+    """History after applying every change in order; by default the pending batch against the latest snapshot."""
+    if accounts_of is None:
+        latest = latest_accounts(folder)
+
+        def accounts_of(r):
+            return latest.get(r["employee_id"], [])
     changes = {}
-    for r in cleaned_hr(folder):
+    for r in cleaned_hr(folder) if hr is None else hr:
         if r["employee_id"] is None:
             continue
-        for acc in accounts.get(r["employee_id"], []):
+        for acc in accounts_of(r):
             ch = {}
             for c in CARRIED:
                 if c in PLACEHOLDERS:
@@ -87,7 +97,7 @@ def expected_history(folder):
                               nulls_first(r["record_no"]), nulls_first(acc["UPN"]),
                               nulls_first(acc["EMAIL_ADDRESS"]), nulls_first(acc["ADDRESS"])))
             changes.setdefault(r["employee_id"], []).append(ch)
-    hist = history_rows(folder)
+    hist = history_rows(folder) if hist is None else hist
     by_key = {}
     for h in hist:
         by_key.setdefault(h["employee_id"], []).append(h)
@@ -128,3 +138,71 @@ def expected_history(folder):
 def test_consolidation_matches_python(spark, request, which):
     folder = request.getfixturevalue(which)
     assert rows_of(q.consolidate_employee_history(spark, folder)) == expected_history(folder)
+
+
+def accounts_of_day(folder):
+    days = accounts_by_day(folder)
+    ordered = sorted(days)
+
+    def of(r):
+        day = r["load_datetime"].strftime("%Y%m%d")
+        usable_days = [d for d in ordered if d <= day]
+        return days[usable_days[-1]].get(r["employee_id"], []) if usable_days else []
+
+    return of
+
+
+def test_rebuild_matches_python(spark, sf001):
+    expected = expected_history(sf001, hist=[], hr=cleaned_hr(sf001, use_mark=False), accounts_of=accounts_of_day(sf001))
+    assert rows_of(q.history_rebuild_from_changes(spark, sf001)) == expected
+
+
+def test_replay_matches_python(spark, sf0001):
+    expected = expected_history(sf0001, accounts_of=accounts_of_day(sf0001))
+    assert rows_of(q.replay_daily_runs(spark, sf0001)) == expected
+
+
+def folded_changes(folder):
+    """The pending batch folded to one record per employee, each joined to one account."""
+    rows = duckdb.sql(f"""SELECT file_name, "ID", "USER_ID", "ADDRESS", "EMAIL_ADDRESS", "UPN", "Load_Datetime"
+        FROM read_parquet('{folder}/identity_accounts.parquet')""").fetchall()
+    day = max(re.search(r"[0-9]{8}", r[0]).group(0) for r in rows)
+    states = {}
+    for name, acc_id, uid, addr, email, upn, ld in rows:
+        if re.search(r"[0-9]{8}", name).group(0) != day:
+            continue
+        key = (ld is not None, ld or dt.datetime.min, tuple(-1 if v is None else 0 for v in (upn, email, addr)))
+        cand = (key, (upn, email, addr), {"ID": acc_id, "USER_ID": uid, "ADDRESS": addr, "EMAIL_ADDRESS": email,
+                                           "UPN": upn})
+        best = states.get(acc_id)
+        if best is None or (cand[0][0], cand[0][1]) > (best[0][0], best[0][1]) or (
+                (cand[0][0], cand[0][1]) == (best[0][0], best[0][1])
+                and tuple(nulls_first(v) for v in cand[1]) < tuple(nulls_first(v) for v in best[1])):
+            states[acc_id] = cand
+    by_emp = {}
+    for _, _, acc in states.values():
+        emp = as_int(acc["USER_ID"]) if acc["USER_ID"] is not None else None
+        if emp is not None and (emp not in by_emp or acc["ID"] < by_emp[emp]["ID"]):
+            by_emp[emp] = acc
+    folded = {}
+    for r in sorted(cleaned_hr(folder), key=lambda r: (r["load_datetime"], r["file_name"], r["record_no"])):
+        if r["employee_id"] is None:
+            continue
+        cur = folded.setdefault(r["employee_id"], {"employee_id": r["employee_id"]})
+        for c, v in r.items():
+            if c in ("file_name", "record_no"):
+                continue
+            if v is not None or c not in cur:
+                cur[c] = v if v is not None else cur.get(c)
+        cur["load_datetime"] = max(cur["load_datetime"], r["load_datetime"])
+    out = []
+    for emp, r in folded.items():
+        if emp in by_emp:
+            out.append(dict(r, file_name="", record_no=0))
+    return out, by_emp
+
+
+def test_merge_batch_matches_python(spark, sf001):
+    hr, by_emp = folded_changes(sf001)
+    expected = expected_history(sf001, hr=hr, accounts_of=lambda r: [by_emp[r["employee_id"]]])
+    assert rows_of(q.scd2_merge_batch(spark, sf001)) == expected
