@@ -206,3 +206,15 @@ def test_merge_batch_matches_python(spark, sf001):
     hr, by_emp = folded_changes(sf001)
     expected = expected_history(sf001, hr=hr, accounts_of=lambda r: [by_emp[r["employee_id"]]])
     assert rows_of(q.scd2_merge_batch(spark, sf001)) == expected
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_hr_without_identity_matches_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    latest = latest_accounts(folder)
+    expected = sorted(
+        ((r["file_name"], r["record_no"], r["load_datetime"], r["employee_id"]) for r in cleaned_hr(folder)
+         if r["employee_id"] is None or r["employee_id"] not in latest),
+        key=repr,
+    )
+    assert rows_of(q.hr_without_identity(spark, folder)) == expected
