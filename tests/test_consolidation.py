@@ -218,3 +218,43 @@ def test_hr_without_identity_matches_python(spark, request, which):
         key=repr,
     )
     assert rows_of(q.hr_without_identity(spark, folder)) == expected
+
+
+def latest_states(folder):
+    """Account states (one per ID) of the latest snapshot day, read with DuckDB."""
+    rows = duckdb.sql(f"""
+        WITH d AS (SELECT regexp_extract(file_name, '([0-9]{{8}})', 1) AS day, * FROM
+                   read_parquet('{folder}/identity_accounts.parquet'))
+        SELECT "ID", "USER_ID", "UPN", "IS_TERMINATED" FROM (
+          SELECT *, row_number() OVER (PARTITION BY "ID" ORDER BY "Load_Datetime" DESC NULLS LAST, "UPN" NULLS FIRST,
+                                       "EMAIL_ADDRESS" NULLS FIRST, "ADDRESS" NULLS FIRST) AS rn
+          FROM d WHERE day = (SELECT max(day) FROM d)) WHERE rn = 1""").fetchall()
+    return [dict(zip(["ID", "USER_ID", "UPN", "IS_TERMINATED"], r)) for r in rows]
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_terminated_access_review_matches_python(spark, request, which):
+    from hrledger.plans.reference_sql import CURRENT_EMPLOYEE_SNAPSHOT_SQL
+    from tests.helpers import duck_rows
+
+    folder = request.getfixturevalue(which)
+    status = {}
+    for r in sorted(cleaned_hr(folder, use_mark=False), key=lambda r: (r["load_datetime"], r["file_name"],
+                                                                        r["record_no"])):
+        if r["employee_id"] is not None and r["active_status"] is not None:
+            status[r["employee_id"]] = r["active_status"]
+    cols, current = duck_rows(folder, CURRENT_EMPLOYEE_SNAPSHOT_SQL)
+    for row in current:
+        rec = dict(zip(cols, row))
+        if rec["employee_id"] not in status and rec["active_status"] is not None:
+            status[rec["employee_id"]] = rec["active_status"]
+    expected = []
+    for acc in latest_states(folder):
+        emp = as_int(acc["USER_ID"]) if acc["USER_ID"] is not None else None
+        st = status.get(emp)
+        if st is None or st.strip(" ").lower() != "terminated":
+            continue
+        if acc["IS_TERMINATED"] is not None and acc["IS_TERMINATED"].strip(" ").lower() == "true":
+            continue
+        expected.append((emp, acc["ID"], acc["UPN"], st, acc["IS_TERMINATED"]))
+    assert rows_of(q.terminated_access_review(spark, folder)) == sorted(expected, key=repr)
