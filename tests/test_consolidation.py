@@ -258,3 +258,25 @@ def test_terminated_access_review_matches_python(spark, request, which):
             continue
         expected.append((emp, acc["ID"], acc["UPN"], st, acc["IS_TERMINATED"]))
     assert rows_of(q.terminated_access_review(spark, folder)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_orphan_accounts_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    known = {r["employee_id"] for r in history_rows(folder)}
+    known |= {as_int(row[3]) for row in flat(folder) if row[3] is not None}
+    rows = duckdb.sql(f"""
+        WITH d AS (SELECT regexp_extract(file_name, '([0-9]{{8}})', 1) AS day, * FROM
+                   read_parquet('{folder}/identity_accounts.parquet'))
+        SELECT "ID", "USER_ID", "UPN", "WORKERTYPE" FROM (
+          SELECT *, row_number() OVER (PARTITION BY "ID" ORDER BY "Load_Datetime" DESC NULLS LAST, "UPN" NULLS FIRST,
+                                       "EMAIL_ADDRESS" NULLS FIRST, "ADDRESS" NULLS FIRST) AS rn
+          FROM d WHERE day = (SELECT max(day) FROM d)) WHERE rn = 1""").fetchall()
+    expected = []
+    for acc_id, uid, upn, wt in rows:
+        emp = as_int(uid) if uid is not None else None
+        if emp is None:
+            expected.append((acc_id, uid, upn, wt, "no_employee_id"))
+        elif emp not in known:
+            expected.append((acc_id, uid, upn, wt, "unknown_employee"))
+    assert rows_of(q.identity_orphan_accounts(spark, folder)) == sorted(expected, key=repr)
