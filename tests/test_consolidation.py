@@ -280,3 +280,27 @@ def test_orphan_accounts_match_python(spark, request, which):
         elif emp not in known:
             expected.append((acc_id, uid, upn, wt, "unknown_employee"))
     assert rows_of(q.identity_orphan_accounts(spark, folder)) == sorted(expected, key=repr)
+
+
+@pytest.mark.parametrize("which", ["sf001", "odd"])
+def test_new_hires_match_python(spark, request, which):
+    folder = request.getfixturevalue(which)
+    latest = {}
+    for r in sorted(cleaned_hr(folder, use_mark=False), key=lambda r: (r["load_datetime"], r["file_name"],
+                                                                        r["record_no"])):
+        if r["employee_id"] is None:
+            continue
+        cur = latest.setdefault(r["employee_id"], {"hire_date": None, "location": None, "worker_type": None})
+        for c in cur:
+            if r[c] is not None:
+                cur[c] = r[c]
+    groups = {}
+    for v in latest.values():
+        if v["hire_date"] is None:
+            continue
+        key = (v["hire_date"].date().replace(day=1), v["location"])
+        n, k = groups.get(key, (0, 0))
+        contingent = v["worker_type"] is not None and v["worker_type"].strip(" ").lower() == "contingent worker"
+        groups[key] = (n + 1, k + int(contingent))
+    expected = sorted(((m, loc, n, k) for (m, loc), (n, k) in groups.items()), key=repr)
+    assert rows_of(q.new_hires_by_month(spark, folder)) == expected
