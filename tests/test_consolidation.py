@@ -304,3 +304,15 @@ def test_new_hires_match_python(spark, request, which):
         groups[key] = (n + 1, k + int(contingent))
     expected = sorted(((m, loc, n, k) for (m, loc), (n, k) in groups.items()), key=repr)
     assert rows_of(q.new_hires_by_month(spark, folder)) == expected
+
+
+def test_increment_after_daily_runs_matches_python(spark, sf0001):
+    cols = [f[1] for f in HR_FIELDS]
+    rows = cleaned_hr(sf0001)
+    last_day = max(r["load_datetime"].date() for r in rows)
+    expected = sorted(
+        (tuple(r[c] for c in cols) + (r["load_datetime"], r["file_name"], r["record_no"], last_day)
+         for r in rows if r["load_datetime"].date() == last_day),
+        key=repr,
+    )
+    assert rows_of(q.hr_increment_after_daily_runs(spark, sf0001)) == expected
