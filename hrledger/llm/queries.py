@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrledger.llm import quality, secrets, token_counts, token_files, toxicity, warc
+from hrledger.llm import near_duplicates, quality, secrets, token_counts, token_files, toxicity, warc
 from hrledger.session import new_run_dir
 
 END_OF_TEXT = 2  # id written after each document
@@ -60,3 +60,8 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
     target = new_run_dir(spark, "token-ids")
     manifest = token_files.write_shards(_table(spark, folder, "documents"), _vocabulary("word_bpe_49k.json"), END_OF_TEXT, target)
     return token_files.read_shards(manifest, target)
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Size of every document's shingle set, and the component of near duplicates it belongs to."""
+    return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
