@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrledger.llm import near_duplicates, quality, secrets, token_counts, token_files, toxicity, warc
+from hrledger.llm import decontamination, fingerprints, mixing, near_duplicates, quality, secrets, token_counts, token_files, toxicity, warc
 from hrledger.session import new_run_dir
 
 END_OF_TEXT = 2  # id written after each document
@@ -65,3 +65,19 @@ def token_id_files(spark: SparkSession, folder: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document's shingle set, and the component of near duplicates it belongs to."""
     return near_duplicates.near_duplicates(_table(spark, folder, "documents"))
+
+
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited form of it, and how alike they are."""
+    return fingerprints.compare_with_edits(_table(spark, folder, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold near copies of benchmark items."""
+    return decontamination.find_leaks(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def document_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """How often to repeat every document so that the languages' shares even out."""
+    mixed = mixing.mix_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
+    return mixed.select("doc_id", F.col("_tokens").alias("n_words"), F.col("_share").alias("domain_shares"), F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))
