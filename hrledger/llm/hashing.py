@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-SLICE_BYTES = 4 << 20  # bytes of text handled at once; temporary arrays take about ten times as much
+SLICE_BYTES = 1 << 20  # bytes of text handled at once; temporary arrays take about ten times as much
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 1)
 _BASE_INVERSE = np.uint64(pow(int(_BASE), -1, 1 << 64))

@@ -3,7 +3,8 @@
 Two sets can only be similar enough if the first few shingles of each, in one common order, have one in common. The
 order puts rare shingles first. Documents with the same prefix and the same size form a group. Groups that share a prefix shingle and are close
 enough in size are candidates; they are chained within each shingle's list rather than paired, so a list of n groups gives n - 1
-candidate links. Connected candidates are then expanded to their distinct sets and verified exactly.
+candidate links. Within connected candidates, pairs of groups are filtered by how many prefix shingles they share; what stays connected is
+expanded to its distinct sets and verified exactly.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from hrledger.session import new_run_dir
 
 WORDS = 5
 PERCENT = 80  # least similarity
-BITS = 18  # occurrences are counted in 2**BITS buckets of shingles to tell rare ones from common ones
+BITS = 20  # occurrences are counted in 2**BITS buckets of shingles to tell rare ones from common ones
 BROADCAST_ROWS = 1_000_000  # 16 bytes each; a larger table is joined by a shuffle
 BLOCK_SETS, BLOCK_SHINGLES = 3_000, 2_000_000  # of candidates that are verified together
 
@@ -74,8 +75,8 @@ def prefixes(shingles: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tup
     return shingles[order][kept], rows[kept]
 
 
-def write_groups(docs: DataFrame, counts: np.ndarray, folder: str, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame]:
-    """``members`` (id, n_shingles, set_id, group_id) per document, and ``postings`` (shingle, group_id, size)."""
+def write_groups(docs: DataFrame, counts: np.ndarray, folder: str, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per document ``members`` (id, size, set_id, group_id) and its group's prefix (group_id, size, prefix), and ``postings`` (shingle, group_id, size)."""
     held = docs.sparkSession.sparkContext.broadcast(counts)  # a number per bucket
     id_type = docs.schema[id_column].dataType
 
@@ -93,7 +94,7 @@ def write_groups(docs: DataFrame, counts: np.ndarray, folder: str, id_column: st
     schema = T.StructType([T.StructField("id", id_type), *(T.StructField(c, T.LongType()) for c in ("size", "set_id", "group_id")), T.StructField("prefix", T.ArrayType(T.LongType()))])
     docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(group, schema).write.parquet(f"{folder}/groups")
     rows = docs.sparkSession.read.parquet(f"{folder}/groups")
-    return rows.drop("prefix"), rows.select(F.explode("prefix").alias("shingle"), "group_id", "size")
+    return rows.drop("prefix"), rows.select("group_id", "size", "prefix").where("size > 0"), rows.select(F.explode("prefix").alias("shingle"), "group_id", "size")
 
 
 def candidate_links(postings: DataFrame) -> DataFrame:
@@ -141,26 +142,33 @@ def candidate_links(postings: DataFrame) -> DataFrame:
     return found.where("task is null").select("a", "b").union(spark.createDataFrame(across, "a long, b long")).distinct()
 
 
-def link_sets(ids: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
-    """The smallest id that each set reaches by exact links among the given sets."""
-    n, sizes = len(ids), np.diff(first)
+def link_rows(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+    """The smallest id that each row reaches by links among the given rows.
+
+    Rows hold whole sets of ``sizes`` shingles, or only their prefixes. Whole sets are linked if they are similar enough. Prefixes are linked if
+    the sets may be: of two sets, the one whose prefix ends first in the common order can share with the other
+    no more than the common prefix shingles and its own remaining ones.
+    """
+    n, held = len(ids), np.diff(first)
+    rest = sizes - held
     _, token, times = np.unique(shingles, return_inverse=True, return_counts=True)
-    rows = np.repeat(np.arange(n), sizes)
+    rows = np.repeat(np.arange(n), held)
     shared = times[token] > 1
     token, rows = token[shared], rows[shared]
     bounds = np.searchsorted(rows, np.arange(n + 1))
-    order = np.argsort(token, kind="stable")
-    owners, starts = rows[order], np.concatenate(([0], np.cumsum(np.bincount(token, minlength=len(times)))))
+    owners = rows[np.argsort(token, kind="stable")]
+    starts = np.concatenate(([0], np.cumsum(np.bincount(token, minlength=len(times)))))
     component = np.arange(n)
     for k in range(n):
         own = token[bounds[k] : bounds[k + 1]]
-        lengths = starts[own + 1] - starts[own]
         if not len(own):
             continue
+        lengths = starts[own + 1] - starts[own]
         places = np.arange(lengths.sum()) + np.repeat(starts[own] - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths)
         common = np.bincount(owners[places], minlength=n)
-        linked = 100 * common >= PERCENT * (sizes[k] + sizes - common)
-        linked &= component != component[k]
+        most = common + np.maximum(rest[k], rest)
+        linked = (common > 0) & ((100 + PERCENT) * most >= PERCENT * (sizes[k] + sizes)) & (component != component[k])
+        linked &= 100 * np.minimum(sizes[k], sizes) >= PERCENT * np.maximum(sizes[k], sizes)
         if linked.any():
             merged = np.zeros(n, bool)
             merged[component[linked]] = True
@@ -170,38 +178,58 @@ def link_sets(ids: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> np.nd
     return smallest[component]
 
 
-def verify(docs: DataFrame, clusters: DataFrame, text_column: str) -> DataFrame:
-    """``(a, b)``: every set of a candidate cluster with the smallest set it is linked with, itself included.
+def candidate_clusters(sets: DataFrame) -> DataFrame:
+    """``(id, clusters)`` for the rows that share a cluster with others; ``clusters`` has structs (cluster, blocks).
 
-    ``clusters`` has the cluster of each group. Sets are rebuilt from the texts, each distinct set once. A cluster that is too large for
-    one task is cut into blocks, and every two blocks are compared.
+    ``sets`` has id, cluster and size. Sets of very different sizes can't be similar, so a large cluster is cut by size: each
+    part holds two neighbouring bands of sizes, a factor of 1.25 wide each, and each set is in two parts.
     """
 
-    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in slices(batch, "text"):
-                shingles, first = shingle_sets(part.column("text"))
-                data = shingles.tobytes()
-                cut = (8 * first).tolist()
-                yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, first)), pa.array([data[a:b] for a, b in zip(cut, cut[1:])], pa.binary())], names=["set_id", "shingles"])
+    def measured(rows: DataFrame) -> DataFrame:
+        need = F.greatest(F.ceil(F.count("*") / BLOCK_SETS), F.ceil(F.sum("size") / BLOCK_SHINGLES))
+        return rows.groupBy("cluster").agg(F.count("*").alias("n"), need.alias("blocks")).where("n > 1").drop("n")
+
+    whole = sets.join(measured(sets), "cluster")
+    band = F.floor(F.log("size") / F.log(F.lit(100 / PERCENT)))
+    parts = whole.where("blocks > 1").select("id", "size", F.explode(F.array(F.xxhash64("cluster", band), F.xxhash64("cluster", band - 1))).alias("cluster"))
+    rows = whole.where("blocks = 1").select("id", "cluster", "blocks").union(parts.join(measured(parts), "cluster").select("id", "cluster", "blocks"))
+    return rows.groupBy("id").agg(F.collect_list(F.struct("cluster", "blocks")).alias("clusters"))
+
+
+def link_within(rows: DataFrame) -> DataFrame:
+    """``(a, b)``: every row with the smallest one that ``link_rows`` links it to, itself left out.
+
+    ``rows`` has id, size, shingles and clusters. A cluster that is still too large for one task is cut into blocks, and every two blocks are compared.
+    """
 
     def check(frame: pd.DataFrame) -> pd.DataFrame:
         out = []
         for _, part in frame.groupby("cluster"):
-            first = np.concatenate(([0], np.cumsum(part["shingles"].map(len).to_numpy() // 8)))
-            ids = part["set_id"].to_numpy()
-            out.append(pd.DataFrame({"a": ids, "b": link_sets(ids, np.frombuffer(b"".join(part["shingles"]), np.uint64), first)}))
+            first = np.concatenate(([0], np.cumsum(part["shingles"].map(len).to_numpy(np.int64))))
+            ids = part["id"].to_numpy()
+            out.append(pd.DataFrame({"a": ids, "b": link_rows(ids, part["size"].to_numpy(), np.concatenate(part["shingles"].tolist()), first)}))
         return pd.concat(out)
 
-    sets = docs.select(F.col(text_column).alias("text")).mapInArrow(build, "set_id long, shingles binary").join(clusters, "set_id")
-    sets = sets.groupBy("set_id").agg(*(F.first(c).alias(c) for c in ("shingles", "cluster", "blocks")))
-    block = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
-    placed = sets.withColumn("block", block).withColumn("other", other)
+    placed = rows.select("id", "size", "shingles", F.inline("clusters")).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
+    placed = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     # Small clusters share a task; a large one has a task for every two of its blocks.
-    task = F.when(F.col("blocks") == 1, F.struct(F.pmod("cluster", F.lit(1 << 12)).alias("cluster"), F.lit(0).cast("long").alias("a"), F.lit(0).cast("long").alias("b")))
-    task = task.otherwise(F.struct("cluster", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b")))
-    return placed.groupBy(task.alias("task")).applyInPandas(check, "a long, b long")
+    several = F.struct("cluster", F.least("block", "other").alias("a"), F.greatest("block", "other").alias("b"))
+    none = F.lit(0).cast("long")
+    task = F.when(F.col("blocks") == 1, F.struct(F.pmod("cluster", F.lit(1 << 12)).alias("cluster"), none.alias("a"), none.alias("b"))).otherwise(several)
+    return placed.groupBy(task.alias("task")).applyInPandas(check, "a long, b long").where("a != b")
+
+
+def build_sets(docs: DataFrame, text_column: str) -> DataFrame:
+    """``(id, shingles)``: the id and the shingles of each text's set."""
+
+    def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in slices(batch, "text"):
+                shingles, first = shingle_sets(part.column("text"))
+                lists = pa.ListArray.from_arrays(pa.array(first.astype(np.int32)), pa.array(shingles.view(np.int64)))
+                yield pa.RecordBatch.from_arrays([pa.array(set_ids(shingles, first)), lists], names=["id", "shingles"])
+
+    return docs.select(F.col(text_column).alias("text")).mapInArrow(build, "id long, shingles array<long>")
 
 
 def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
@@ -215,19 +243,25 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
     counts = common_buckets(docs, text_column)
-    members, postings = write_groups(docs, counts, folder, id_column, text_column)
-    candidates = connect(candidate_links(postings)).select(F.col("node").alias("group_id"), "component")
-    sets = members.where("size > 0").groupBy("set_id").agg(F.first("group_id").alias("group_id"), F.first("size").alias("size"))
-    found = sets.join(candidates, "group_id", "left").withColumn("cluster", F.coalesce("component", "group_id"))
-    found.select("set_id", "cluster", "size").write.parquet(f"{folder}/clusters")
-    found = spark.read.parquet(f"{folder}/clusters")
-    need = F.greatest(F.ceil(F.col("n") / BLOCK_SETS), F.ceil(F.col("shingles") / BLOCK_SHINGLES))
-    several = found.groupBy("cluster").agg(F.count("*").alias("n"), F.sum("size").alias("shingles")).where("n > 1").select("cluster", need.alias("blocks"))
-    found.join(several, "cluster").select("set_id", "cluster", "blocks").write.parquet(f"{folder}/candidates")
-    clusters = spark.read.parquet(f"{folder}/candidates")
-    if clusters.count() <= BROADCAST_ROWS:
-        clusters = F.broadcast(clusters)
-    verify(docs, clusters, text_column).where("a != b").write.parquet(f"{folder}/links")
+    members, group_prefixes, postings = write_groups(docs, counts, folder, id_column, text_column)
+
+    def components_of(edges: DataFrame, rows: DataFrame, name: str) -> DataFrame:
+        """``(id, clusters)`` for the rows (id, group_id, size) whose groups ``edges`` connect with others, or that share a group."""
+        found = rows.join(connect(edges), F.col("group_id") == F.col("node"), "left")
+        found.select("id", F.coalesce("component", "group_id").alias("cluster"), "size").write.parquet(f"{folder}/{name}-rows")
+        candidate_clusters(spark.read.parquet(f"{folder}/{name}-rows")).write.parquet(f"{folder}/{name}")
+        table = spark.read.parquet(f"{folder}/{name}")
+        return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+    groups = group_prefixes.groupBy("group_id").agg(F.first("size").alias("size")).withColumn("id", F.col("group_id"))
+    near = components_of(candidate_links(postings), groups, "near-groups")
+    held = group_prefixes.select(F.col("group_id").alias("id"), "size", F.col("prefix").alias("shingles")).join(near, "id").dropDuplicates(["id"])
+    link_within(held).write.parquet(f"{folder}/group-links")
+
+    sets = members.where("size > 0").groupBy(F.col("set_id").alias("id")).agg(F.first("group_id").alias("group_id"), F.first("size").alias("size"))
+    near = components_of(spark.read.parquet(f"{folder}/group-links"), sets, "near-sets")
+    held = build_sets(docs, text_column).join(near, "id").groupBy("id").agg(F.first("shingles").alias("shingles"), F.first("clusters").alias("clusters"))
+    link_within(held.withColumn("size", F.size("shingles").cast("long"))).write.parquet(f"{folder}/links")
     classes = connect(spark.read.parquet(f"{folder}/links"))
 
     named = members.join(classes, F.when(F.col("size") > 0, F.col("set_id")) == F.col("node"), "left").withColumn("class", F.coalesce("component", "set_id"))
