@@ -24,7 +24,7 @@ from hrledger.session import new_run_dir
 
 WORDS = 5
 PERCENT = 80  # least similarity
-BITS = 20  # occurrences are counted in 2**BITS buckets of shingles to tell rare ones from common ones
+BITS = 18  # occurrences are counted in 2**BITS buckets of shingles to tell rare ones from common ones
 BROADCAST_ROWS = 1_000_000  # 16 bytes each; a larger table is joined by a shuffle
 BLOCK_SETS, BLOCK_SHINGLES = 3_000, 2_000_000  # of candidates that are verified together
 
@@ -60,7 +60,7 @@ def common_buckets(docs: DataFrame, text_column: str) -> np.ndarray:
         seen = np.flatnonzero(sums)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(sums[seen])], names=["bucket", "n"])
 
-    found = docs.select(text_column).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toPandas()
+    found = docs.select(text_column).mapInArrow(count, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     sums = np.zeros(1 << BITS, np.int64)
     sums[found["bucket"]] = found["n"]
     return sums

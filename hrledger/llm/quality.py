@@ -58,7 +58,7 @@ def count_ngrams(docs: DataFrame, text_column: str = "text", target_column: str
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(sums[0, seen]), pa.array(sums[1, seen])], names=["bucket", "n", "n_target"])
 
     counts = docs.select(text_column, target_column).mapInArrow(count, "bucket long, n long, n_target long")
-    found = counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toPandas()  # a row per bucket at most
+    found = counts.groupBy("bucket").agg(F.sum("n").alias("n"), F.sum("n_target").alias("n_target")).toArrow()  # a row per bucket at most
     raw, target = np.zeros(1 << BITS), np.zeros(1 << BITS)
     raw[found["bucket"]], target[found["bucket"]] = found["n"], found["n_target"]
     return raw, target
