@@ -20,7 +20,7 @@ from hrledger.schema import HR_KEY
 OK, BROKEN, CYCLE = "ok", "broken", "cycle"
 
 
-def walk_up(current: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, DataFrame]:
+def walk_up(current: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Walk each current employee's chain to the top.
 
     Returns ``(outcome, steps)``: ``outcome`` has employee_id, top_manager_id,
@@ -37,14 +37,10 @@ def walk_up(current: DataFrame, max_rounds: int = 10_000) -> tuple[DataFrame, Da
     step_schema = "employee_id int, manager_id int, distance int"
     outcomes: list[DataFrame] = []
     steps: list[DataFrame] = []
-    rounds = 0
     while True:
         frontier = frontier.checkpoint()
         if frontier.isEmpty():
             break
-        rounds += 1
-        if rounds > max_rounds:
-            raise RuntimeError("reporting chains deeper than the configured number of rounds")
         at_top = F.col("mgr").isNull() | (F.col("mgr") == F.col("cur"))
         outcomes.append(
             frontier.where(at_top).select(

@@ -145,7 +145,8 @@ def distinct_accounts_estimate(ids: DataFrame, exact_below: int = 100, rsd: floa
     )
     limit = int(exact_below * 2)
     small = est.where(F.col("_est") <= limit).select("snapshot_day", "department")
-    exact = dated.join(small, ["snapshot_day", "department"], "left_semi").groupBy("snapshot_day", "department").agg(
+    same_group = dated.snapshot_day.eqNullSafe(small.snapshot_day) & dated.department.eqNullSafe(small.department)
+    exact = dated.join(small, same_group, "left_semi").groupBy("snapshot_day", "department").agg(
         F.count_distinct("ID").alias("_exact")
     )
     joined = est.join(exact, [est.snapshot_day.eqNullSafe(exact.snapshot_day), est.department.eqNullSafe(exact.department)], "left")

@@ -18,8 +18,9 @@ from hrledger.schema import HR_FIELDS
 
 RECORDS_KEY = "Report_Entry"
 
-# Top level: any keys; the records key holds an array of flat objects.
-_DOCUMENT_TYPE = T.MapType(T.StringType(), T.ArrayType(T.MapType(T.StringType(), T.StringType())))
+# A document is one object with any keys; every value is kept as its JSON text, and only the records are parsed further.
+_DOCUMENTS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+_RECORDS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 
 def lower_keys(record: Column) -> Column:
@@ -54,14 +55,20 @@ def parse_documents(deliveries: DataFrame, text_col: str = "document") -> DataFr
     The records key is matched ignoring case, and every record's field names
     are lower-cased once here, so later field lookups are plain map accesses.
     A valid document without the records key has no records.
+
+    The text is parsed as the only element of an array, so that anything after the closing brace is an error too.
     """
-    parsed = F.from_json(F.col(text_col), _DOCUMENT_TYPE)
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")), _DOCUMENTS_TYPE)
+    document = F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
     records = F.try_element_at(
-        F.map_values(F.map_filter(parsed, lambda k, v: F.lower(k) == F.lit(RECORDS_KEY.lower()))), F.lit(1)
+        F.map_values(F.map_filter(F.col("_doc"), lambda k, v: F.lower(k) == F.lit(RECORDS_KEY.lower()))), F.lit(1)
+    )
+    return (
+        deliveries.withColumn("_doc", document)
+        .withColumn("_records", F.from_json(records, _RECORDS_TYPE))
+        .withColumns({"records": F.transform("_records", lower_keys), "valid_json": F.col("_doc").isNotNull()})
+        .drop("_doc", "_records")
     )
-    return deliveries.withColumns({"_doc": parsed}).withColumns(
-        {"records": F.transform(records, lower_keys), "valid_json": F.col("_doc").isNotNull()}
-    ).drop("_doc")
 
 
 def flatten_records(parsed: DataFrame, fields: list[tuple[str, str, str]] = HR_FIELDS,
@@ -94,4 +101,5 @@ def hr_records(deliveries: DataFrame, keep: list[str] = []) -> DataFrame:
 
 def record_field_names(parsed: DataFrame) -> Column:
     """Distinct field names over all records of a document, lower-cased."""
-    return F.array_distinct(F.flatten(F.transform(F.coalesce(F.col("records"), F.array()), lambda r: F.map_keys(r))))
+    records = F.filter(F.coalesce(F.col("records"), F.array()), lambda r: r.isNotNull())
+    return F.array_distinct(F.flatten(F.transform(records, lambda r: F.map_keys(r))))

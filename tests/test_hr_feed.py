@@ -6,6 +6,7 @@ import re
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from hrledger.plans import queries as q
 from hrledger.schema import HR_FIELDS, HR_INT_COLUMNS, HR_PAYLOAD, HR_TS_COLUMNS
@@ -228,3 +229,25 @@ def test_quarantine_and_duplicates_match_python(spark, request, which):
                 if len(payloads) >= 2:
                     dup.append((name, at, emp, len(payloads), len(set(payloads))))
     assert rows_of(q.hr_duplicate_keys_per_file(spark, folder)) == sorted(dup, key=repr)
+
+
+@pytest.mark.parametrize("document,valid,ids", [
+    ('{"Report_Entry": [{"Employee_ID": "1"}, {"Employee_ID": "2"}], "Total": 2}', True, ["1", "2"]),
+    ('{"Meta": {"page": [1]}, "Report_Entry": [{"Employee_ID": 7}]}', True, ["7"]),
+    ('{"Report_Entry": [null, {"Employee_ID": "3"}]}', True, [None, "3"]),
+    ('{"Other": 1}', True, []),
+    ('{"Report_Entry": [{"Employee_ID": "4"}]} extra', False, []),
+    ('{"Report_Entry": [{"Employee_ID": "5"}]}}', False, []),
+    ('{"Report_Entry": [{"Employee_ID": "6"', False, []),
+    ("", False, []),
+])
+def test_documents_with_other_keys_or_stray_text(spark, document, valid, ids):
+    """Made-up deliveries: other top-level keys are no error, text after the document is."""
+    from hrledger.sources.hr_documents import flatten_records, parse_documents, record_field_names
+
+    rows = spark.sql("select 'f.json' file_name, timestamp'2024-01-01' delivered_at").withColumn("document", F.lit(document))
+    parsed = parse_documents(rows)
+    assert parsed.first()["valid_json"] is valid
+    assert [r["employee_id"] for r in flatten_records(parsed).orderBy("record_no").collect()] == ids
+    names = parsed.select(record_field_names(parsed).alias("names")).first()["names"]
+    assert names == (["employee_id"] if ids else [])

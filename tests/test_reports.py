@@ -120,3 +120,14 @@ def test_tenure_quantiles_are_values_near_rank(spark, sf001):
             target = math.ceil(quant * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert min(abs(k - target) for k in ranks) <= max(1, 0.01 * n)
+
+
+def test_small_groups_without_department_are_counted_exactly(spark):
+    """Made-up accounts: 30 snapshot days with 100 accounts each that name no department."""
+    from hrledger.operators.identity_reports import distinct_accounts_estimate
+
+    rows = spark.range(3000).selectExpr(
+        "id as ID", "cast(null as string) as DEPARTMENT",
+        "concat('identity_accounts_202401', lpad(cast(id % 30 + 1 as string), 2, '0'), '_r00') as file_name",
+    )
+    assert {r["est_accounts"] for r in distinct_accounts_estimate(rows).collect()} == {100}
