@@ -16,6 +16,7 @@ from hrledger.functions.scalars import (
     parse_int32,
     previous_midnight,
     usable,
+    utc_time,
 )
 
 __all__ = [
@@ -30,4 +31,5 @@ __all__ = [
     "parse_int32",
     "previous_midnight",
     "usable",
+    "utc_time",
 ]

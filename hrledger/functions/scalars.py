@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -87,6 +89,11 @@ def name_day(col: Column | str) -> Column:
     return F.when(digits != "", F.try_to_date(digits, "yyyyMMdd"))
 
 
+def utc_time(ts: dt.datetime) -> Column:
+    """A literal of a UTC wall-clock time; a plain ``lit`` would read it in the Python process's own time zone."""
+    return F.lit(ts if ts.tzinfo else ts.replace(tzinfo=dt.timezone.utc))
+
+
 def previous_midnight(ts: Column | str) -> Column:
     """Midnight at the start of the day before ``ts``."""
     return F.date_sub(F.to_date(_c(ts)), 1).cast("timestamp")

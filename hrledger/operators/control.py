@@ -11,7 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrledger.functions import name_day
+from hrledger.functions import name_day, utc_time
 from hrledger.schema import CONTROL_COLUMNS
 
 
@@ -58,7 +58,7 @@ def control_record(batch: DataFrame, feed: tuple[str, str, str], commit_ts: dt.d
         F.lit(table).alias("table_name"),
         F.lit(stage).alias("stage"),
         "raw_load_tm",
-        F.lit(commit_ts).cast("timestamp").alias("load_txn_tm"),
+        utc_time(commit_ts).alias("load_txn_tm"),
     )
 
 
@@ -100,14 +100,14 @@ def marks_to_commit(control: DataFrame, candidates: DataFrame, feed: tuple[str,
 def append_marks(control: DataFrame, to_commit: DataFrame, commit_ts: dt.datetime) -> DataFrame:
     """The log after appending ``to_commit`` with commit time ``commit_ts``."""
     added = to_commit.select(
-        "business_name", "table_name", "stage", "raw_load_tm", F.lit(commit_ts).cast("timestamp").alias("load_txn_tm")
+        "business_name", "table_name", "stage", "raw_load_tm", utc_time(commit_ts).alias("load_txn_tm")
     )
     return typed_control(control).select(*CONTROL_COLUMNS).unionByName(added)
 
 
 def mark_or_default(control: DataFrame, feed: tuple[str, str, str], default: dt.datetime) -> DataFrame:
     """A one-row frame with the feed's mark, or ``default`` when there is none."""
-    return mark_of(control, feed).select(F.coalesce(F.col("mark"), F.lit(default)).alias("mark"))
+    return mark_of(control, feed).select(F.coalesce(F.col("mark"), utc_time(default)).alias("mark"))
 
 
 def count_records(df: DataFrame, predicate=None) -> DataFrame:

@@ -22,7 +22,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrledger.functions import age_rank_desc, is_active_flag, previous_midnight, usable
+from hrledger.functions import age_rank_desc, is_active_flag, previous_midnight, usable, utc_time
 from hrledger.operators.pick import pick_first
 from hrledger.schema import (
     ACTIVE_FLAG,
@@ -64,7 +64,7 @@ def base_versions(history: DataFrame) -> DataFrame:
 
 
 def _effective(ts: Column, run_ts: dt.datetime) -> Column:
-    return F.coalesce(ts, F.lit(run_ts))
+    return F.coalesce(ts, utc_time(run_ts))
 
 
 def _open_row(values: dict[str, Column], load_ts: Column, datepart: Column, run_ts: dt.datetime,
@@ -75,7 +75,7 @@ def _open_row(values: dict[str, Column], load_ts: Column, datepart: Column, run_
         *[values[c].alias(c) for c in CARRIED],
         (flag if flag is not None else F.lit(ACTIVE_FLAG)).alias("active_ind"),
         start.alias("effective_startdate"),
-        (end if end is not None else F.lit(OPEN_END)).alias("effective_enddate"),
+        (end if end is not None else utc_time(OPEN_END)).alias("effective_enddate"),
         load_ts.alias("load_datetime"),
         F.coalesce(datepart, F.to_date(start)).alias("datepart"),
     ]
@@ -266,7 +266,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, run_ts: dt.datetime,
             scanned["load_datetime"],
             scanned["datepart"],
             run_ts,
-            end=F.when(next_ts.isNull(), F.lit(OPEN_END)).otherwise(previous_midnight(next_ts)),
+            end=F.when(next_ts.isNull(), utc_time(OPEN_END)).otherwise(previous_midnight(next_ts)),
             flag=F.when(next_ts.isNull(), F.lit(ACTIVE_FLAG)).otherwise(F.lit(CLOSED_FLAG)),
         )
     )

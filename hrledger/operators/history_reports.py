@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hrledger.functions import is_active_flag
+from hrledger.functions import is_active_flag, utc_time
 from hrledger.operators.history import version_recency
 from hrledger.operators.pick import pick_first
 from hrledger.schema import CARRIED, CARRIED_TYPES, HISTORY_COLUMNS, HR_KEY
@@ -29,7 +29,7 @@ def current_versions(history: DataFrame) -> DataFrame:
 
 def as_of(history: DataFrame, t: dt.datetime) -> DataFrame:
     """Each employee's version in force at ``t`` (start <= t < end), newest if several cover it."""
-    covering = history.where((F.col("effective_startdate") <= F.lit(t)) & (F.col("effective_enddate") > F.lit(t)))
+    covering = history.where((F.col("effective_startdate") <= utc_time(t)) & (F.col("effective_enddate") > utc_time(t)))
     return pick_first(covering, [HR_KEY], version_recency(history.columns))
 
 
@@ -69,10 +69,46 @@ def headcount_by_month(history: DataFrame, first: dt.date, last: dt.date) -> Dat
     )
 
 
+def version_gaps(history: DataFrame) -> DataFrame:
+    """Versions whose successor starts more than 24 hours after they end; exact repeats of a row count once.
+
+    The successor is the next version by start, ``datepart``, load time (nulls first) and end, whatever its flag.
+    """
+    order = [*VERSION_ORDER, "effective_enddate"]
+    w = Window.partitionBy(HR_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    # Repeats are found by a hash of the whole row, so that only the narrow columns are shuffled. Hashing skips nulls; the flags place them.
+    whole = F.xxhash64(*history.columns, *[F.col(c).isNull() for c in history.columns])
+    rows = history.select(HR_KEY, *order, whole.alias("_row")).distinct()
+    gap = F.unix_micros("next_startdate") - F.unix_micros("effective_enddate")
+    return (
+        rows.withColumn("next_startdate", F.lead("effective_startdate").over(w))
+        .withColumn("_gap", gap)
+        .where(F.col("_gap") > 86_400_000_000)
+        .select(HR_KEY, "effective_startdate", "effective_enddate", "next_startdate", F.floor(F.col("_gap") / 1_000_000).alias("gap_seconds"))
+    )
+
+
+def organization_moves(history: DataFrame) -> DataFrame:
+    """Moves between supervisory organisations per month: how many, and of how many employees.
+
+    A move is a version whose organisation id differs from that of the employee's version before it. Versions without
+    an id are left out, and a new name under the same id is no move.
+    """
+    org = "supervisory_organization_id"
+    order = [*VERSION_ORDER, org]
+    w = Window.partitionBy(HR_KEY).orderBy(*[F.col(c).asc_nulls_first() for c in order])
+    known = history.where(F.col(org).isNotNull()).select(HR_KEY, *order).distinct()
+    moves = known.withColumn("from_organization_id", F.lag(org).over(w)).where(F.col("from_organization_id") != F.col(org))
+    month = F.trunc("effective_startdate", "month").alias("month")
+    return moves.groupBy(month, "from_organization_id", F.col(org).alias("to_organization_id")).agg(
+        F.count(F.lit(1)).alias("n_moves"), F.count_distinct(HR_KEY).alias("n_employees")
+    )
+
+
 def changes_between(history: DataFrame, t1: dt.datetime, t2: dt.datetime) -> DataFrame:
     """Versions opened in [t1, t2), each marked as a first appearance or an update."""
     first_start = history.groupBy(HR_KEY).agg(F.min("effective_startdate").alias("_first"))
-    opened = history.where((F.col("effective_startdate") >= F.lit(t1)) & (F.col("effective_startdate") < F.lit(t2)))
+    opened = history.where((F.col("effective_startdate") >= utc_time(t1)) & (F.col("effective_startdate") < utc_time(t2)))
     return opened.join(first_start, HR_KEY, "inner").select(
         HR_KEY, "effective_startdate", "effective_enddate", "active_ind", "datepart",
         F.when(F.col("effective_startdate") > F.col("_first"), "update").otherwise("new").alias("change_kind"),

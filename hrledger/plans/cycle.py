@@ -81,14 +81,10 @@ class DailyCycle:
     def _read_runs(self, table: str, schema: T.StructType) -> DataFrame:
         if not self.lake.exists(table):
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.option("basePath", self.lake.path(table)).parquet(self.lake.path(table)).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
+        return self.spark.read.schema(schema).parquet(self.lake.path(table)).select(*schema.fieldNames())
 
     def _read_run(self, table: str, schema: T.StructType) -> DataFrame:
-        return self.spark.read.parquet(self._run_part(table)).select(
-            *[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields]
-        )
+        return self.spark.read.schema(schema).parquet(self._run_part(table)).select(*schema.fieldNames())
 
     def history(self) -> DataFrame:
         """The current history: the version of the last logged consolidation, else the seeded one."""
@@ -126,11 +122,13 @@ class DailyCycle:
         jobs.commit_mark(self.lake, rows, IDENTITY_FEED, self.run_ts)
 
     def consolidate(self, stop_at: str | None = None) -> None:
-        hr = jobs.read_table(self.lake, jobs.HR_INCREMENT, jobs.HR_SCHEMA)
+        # This run's own rows: after a day without changes, the increment still holds those of an earlier run.
+        hr = self._read_run(jobs.HR_STAGE, jobs.HR_SCHEMA)
         ids = latest_snapshot(jobs.identity_source_view(jobs.read_table(self.lake, jobs.ID_INCREMENT, jobs.IDENTITY_SCHEMA)))
         changes_path = self.lake.path(f"_cycle_changes/load_run={self.run_id}")
-        join_feeds(hr, ids).write.mode("overwrite").parquet(changes_path)
-        changes = self.spark.read.parquet(changes_path)
+        joined = join_feeds(hr, ids)
+        joined.write.mode("overwrite").parquet(changes_path)
+        changes = self.spark.read.schema(joined.schema).parquet(changes_path)
         self._write_run(changes.select(*jobs.BATCH_COLUMNS), jobs.CONS_STAGE)
         _stop(stop_at, "consolidated_staged")
         merged = apply_changes(self.history(), changes, self.run_ts)

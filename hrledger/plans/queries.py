@@ -20,7 +20,7 @@ from hrledger.operators.consolidate import consolidated_batch as _consolidated_b
 from hrledger.operators.control import append_marks, control_records_per_file, marks_to_commit
 from hrledger.operators.control import feed_watermarks as _feed_watermarks
 from hrledger.operators.fold import latest_values
-from hrledger.functions import parse_int32
+from hrledger.functions import parse_int32, utc_time
 from hrledger.plans import cycle, feeds, jobs
 from hrledger.plans.inputs import Inputs
 from hrledger.schema import HR_KEY, HR_PAYLOAD, IDENTITY_FEED
@@ -198,7 +198,7 @@ def span_of_control(spark: SparkSession, folder: str) -> DataFrame:
 
 def approx_tenure_quantiles_by_location(spark: SparkSession, folder: str) -> DataFrame:
     cur = _current(Inputs(spark, folder), ["location", "hire_date"]).where(F.col("hire_date").isNotNull())
-    tenure = F.floor((F.lit(TENURE_AS_OF).cast("long") - F.col("hire_date").cast("long")) / 86400).cast("int")
+    tenure = F.floor((utc_time(TENURE_AS_OF).cast("long") - F.col("hire_date").cast("long")) / 86400).cast("int")
     return cur.select("location", tenure.alias("tenure_days")).groupBy("location").agg(
         F.count(F.lit(1)).alias("n_employees"),
         F.percentile_approx("tenure_days", [0.5, 0.9], 10000).alias("_q"),
@@ -331,6 +331,14 @@ def consolidate_employee_history(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.consolidate(lake, RUN_TS, wh, identity=latest_snapshot(inp.identity_accounts))
 
 
+def history_gap_report(spark: SparkSession, folder: str) -> DataFrame:
+    return history_reports.version_gaps(Inputs(spark, folder).employee_history)
+
+
+def org_changes_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    return history_reports.organization_moves(Inputs(spark, folder).table("employee_org_history"))
+
+
 def publish_history_export(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     return jobs.publish_history(inp.employee_history, _warehouse(jobs.new_lake(spark, "publish")))

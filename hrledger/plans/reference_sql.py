@@ -339,7 +339,33 @@ FROM u cur JOIN u prev
 WHERE cur.val IS DISTINCT FROM prev.val
 """
 
+# Versions followed by a gap of more than a day.
+HISTORY_GAP_REPORT_SQL = """
+SELECT employee_id, effective_startdate, effective_enddate, next_startdate,
+       CAST(floor((epoch_us(next_startdate) - epoch_us(effective_enddate)) / 1000000) AS BIGINT) AS gap_seconds
+FROM (
+  SELECT *, lead(effective_startdate) OVER (
+    PARTITION BY employee_id
+    ORDER BY effective_startdate, datepart, load_datetime NULLS FIRST, effective_enddate) AS next_startdate
+  FROM (SELECT DISTINCT * FROM employee_history)
+) WHERE next_startdate - effective_enddate > INTERVAL 24 HOUR
+"""
+
+# Moves between organisations per month.
+ORG_CHANGES_BY_MONTH_SQL = """
+SELECT CAST(date_trunc('month', effective_startdate) AS DATE) AS month, left_id AS from_organization_id,
+       supervisory_organization_id AS to_organization_id, count(*) AS n_moves, count(DISTINCT employee_id) AS n_employees
+FROM (
+  SELECT *, lag(supervisory_organization_id) OVER (
+    PARTITION BY employee_id
+    ORDER BY effective_startdate, datepart, load_datetime NULLS FIRST, supervisory_organization_id) AS left_id
+  FROM (SELECT DISTINCT * FROM employee_org_history WHERE supervisory_organization_id IS NOT NULL)
+) WHERE left_id <> supervisory_organization_id GROUP BY ALL
+"""
+
 ALL: dict[str, str] = {
+    "history_gap_report": HISTORY_GAP_REPORT_SQL,
+    "org_changes_by_month": ORG_CHANGES_BY_MONTH_SQL,
     "active_versions": ACTIVE_VERSIONS_SQL,
     "feed_watermarks": FEED_WATERMARKS_SQL,
     "control_records_per_snapshot": CONTROL_RECORDS_PER_SNAPSHOT_SQL,

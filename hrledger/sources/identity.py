@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hrledger.functions import age_rank_desc, name_day, parse_int32
+from hrledger.functions import age_rank_desc, name_day, parse_int32, utc_time
 from hrledger.operators.pick import pick_first
 from hrledger.schema import IDENTITY_FIELDS
 
@@ -75,7 +75,7 @@ def type_identity_rows(ids: DataFrame, run_ts: dt.datetime) -> DataFrame:
             c = c.cast("timestamp")
         cols.append(c.alias(dst))
     cols.append(F.col("file_name"))
-    cols.append(F.to_date(F.lit(run_ts)).alias("datepart"))
+    cols.append(F.to_date(utc_time(run_ts)).alias("datepart"))
     return ids.select(*cols)
 
 

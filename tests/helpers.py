@@ -8,7 +8,7 @@ import os
 
 import duckdb
 
-TABLES = ["hr_deliveries", "identity_accounts", "employee_history", "load_control"]
+TABLES = ["hr_deliveries", "identity_accounts", "employee_history", "employee_org_history", "load_control"]
 
 
 def _norm(v):
