@@ -9,6 +9,7 @@ the kind of plane, the number of ids, the ids per block and the offset of every
 
 from __future__ import annotations
 
+import functools
 import json
 import os
 import uuid
@@ -30,6 +31,9 @@ from hrledger.session import new_run_dir
 
 BLOCK_IDS = 1 << 16
 PROBE = "The cat's\tmat, 12 ÉTÉ!\n\nend"
+BAR = "|"  # stands between words that are encoded together
+JOINED_WORDS = 1_000
+KEPT_WORDS = 3_000_000  # that a worker remembers, about 40 bytes each
 
 
 def to_planes(ids: np.ndarray, kind: str) -> list[bytes]:
@@ -128,13 +132,37 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         whole, *words = self._encode([PROBE, *PROBE.split()])
         self.by_word = np.array_equal(whole, np.concatenate(words))
+        self.bar = self._encode([BAR])[0]
         self._forget()
 
     def _encode(self, texts: list[str]) -> list[np.ndarray]:
-        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of all words in a row, and how many each word has.
+
+        Most words are encoded in long runs with a bar between them, which takes half the time of one call a word. Words that hold a bar are encoded alone.
+        """
+        if len(self.bar) != 1:
+            each = self._encode(words)
+            return np.concatenate((np.zeros(0, np.uint32), *each)), np.array([len(x) for x in each], np.int64)
+        barred = np.array([BAR in w for w in words], bool)
+        plain = [w for w in words if BAR not in w]
+        runs = self._encode([f" {BAR} ".join(plain[k : k + JOINED_WORDS]) + f" {BAR}" for k in range(0, len(plain), JOINED_WORDS)])
+        alone = self._encode([w for w in words if BAR in w])
+        flat = np.concatenate((np.zeros(0, np.uint32), *runs))
+        ends = np.flatnonzero(flat == self.bar[0])
+        counts = np.empty(len(words), np.int64)
+        counts[~barred] = np.diff(ends, prepend=-1) - 1
+        counts[barred] = [len(x) for x in alone]
+        ids = np.empty(counts.sum(), np.uint32)
+        of_barred = np.repeat(barred, counts)
+        ids[~of_barred] = flat[flat != self.bar[0]]
+        ids[of_barred] = np.concatenate((np.zeros(0, np.uint32), *alone))
+        return ids, counts
 
     def _forget(self) -> None:
-        self.table, self.ids, self.starts = WordTable(), np.zeros(0, np.uint32), np.zeros(1, np.int64)
+        self.table, self.ids, self.starts = WordTable(KEPT_WORDS), np.zeros(0, np.uint32), np.zeros(1, np.int64)
 
     def encode(self, column: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """All ids of a column of texts with ``end_id`` after each, and where each text's ids start (one more than texts)."""
@@ -147,9 +175,9 @@ class Encoder:
         starts, ends, first = word_bounds(data, at)
         words, new = self.table.number(data, starts, ends)
         if new:
-            fresh = self._encode([w.decode("utf-8", "replace") for w in new])
-            self.ids = np.concatenate((self.ids, *fresh))
-            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum([len(x) for x in fresh])))
+            ids, counts = self._encode_words([w.decode("utf-8", "replace") for w in new])
+            self.ids = np.concatenate((self.ids, ids))
+            self.starts = np.concatenate((self.starts, self.starts[-1] + np.cumsum(counts)))
         lengths = self.starts[words + 1] - self.starts[words]
         before = np.concatenate(([0], np.cumsum(lengths)))  # ids of the words before each word
         texts = np.arange(len(first))
@@ -160,6 +188,12 @@ class Encoder:
         return out, before[first] + texts
 
 
+@functools.lru_cache(maxsize=1)
+def worker_encoder(path: str) -> Encoder:
+    """The encoder of a Python worker, which keeps the words it has met for the worker's later tasks."""
+    return Encoder(path)
+
+
 def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str | None = None, planes: str = "byte",
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """Encode every text, write the ids in ascending id order, and return the manifest.
@@ -182,7 +216,7 @@ def write_shards(docs: DataFrame, tokenizer_path: str, end_id: int, folder: str
         for batch in batches:
             for part in slices(batch, text_column):
                 if writer is None:
-                    encoder, stream = Encoder(tokenizer_path), store.open_output_stream(file)
+                    encoder, stream = worker_encoder(tokenizer_path), store.open_output_stream(file)
                     writer = ShardWriter(stream, planes)
                 ids, at = encoder.encode(part.column(text_column), end_id)
                 n = part.num_rows

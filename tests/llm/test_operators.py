@@ -192,3 +192,13 @@ def test_rates_reach_the_targets(spark):
     words = {c: sum(r["_tokens"] * r["_rate"] for r in mixed if r["lang"] == c) for c in "xy"}
     assert words["y"] / words["x"] == pytest.approx(3, rel=0.02)
     assert mixing.mix_documents(frame(spark, odd_texts()), labels.limit(0)).agg({"_rate": "max"}).first()[0] == 1.0
+
+
+def test_words_with_bars_are_encoded_like_whole_texts():
+    import pyarrow as pa
+
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = ["a|b c | |x|", None, "", "||| | é|É", "plain words"]
+    ids, at = encoder.encode(pa.array(texts), 2)
+    for k, text in enumerate(texts):
+        assert ids[at[k] : at[k + 1]].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
