@@ -14,6 +14,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,18 +67,23 @@ def common_buckets(docs: DataFrame, text_column: str) -> np.ndarray:
     return sums
 
 
+def common_order(shingles: np.ndarray, counts: np.ndarray, rows: np.ndarray | None = None) -> np.ndarray:
+    """The order that all sets share, as sorting indices: rare buckets first, then by hash; row by row if ``rows`` are given."""
+    keys = (shingles, counts[(shingles >> np.uint64(64 - BITS)).astype(np.int64)])
+    return np.lexsort(keys if rows is None else (*keys, rows))
+
+
 def prefixes(shingles: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The shingles of each set's prefix, and the row of each: all but ceil(size * PERCENT / 100) - 1, rarest first."""
     sizes = np.diff(first)
     rows = np.repeat(np.arange(len(sizes)), sizes)
-    order = np.lexsort((shingles, counts[(shingles >> np.uint64(64 - BITS)).astype(np.int64)], rows))
+    order = common_order(shingles, counts, rows)
     kept = np.arange(len(shingles)) - first[rows] < (sizes + (-sizes * PERCENT // 100) + 1)[rows]
     return shingles[order][kept], rows[kept]
 
 
-def write_groups(docs: DataFrame, counts: np.ndarray, folder: str, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+def write_groups(docs: DataFrame, counts: Broadcast, folder: str, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
     """Per document ``members`` (id, size, set_id, group_id) and its group's prefix (group_id, size, prefix), and ``postings`` (shingle, group_id, size)."""
-    held = docs.sparkSession.sparkContext.broadcast(counts)  # a number per bucket
     id_type = docs.schema[id_column].dataType
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -85,7 +91,7 @@ def write_groups(docs: DataFrame, counts: np.ndarray, folder: str, id_column: st
             for part in slices(batch, "text"):
                 shingles, first = shingle_sets(part.column("text"))
                 sizes = np.diff(first)
-                kept, rows = prefixes(shingles, first, held.value)
+                kept, rows = prefixes(shingles, first, counts.value)
                 ends = np.searchsorted(rows, np.arange(part.num_rows + 1))
                 groups = mix(sums_by_row(mix(kept ^ np.uint64(PERCENT)), ends) + sizes.astype(np.uint64)).view(np.int64)
                 lists = pa.ListArray.from_arrays(pa.array(ends.astype(np.int32)), pa.array(kept.view(np.int64)))
@@ -142,17 +148,26 @@ def candidate_links(postings: DataFrame) -> DataFrame:
     return found.where("task is null").select("a", "b").union(spark.createDataFrame(across, "a long, b long")).distinct()
 
 
-def link_rows(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, first: np.ndarray) -> np.ndarray:
+def link_rows(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, first: np.ndarray, counts: np.ndarray) -> np.ndarray:
     """The smallest id that each row reaches by links among the given rows.
 
     Rows hold whole sets of ``sizes`` shingles, or only their prefixes. Whole sets are linked if they are similar enough. Prefixes are linked if
-    the sets may be: of two sets, the one whose prefix ends first in the common order can share with the other
-    no more than the common prefix shingles and its own remaining ones.
+    the sets may be: up to the place in the common order where the first of two prefixes ends, both sets are known; beyond it they
+    can share no more than either has left.
     """
     n, held = len(ids), np.diff(first)
     rest = sizes - held
-    _, token, times = np.unique(shingles, return_inverse=True, return_counts=True)
+    distinct, token, times = np.unique(shingles, return_inverse=True, return_counts=True)
     rows = np.repeat(np.arange(n), held)
+    place = np.empty(len(distinct), np.int64)
+    place[common_order(distinct.view(np.uint64), counts)] = np.arange(len(distinct))
+    places_held = np.sort(rows * len(distinct) + place[token])  # row by row, in the common order
+    end = places_held[first[1:] - 1] - np.arange(n) * len(distinct)
+
+    def left(row: np.ndarray | int, at: np.ndarray) -> np.ndarray:
+        """How many shingles the sets of ``row`` have beyond the place ``at``."""
+        return rest[row] + first[row + 1] - np.searchsorted(places_held, row * len(distinct) + at, side="right")
+
     shared = times[token] > 1
     token, rows = token[shared], rows[shared]
     bounds = np.searchsorted(rows, np.arange(n + 1))
@@ -166,10 +181,12 @@ def link_rows(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, first: n
         lengths = starts[own + 1] - starts[own]
         places = np.arange(lengths.sum()) + np.repeat(starts[own] - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths)
         common = np.bincount(owners[places], minlength=n)
-        most = common + np.maximum(rest[k], rest)
-        linked = (common > 0) & ((100 + PERCENT) * most >= PERCENT * (sizes[k] + sizes)) & (component != component[k])
-        linked &= 100 * np.minimum(sizes[k], sizes) >= PERCENT * np.maximum(sizes[k], sizes)
-        if linked.any():
+        near = 100 * np.minimum(sizes[k], sizes) >= PERCENT * np.maximum(sizes[k], sizes)
+        near = np.flatnonzero(near & (common > 0) & (component != component[k]))
+        known = np.minimum(end[k], end[near])
+        most = common[near] + np.minimum(left(k, known), left(near, known))
+        linked = near[(100 + PERCENT) * most >= PERCENT * (sizes[k] + sizes[near])]
+        if len(linked):
             merged = np.zeros(n, bool)
             merged[component[linked]] = True
             component[merged[component]] = component[k]
@@ -196,7 +213,7 @@ def candidate_clusters(sets: DataFrame) -> DataFrame:
     return rows.groupBy("id").agg(F.collect_list(F.struct("cluster", "blocks")).alias("clusters"))
 
 
-def link_within(rows: DataFrame) -> DataFrame:
+def link_within(rows: DataFrame, counts: Broadcast) -> DataFrame:
     """``(a, b)``: every row with the smallest one that ``link_rows`` links it to, itself left out.
 
     ``rows`` has id, size, shingles and clusters. A cluster that is still too large for one task is cut into blocks, and every two blocks are compared.
@@ -207,7 +224,7 @@ def link_within(rows: DataFrame) -> DataFrame:
         for _, part in frame.groupby("cluster"):
             first = np.concatenate(([0], np.cumsum(part["shingles"].map(len).to_numpy(np.int64))))
             ids = part["id"].to_numpy()
-            out.append(pd.DataFrame({"a": ids, "b": link_rows(ids, part["size"].to_numpy(), np.concatenate(part["shingles"].tolist()), first)}))
+            out.append(pd.DataFrame({"a": ids, "b": link_rows(ids, part["size"].to_numpy(), np.concatenate(part["shingles"].tolist()), first, counts.value)}))
         return pd.concat(out)
 
     placed = rows.select("id", "size", "shingles", F.inline("clusters")).withColumn("block", F.pmod(F.xxhash64("id"), F.col("blocks")))
@@ -242,7 +259,7 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "near-duplicates")
-    counts = common_buckets(docs, text_column)
+    counts = spark.sparkContext.broadcast(common_buckets(docs, text_column))  # a number per bucket
     members, group_prefixes, postings = write_groups(docs, counts, folder, id_column, text_column)
 
     def components_of(edges: DataFrame, rows: DataFrame, name: str) -> DataFrame:
@@ -256,12 +273,12 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     groups = group_prefixes.groupBy("group_id").agg(F.first("size").alias("size")).withColumn("id", F.col("group_id"))
     near = components_of(candidate_links(postings), groups, "near-groups")
     held = group_prefixes.select(F.col("group_id").alias("id"), "size", F.col("prefix").alias("shingles")).join(near, "id").dropDuplicates(["id"])
-    link_within(held).write.parquet(f"{folder}/group-links")
+    link_within(held, counts).write.parquet(f"{folder}/group-links")
 
     sets = members.where("size > 0").groupBy(F.col("set_id").alias("id")).agg(F.first("group_id").alias("group_id"), F.first("size").alias("size"))
     near = components_of(spark.read.parquet(f"{folder}/group-links"), sets, "near-sets")
     held = build_sets(docs, text_column).join(near, "id").groupBy("id").agg(F.first("shingles").alias("shingles"), F.first("clusters").alias("clusters"))
-    link_within(held.withColumn("size", F.size("shingles").cast("long"))).write.parquet(f"{folder}/links")
+    link_within(held.withColumn("size", F.size("shingles").cast("long")), counts).write.parquet(f"{folder}/links")
     classes = connect(spark.read.parquet(f"{folder}/links"))
 
     named = members.join(classes, F.when(F.col("size") > 0, F.col("set_id")) == F.col("node"), "left").withColumn("class", F.coalesce("component", "set_id"))
