@@ -274,11 +274,12 @@ def apply_changes(history: DataFrame, changes: DataFrame, run_ts: dt.datetime,
 
 
 def merge_footprint(history: DataFrame, changes: DataFrame) -> DataFrame:
-    """Distinct ``datepart`` values a merge of ``changes`` can alter: those of the active
-    versions it may close and those of the versions it opens."""
+    """Distinct ``datepart`` values that a merge of ``changes`` alters: those of the active versions it
+    closes and of the versions it opens. Changes to keys with only closed versions open nothing."""
     keys = changes.select(HR_KEY).distinct()
     closing = active_versions(history).join(keys, HR_KEY, "left_semi").select("datepart")
-    opening = changes.select(F.coalesce(F.col("datepart"), F.to_date("load_datetime")).alias("datepart"))
+    only_closed = history.groupBy(HR_KEY).agg(F.bool_or(is_active_flag("active_ind")).alias("_active")).where(~F.col("_active"))
+    opening = changes.join(only_closed, HR_KEY, "left_anti").select(F.coalesce(F.col("datepart"), F.to_date("load_datetime")).alias("datepart"))
     return closing.unionByName(opening).where(F.col("datepart").isNotNull()).distinct()
 
 
@@ -319,5 +320,7 @@ def collapse_unchanged(history: DataFrame) -> DataFrame:
 
 
 def collapse_footprint(history: DataFrame) -> DataFrame:
-    """Distinct ``datepart`` values holding a version that collapsing changes or removes."""
-    return _version_runs(history).where(F.col("_size") > 1).select("datepart").distinct()
+    """``(datepart, keeps_rows)`` for each day holding a version that collapsing changes or removes."""
+    return _version_runs(history).groupBy("datepart").agg(
+        F.bool_or(F.col("_size") > 1).alias("_altered"), F.bool_or(F.col("_pos") == 1).alias("keeps_rows")
+    ).where("_altered").drop("_altered")

@@ -10,6 +10,7 @@ lineage and keeps all outputs of one run identical.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,6 +19,7 @@ from hrledger.operators.clean import type_hr_records
 from hrledger.operators.consolidate import join_feeds
 from hrledger.operators.control import control_record, read_mark, typed_control
 from hrledger.operators.history import apply_changes, collapse_footprint, collapse_unchanged, merge_footprint
+from hrledger.operators.history_reports import integrity_report
 from hrledger.plans.feeds import hr_batch
 from hrledger.schema import (
     BATCH_COLUMNS,
@@ -40,6 +42,8 @@ from hrledger.sources.hr_documents import flatten_records, parse_documents
 from hrledger.sources.identity import latest_snapshot, type_identity_rows, with_snapshot_day
 from hrledger.sources.tables import Lake
 
+logger = logging.getLogger(__name__)
+
 HR_SCHEMA = struct_schema(HR_STORED, HR_STORED_TYPES)
 IDENTITY_SCHEMA = struct_schema(IDENTITY_STORED, IDENTITY_STORED_TYPES)
 BATCH_SCHEMA = struct_schema(BATCH_COLUMNS, BATCH_TYPES)
@@ -51,7 +55,7 @@ HR_RAW, HR_STAGE, HR_INCREMENT, HR_REJECTED = "hr_raw", "hr_stage", "hr_incremen
 ID_RAW, ID_STAGE, ID_INCREMENT = "identity_raw", "identity_stage", "identity_increment"
 CONS_STAGE, CONS_INCREMENT = "consolidated_stage", "consolidated_increment"
 HISTORY, CONTROL = "employee_history_curated", "load_control"
-HR_QUARANTINE, HR_GATE_DECISIONS = "hr_quarantine", "hr_gate_decisions"
+HR_QUARANTINE, HR_GATE_DECISIONS, HISTORY_FINDINGS = "hr_quarantine", "hr_gate_decisions", "history_findings"
 # Warehouse tables.
 WH_HR_BATCH, WH_IDENTITY = "hr_worker_batch", "identity_accounts"
 WH_CONSOLIDATED, WH_CONSOLIDATED_WIDE, WH_HISTORY = "consolidated_batch", "consolidated_batch_text", "employee_history"
@@ -193,13 +197,15 @@ def write_history(lake: Lake, history: DataFrame, merged: DataFrame, changes: Da
 
     A merge touches the partitions of the active versions it closes and of
     the versions it opens; every other partition keeps its files. A first
-    write (no table yet) writes everything.
+    write (no table yet) writes everything. The touched days reach the Spark
+    driver, so that other partitions are pruned from the scan of closed versions.
     """
     if not lake.exists(HISTORY):
         lake.replace(merged, HISTORY, ["datepart"])
         return
-    touched = merge_footprint(history, changes)
-    lake.overwrite_partitions(merged.join(touched, "datepart", "left_semi"), HISTORY, ["datepart"])
+    days = [r["datepart"] for r in merge_footprint(history, changes).collect()]
+    if days:
+        lake.overwrite_partitions(merged.where(F.col("datepart").isin(days)), HISTORY, ["datepart"])
 
 
 def publish_history(history: DataFrame, warehouse) -> DataFrame:
@@ -217,20 +223,33 @@ def new_lake(spark: SparkSession, kind: str) -> Lake:
 def collapse_history(lake: Lake) -> None:
     """Collapse runs of unchanged versions, rewriting only the partitions that change.
 
-    When a partition would lose all its rows, dynamic partition overwrite
-    cannot express that, so the whole table is replaced instead.
+    Partitions that lose all their rows are emptied last: a run stopped before
+    that finds the same versions again and collapses them to the same result.
     """
     history = read_table(lake, HISTORY, HISTORY_SCHEMA)
-    collapsed = collapse_unchanged(history)
-    touched = collapse_footprint(history)
-    staged = lake.stage(collapsed)
-    result = lake.spark.read.schema(HISTORY_SCHEMA).parquet(staged).select(*HISTORY_COLUMNS)
-    emptied = touched.join(result.select("datepart").distinct(), "datepart", "left_anti")
-    if emptied.isEmpty():
-        lake.overwrite_partitions(result.join(touched, "datepart", "left_semi"), HISTORY, ["datepart"])
-    else:
-        lake.replace(result, HISTORY, ["datepart"])
-    lake.drop_staged(staged)
+    keeps_rows = {r["datepart"]: r["keeps_rows"] for r in collapse_footprint(history).collect()}
+    if not keeps_rows:
+        return
+    lake.overwrite_partitions(collapse_unchanged(history).where(F.col("datepart").isin(list(keeps_rows))), HISTORY, ["datepart"])
+    for day in sorted(d for d, kept in keeps_rows.items() if not kept):
+        lake.empty_partition(HISTORY, HISTORY_SCHEMA, "datepart", day)
+
+
+class UnsoundHistory(RuntimeError):
+    """The history breaks its invariants."""
+
+
+def check_history(lake: Lake, history: DataFrame, fail: bool = False) -> DataFrame:
+    """Write the integrity report of ``history``; when it has rows, log a warning or, with ``fail``, raise ``UnsoundHistory``."""
+    lake.write(integrity_report(history), HISTORY_FINDINGS)
+    report = lake.read(HISTORY_FINDINGS)
+    n = report.count()
+    if n:
+        message = f"{n} employees have versions that break the history's invariants, see {lake.path(HISTORY_FINDINGS)}"
+        if fail:
+            raise UnsoundHistory(message)
+        logger.warning(message)
+    return report
 
 
 def run_daily(lake: Lake, deliveries: DataFrame, identity: DataFrame | None, run_ts: dt.datetime,

@@ -185,7 +185,8 @@ def attribute_change_log(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def history_integrity_report(spark: SparkSession, folder: str) -> DataFrame:
-    return history_reports.integrity_report(Inputs(spark, folder).employee_history)
+    inp = Inputs(spark, folder)
+    return jobs.check_history(jobs.new_lake(spark, "integrity"), inp.employee_history)
 
 
 def manager_reporting_chain(spark: SparkSession, folder: str) -> DataFrame:

@@ -129,6 +129,11 @@ class Lake:
         )
         self.drop_staged(staged)
 
+    def empty_partition(self, name: str, schema: T.StructType, column: str, value: object) -> None:
+        """Overwrite one partition of a table with no rows."""
+        rest = T.StructType([f for f in schema.fields if f.name != column])
+        self.spark.createDataFrame([], rest).write.mode("overwrite").parquet(f"{self.path(name)}/{column}={value}")
+
     def stage(self, df: DataFrame) -> str:
         """Write ``df`` to a new staging folder of this lake and return its path."""
         path = self.path(f"_staging/{uuid.uuid4().hex}")

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from hrledger.operators import history as h
+from hrledger.plans import jobs
 from hrledger.plans.jobs import BATCH_SCHEMA, HISTORY_SCHEMA
 from hrledger.schema import BATCH_COLUMNS, HISTORY_COLUMNS, OPEN_END
+from tests.helpers import rows_of
 
 RUN_TS = dt.datetime(2024, 7, 10)
 D = dt.datetime
@@ -187,3 +189,52 @@ def test_chunk_size_does_not_change_real_merge(spark, sf001):
     whole = h.apply_changes(inp.employee_history, changes, RUN_TS)
     tiny = h.apply_changes(inp.employee_history, changes, RUN_TS, chunk_records=1)
     assert sorted(map(tuple, whole.collect()), key=repr) == sorted(map(tuple, tiny.collect()), key=repr)
+
+
+def partition_files(lake):
+    """The data files of each day's partition of the history."""
+    rows = lake.spark.read.parquet(lake.path(jobs.HISTORY)).select("datepart", F.col("_metadata.file_name").alias("f")).distinct()
+    return {r["datepart"]: r["f"] for r in rows.collect()}
+
+
+def test_merge_rewrites_only_days_it_changes(spark, base_history):
+    # Key 2 has only closed versions, one of them opened on the day of its new change; key 1 closes and opens a version.
+    same_day = spark.createDataFrame([hist_row(5, D(2024, 1, 3, 6), OPEN_END)], HISTORY_SCHEMA)
+    lake = jobs.new_lake(spark, "touched-days")
+    jobs.seed(lake, history=base_history.union(same_day))
+    history = jobs.read_table(lake, jobs.HISTORY, HISTORY_SCHEMA)
+    before = partition_files(lake)
+    batch = batch_df(spark, [change_row(1, D(2024, 1, 2, 6), first_name="x"), change_row(2, D(2024, 1, 3, 6), first_name="lost")])
+    expected = rows_of(h.merge_batch(history, batch, RUN_TS))
+    jobs.write_history(lake, history, h.merge_batch(history, batch, RUN_TS), batch)
+    spark.catalog.refreshByPath(lake.path(jobs.HISTORY))
+    assert rows_of(jobs.read_table(lake, jobs.HISTORY, HISTORY_SCHEMA)) == expected
+    after = partition_files(lake)
+    assert {d for d in after if after[d] != before.get(d)} == {dt.date(2023, 1, 1), dt.date(2024, 1, 2)}
+
+
+def test_collapse_empties_partitions_and_keeps_others(spark):
+    rows = [
+        hist_row(1, D(2023, 1, 1), D(2023, 1, 31), flag="N", first_name="A"),
+        hist_row(1, D(2023, 2, 1), OPEN_END, first_name="A"),
+        hist_row(2, D(2023, 3, 1), OPEN_END, first_name="B"),
+    ]
+    lake = jobs.new_lake(spark, "collapse-days")
+    jobs.seed(lake, history=spark.createDataFrame(rows, HISTORY_SCHEMA))
+    before = partition_files(lake)
+    expected = rows_of(h.collapse_unchanged(jobs.read_table(lake, jobs.HISTORY, HISTORY_SCHEMA)))
+    jobs.collapse_history(lake)
+    spark.catalog.refreshByPath(lake.path(jobs.HISTORY))
+    assert rows_of(jobs.read_table(lake, jobs.HISTORY, HISTORY_SCHEMA)) == expected
+    after = partition_files(lake)
+    assert set(after) == {dt.date(2023, 1, 1), dt.date(2023, 3, 1)}
+    assert after[dt.date(2023, 3, 1)] == before[dt.date(2023, 3, 1)]
+
+
+def test_unsound_history_can_fail_the_run(spark, base_history):
+    # Key 2 has no active version.
+    assert [r["employee_id"] for r in jobs.check_history(jobs.new_lake(spark, "sound"), base_history).collect()] == [2]
+    with pytest.raises(jobs.UnsoundHistory):
+        jobs.check_history(jobs.new_lake(spark, "sound"), base_history, fail=True)
+    sound = base_history.where("employee_id != 2")
+    assert jobs.check_history(jobs.new_lake(spark, "sound"), sound, fail=True).count() == 0
