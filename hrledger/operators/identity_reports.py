@@ -12,9 +12,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrledger.functions import compact_whitespace, parse_identity_date, parse_int32
-from hrledger.operators.pick import count_rows_and_distinct
+from hrledger.operators.pick import count_rows_and_distinct, pick_first
 from hrledger.schema import IDENTITY_SOURCE
-from hrledger.sources.identity import account_states, latest_snapshot, with_snapshot_day
+from hrledger.sources.identity import account_state_order, account_states, latest_snapshot, with_snapshot_day
 
 # Fields compared between consecutive snapshots, in reporting order.
 DIFF_FIELDS = ["USER_ID", "EMAIL_ADDRESS", "TITLE", "DEPARTMENT", "LOCATION", "JOB_STATUS", "IS_TERMINATED", "SUPERVISOR_ID"]
@@ -108,6 +108,29 @@ def snapshot_diff(ids: DataFrame, fields: list[str] = DIFF_FIELDS) -> DataFrame:
     ).where((F.col("change_type") != "changed") | (F.size("changed_fields") > 0)).drop("_in_prev")
 
 
+def account_periods(ids: DataFrame, fields: list[str] = DIFF_FIELDS) -> DataFrame:
+    """One row per account and run of successive snapshots that list it with the same details.
+
+    ``valid_to`` is the day of the snapshot after the run, null if the run reaches the latest one. Files without a day in
+    their name are left out. Windows run over one row per account and snapshot day.
+    """
+    order = account_state_order()[:4] + [F.col(f) for f in fields]
+    needed = dict.fromkeys(["ID", "Load_Datetime", "UPN", "EMAIL_ADDRESS", "ADDRESS", *fields])
+    dated = with_snapshot_day(ids).where(F.col("snapshot_day").isNotNull()).select("snapshot_day", *needed)
+    by_day = Window.orderBy("snapshot_day")
+    days = dated.select("snapshot_day").distinct().select(
+        "snapshot_day", F.row_number().over(by_day).alias("_no"), F.lead("snapshot_day").over(by_day).alias("_next")
+    )
+    states = pick_first(dated, ["snapshot_day", "ID"], order).join(days, "snapshot_day")
+    w = Window.partitionBy("ID").orderBy("_no")
+    details = F.struct(*fields)
+    goes_on = (F.lag("_no").over(w) == F.col("_no") - 1) & F.lag(details).over(w).eqNullSafe(details)
+    runs = states.withColumn("_starts", F.when(goes_on, 0).otherwise(1)).withColumn("_run", F.sum("_starts").over(w))
+    return runs.groupBy("ID", "_run", *fields).agg(
+        F.min("snapshot_day").alias("valid_from"), F.max_by("_next", "_no").alias("valid_to"), F.count(F.lit(1)).alias("n_snapshots")
+    ).drop("_run")
+
+
 def service_accounts_by_department(ids: DataFrame) -> DataFrame:
     """Service-account rows and distinct accounts per snapshot day and department."""
     svc = with_snapshot_day(ids).where(F.col("USER_ID") == F.lit(SERVICE_USER_ID))

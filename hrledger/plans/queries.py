@@ -121,6 +121,10 @@ def identity_snapshot_diff(spark: SparkSession, folder: str) -> DataFrame:
     return identity_reports.snapshot_diff(Inputs(spark, folder).identity_accounts)
 
 
+def identity_account_history(spark: SparkSession, folder: str) -> DataFrame:
+    return identity_reports.account_periods(Inputs(spark, folder).identity_accounts)
+
+
 def identity_service_accounts_by_department(spark: SparkSession, folder: str) -> DataFrame:
     return identity_reports.service_accounts_by_department(Inputs(spark, folder).identity_accounts)
 

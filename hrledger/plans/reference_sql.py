@@ -351,6 +351,26 @@ FROM (
 ) WHERE next_startdate - effective_enddate > INTERVAL 24 HOUR
 """
 
+# Periods in which an account's details stayed the same.
+_DETAILS = '"USER_ID", "EMAIL_ADDRESS", "TITLE", "DEPARTMENT", "LOCATION", "JOB_STATUS", "IS_TERMINATED", "SUPERVISOR_ID"'
+IDENTITY_ACCOUNT_HISTORY_SQL = f"""
+WITH d AS (
+  SELECT try_strptime(regexp_extract(file_name, '([0-9]{{8}})', 1), '%Y%m%d')::DATE AS day, * FROM identity_accounts
+), days AS (
+  SELECT day, row_number() OVER (ORDER BY day) AS no, lead(day) OVER (ORDER BY day) AS next_day
+  FROM (SELECT DISTINCT day FROM d WHERE day IS NOT NULL)
+), s AS (
+  SELECT * FROM d JOIN days USING (day)
+  QUALIFY row_number() OVER (PARTITION BY day, "ID" ORDER BY "Load_Datetime" DESC NULLS LAST, "UPN" NULLS FIRST,
+    "EMAIL_ADDRESS" NULLS FIRST, "ADDRESS" NULLS FIRST, {_DETAILS.replace(",", " NULLS FIRST,")} NULLS FIRST) = 1
+), r AS (
+  SELECT *, no - row_number() OVER (PARTITION BY "ID", {_DETAILS} ORDER BY no) AS island FROM s
+)
+SELECT "ID", {_DETAILS}, min(day) AS valid_from,
+       CASE WHEN count(next_day) = count(*) THEN max(next_day) END AS valid_to, count(*) AS n_snapshots
+FROM r GROUP BY "ID", {_DETAILS}, island
+"""
+
 # Moves between organisations per month.
 ORG_CHANGES_BY_MONTH_SQL = """
 SELECT CAST(date_trunc('month', effective_startdate) AS DATE) AS month, left_id AS from_organization_id,
@@ -364,6 +384,7 @@ FROM (
 """
 
 ALL: dict[str, str] = {
+    "identity_account_history": IDENTITY_ACCOUNT_HISTORY_SQL,
     "history_gap_report": HISTORY_GAP_REPORT_SQL,
     "org_changes_by_month": ORG_CHANGES_BY_MONTH_SQL,
     "active_versions": ACTIVE_VERSIONS_SQL,

@@ -28,6 +28,7 @@ CASES = [
     (q.headcount_by_org_month, ref.HEADCOUNT_BY_ORG_MONTH_SQL),
     (q.history_collapse_unchanged_versions, ref.HISTORY_COLLAPSE_UNCHANGED_VERSIONS_SQL),
     (q.attribute_change_log, ref.ATTRIBUTE_CHANGE_LOG_SQL),
+    (q.identity_account_history, ref.IDENTITY_ACCOUNT_HISTORY_SQL),
     (q.history_gap_report, ref.HISTORY_GAP_REPORT_SQL),
     (q.org_changes_by_month, ref.ORG_CHANGES_BY_MONTH_SQL),
 ]
