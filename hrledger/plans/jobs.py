@@ -147,10 +147,11 @@ def load_identity(lake: Lake, ids: DataFrame, run_ts: dt.datetime, commit_ts: dt
     """Copy identity rows, renamed and typed, to raw, stage and increment; export; commit the mark.
 
     The mark is read but never filters: every delivered row is loaded. The
-    typed rows are a projection of the delivered files, so each output reads
-    them again rather than through a staged copy.
+    rows are typed once, into a staged copy of evenly sized files that all
+    outputs are written from.
     """
-    rows = type_identity_rows(ids, run_ts).select(*IDENTITY_STORED)
+    staged = lake.stage(type_identity_rows(ids, run_ts).select(*IDENTITY_STORED).hint("rebalance"))
+    rows = lake.spark.read.schema(IDENTITY_SCHEMA).parquet(staged).select(*IDENTITY_STORED)
     lake.append(rows, ID_RAW, ["datepart"])
     lake.append(rows, ID_STAGE, ["datepart"])
     read_mark(read_table(lake, CONTROL, CONTROL_SCHEMA), IDENTITY_FEED)
@@ -158,6 +159,7 @@ def load_identity(lake: Lake, ids: DataFrame, run_ts: dt.datetime, commit_ts: dt
     if warehouse is not None:
         warehouse.append(identity_source_view(rows), WH_IDENTITY)
     commit_mark(lake, rows, IDENTITY_FEED, commit_ts)
+    lake.drop_staged(staged)
     return read_table(lake, ID_INCREMENT, IDENTITY_SCHEMA)
 
 
