@@ -2,7 +2,7 @@
 
 A window of a document has as many words as an item. Windows are laid where a document has a 5-word shingle of the benchmark, since a
 window without any can't be similar. Each window's SimHash is looked up by blocks: 64 bits make 8 blocks, and fingerprints within RADIUS bits differ by at most FLIPS bits in one of them, so every such
-item is found. An exact similarity of weighted shingles decides.
+item is found. The exact similarity of the shingles decides, plain or weighted.
 """
 
 from __future__ import annotations
@@ -57,8 +57,9 @@ def block_keys(fingerprint: Column, flips: int) -> Column:
 def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", text_column: str = "text", item_column: str = "item_id", item_text: str = "text") -> DataFrame:
     """``(id, item, start_word, similarity)``: every document and item of which the document holds a near copy, at the best place.
 
-    Texts are lower-cased and split at white space. A shingle's weight is one over the number of items that have it, so wording that many
-    items share counts little. Null texts and items of fewer than five words match nothing. Repeated documents are reported once.
+    Texts are lower-cased and split at white space. The similarity is the greater of two Jaccard similarities of shingles. In the plain one
+    all count alike. In the other one a shingle weighs one over the number of items that have it, so changes to wording that many
+    items share count little; shingles that the item lacks have the mean weight of its own. Null texts and items of fewer than five words match nothing. Repeated documents are reported once.
     """
     spark = docs.sparkSession
     folder = new_run_dir(spark, "leaks")
@@ -89,7 +90,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     near = probes.join(indexed, ["n_words", "key"]).where(F.bit_count(F.col("own_hash").bitwiseXOR(F.col("item_hash"))) <= RADIUS)
     total = F.aggregate("weights", F.lit(0.0), lambda s, w: s + w["weight"])
     common = F.aggregate("weights", F.lit(0.0), lambda s, w: s + F.when(F.array_contains("own", w["shingle"]), w["weight"]).otherwise(F.lit(0.0)))
-    foreign = F.size(F.array_except("own", F.transform("weights", lambda w: w["shingle"])))
-    scored = near.select("id", "item", "start", (common / (total + foreign)).alias("similarity")).where(F.col("similarity") >= LEAST_SIMILARITY)
+    wording = F.transform("weights", lambda w: w["shingle"])
+    foreign, n = F.size(F.array_except("own", wording)), F.size("weights")
+    plain = F.size(F.array_intersect("own", wording)) / (n + foreign)
+    scored = near.select("id", "item", "start", F.greatest(plain, common / (total + foreign * total / n)).alias("similarity")).where(F.col("similarity") >= LEAST_SIMILARITY)
     best = scored.groupBy("id", "item").agg(F.max(F.struct("similarity", -F.col("start"))).alias("best"))
     return best.select(F.col("id").alias(id_column), F.col("item").alias(item_column), (-F.col("best.col2")).alias("start_word"), "best.similarity")

@@ -185,6 +185,20 @@ def test_leaks_are_found_and_clean_text_is_not(spark):
     assert {(r["doc_id"], r["item_id"], r["start_word"]) for r in found} == {(n, 3, 80), (n + 1, 4, 0)}
 
 
+def test_leaks_of_items_with_shared_wording(spark):
+    """An item under several ids, and one that shares half of its words with others, are found when a word near the end is changed."""
+    again, opening = prose(200, 40), prose(201, 20)
+    listed = [(k, again) for k in range(5)] + [(5 + k, f"{opening} {prose(210 + k, 20)}") for k in range(5)]
+    texts = []
+    for item in (again, listed[5][1]):
+        words = item.split()
+        words[-3] = "changed"
+        texts.append(f"{prose(202, 30)} {' '.join(words)} {prose(203, 30)}")
+    found = decontamination.find_leaks(frame(spark, texts), spark.createDataFrame(listed, "item_id long, text string")).collect()
+    assert {(r["doc_id"], r["item_id"], r["start_word"]) for r in found} == {(0, k, 30) for k in range(5)} | {(1, 5, 30)}
+    assert min(r["similarity"] for r in found) >= 33 / 39 - 1e-9
+
+
 def test_rates_reach_the_targets(spark):
     texts = [" ".join(w + ("o" if k % 2 else "") for w in prose(k, 20 + k % 50).split()) for k in range(300)]
     labels = spark.createDataFrame([(k,) for k in range(0, 300, 4)] + [(k,) for k in range(1, 300, 4)], "doc_id long")
