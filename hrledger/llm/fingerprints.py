@@ -1,8 +1,8 @@
 """Document fingerprints from closed syncmers of words, with DataFrame functions only.
 
 Of every ``WORDS`` words in a row, the run is an anchor if the smallest of its word hashes is that of its first or last word. Whether a run is
-chosen depends on its own words alone, so an edit changes only the anchors that it touches. The smallest ``KEPT``
-anchors of a text are its fingerprint; two fingerprints estimate the Jaccard similarity of the texts' anchors.
+chosen depends on its own words alone, so an edit changes only the anchors that it touches. A text's fingerprint
+has all its anchors at their word positions, so it grows with the text, and a passage that two texts share shows however long they are.
 """
 
 from __future__ import annotations
@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 4
-KEPT = 64
 RANGE_ROWS = 2_000  # documents that are put in order together
 QUANTILES = 100
 BROADCAST_ROWS = 1_000_000
@@ -33,26 +32,34 @@ def anchors(hashes: Column) -> Column:
     return F.when(F.size(hashes) >= WORDS, F.transform(hashes, at)).when(F.size(hashes) > 0, F.array(F.hash(hashes))).otherwise(F.array().cast("array<int>"))
 
 
-def sketch(anchor_array: Column) -> Column:
-    """The fingerprint as an array: the smallest distinct anchors, ascending."""
-    return F.slice(F.sort_array(F.array_distinct(F.array_compact(anchor_array))), 1, KEPT)
+def written(fingerprint: Column) -> Column:
+    """The fingerprint as text: eight hexadecimal digits an anchor, and a dot for every word at which none begins."""
+    return F.array_join(F.transform(fingerprint, lambda a: F.lpad(F.hex(a.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "", ".")
 
 
-def written(fingerprint: Column) -> Column:
-    """The fingerprint as text: eight hexadecimal digits an anchor."""
-    return F.array_join(F.transform(fingerprint, lambda a: F.lpad(F.hex(a.cast("long").bitwiseAND(F.lit(0xFFFFFFFF))), 8, "0")), "")
+def placed_anchors(fingerprint: Column) -> Column:
+    """What two texts are compared by: every anchor, and every anchor with the next one and their distance in words.
+
+    The next anchor begins fewer than ``WORDS`` words later.
+    """
+
+    def link(anchor: Column, place: Column) -> Column:
+        later = [(k, F.get(fingerprint, place + k)) for k in range(1, WORDS)]
+        return F.when(anchor.isNotNull(), F.coalesce(*(F.when(a.isNotNull(), F.hash(anchor, a, F.lit(k))) for k, a in later)))
+
+    return F.array_compact(F.concat(fingerprint, F.transform(fingerprint, link)))
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """The share of the smallest anchors of both texts that are in both; texts without anchors are alike."""
-    union = F.slice(F.sort_array(F.array_union(a, b)), 1, KEPT)
-    return F.when(F.size(union) == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(F.array_intersect(union, a), b)) / F.size(union))
+    """The Jaccard similarity of two texts' placed anchors: 1 for equal texts, less if passages are in another order; blank texts are alike."""
+    union = F.size(F.array_union(a, b))
+    return F.when(union == 0, F.lit(1.0)).otherwise(F.size(F.array_intersect(a, b)) / union)
 
 
 def add_fingerprints(docs: DataFrame, text_column: str = "text", to: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint array of each text in column ``to``."""
     hashed = docs.withColumn("_hashes", word_hash_array(F.col(text_column)))
-    return hashed.withColumn("_anchors", anchors(F.col("_hashes"))).withColumn(to, sketch(F.col("_anchors"))).drop("_hashes", "_anchors")
+    return hashed.withColumn(to, anchors(F.col("_hashes"))).drop("_hashes")
 
 
 def with_next(rows: DataFrame, id_column: str, columns: list[str]) -> DataFrame:
@@ -96,12 +103,13 @@ def compare_with_edits(docs: DataFrame, id_column: str = "doc_id", text_column:
     empty. Columns: the id, ``n_chars``, ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited`` and ``near_next``.
     """
     texts = docs.select(F.col(id_column), F.coalesce(F.col(text_column), F.lit("")).alias("text"))
-    rows = with_next(add_fingerprints(texts, "text", "own"), id_column, ["text", "own"])
+    rows = with_next(texts, id_column, ["text"])  # fingerprints are made afterwards, since they are as long as the texts
     rows = rows.withColumn("n_chars", F.length("text").cast("long")).withColumn("half", F.floor(F.col("n_chars") / 2).cast("int"))
     edited = F.concat(F.substring("text", F.lit(1), (F.col("n_chars") - F.col("half")).cast("int")), F.substring("next_text", F.lit(1), F.col("half")))
-    rows = rows.withColumn("edited", edited).drop("text", "next_text")
-    rows = add_fingerprints(rows, "edited", "changed")
+    rows = rows.withColumn("edited", edited)
+    for text, to in (("text", "own"), ("next_text", "next_own"), ("edited", "changed")):
+        rows = add_fingerprints(rows, text, to).withColumn(f"{to}_placed", placed_anchors(F.col(to)))
     return rows.select(
         id_column, "n_chars", F.sha2("edited", 256).alias("edited_sha256"), written(F.col("own")).alias("fingerprint"), written(F.col("changed")).alias("edited_fingerprint"),
-        likeness(F.col("own"), F.col("changed")).alias("near_edited"), likeness(F.col("own"), F.col("next_own")).alias("near_next"),
+        likeness(F.col("own_placed"), F.col("changed_placed")).alias("near_edited"), likeness(F.col("own_placed"), F.col("next_own_placed")).alias("near_next"),
     )

@@ -175,6 +175,19 @@ def test_fingerprints_of_edits(spark):
     assert fingerprints.compare_with_edits(frame(spark, texts).limit(0)).count() == 0
 
 
+def numbers(seed, n):
+    return " ".join(map(str, random.Random(seed).choices(range(10**6), k=n)))
+
+
+def test_fingerprints_show_shared_passages_of_long_texts(spark):
+    passages = [numbers(k, 50) for k in range(10)]
+    texts = [f"{numbers(50, 9000)} {numbers(51, 200)} {numbers(52, 10_800)}", f"{numbers(53, 2000)} {numbers(51, 200)} {numbers(54, 17_800)}"]
+    rows = fingerprints.compare_with_edits(frame(spark, texts + [" ".join(passages), " ".join(passages[::-1])])).orderBy("doc_id").collect()
+    assert 0.003 < rows[1]["near_next"] < 0.007 and rows[2]["near_next"] == 0
+    assert 0.7 < rows[3]["near_next"] < 0.95  # the same passages in another order
+    assert len(rows[0]["fingerprint"]) > 30 * len(rows[2]["fingerprint"])
+
+
 def test_leaks_are_found_and_clean_text_is_not(spark):
     items = spark.createDataFrame([(k, prose(100 + k, 30 + k)) for k in range(10)] + [(10, None), (11, "too short")], "item_id long, text string")
     changed = prose(104, 34).split()
