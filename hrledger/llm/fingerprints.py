@@ -23,13 +23,15 @@ def word_hash_array(text: Column) -> Column:
 
 
 def anchors(hashes: Column) -> Column:
-    """Per word position, the anchor that begins there or null; fewer words than a run needs are one anchor."""
+    """Per word position, the anchor that begins there or null; a text with words but without such an anchor has one for all its words."""
 
     def at(first: Column, place: Column) -> Column:
         run = [first, *(F.get(hashes, place + k) for k in range(1, WORDS))]
         return F.when(F.least(run[0], run[-1]) <= F.least(*run[1:-1]), F.when(run[-1].isNotNull(), F.hash(*run)))
 
-    return F.when(F.size(hashes) >= WORDS, F.transform(hashes, at)).when(F.size(hashes) > 0, F.array(F.hash(hashes))).otherwise(F.array().cast("array<int>"))
+    found = F.transform(hashes, at)
+    short = F.size(hashes).between(1, 2 * WORDS - 3)  # of WORDS - 1 runs in a row, one is an anchor
+    return F.when(short & ~F.exists(found, lambda a: a.isNotNull()), F.array(F.hash(hashes))).otherwise(found)
 
 
 def written(fingerprint: Column) -> Column:

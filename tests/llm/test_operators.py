@@ -188,6 +188,13 @@ def test_fingerprints_show_shared_passages_of_long_texts(spark):
     assert len(rows[0]["fingerprint"]) > 30 * len(rows[2]["fingerprint"])
 
 
+def test_short_texts_have_fingerprints_of_their_own(spark):
+    texts = [""] + [numbers(k, 1 + k % 7) for k in range(70)]
+    rows = fingerprints.compare_with_edits(frame(spark, texts)).orderBy("doc_id").collect()
+    assert len({r["fingerprint"] for r in rows}) == len(texts)
+    assert {r["near_next"] for r in rows} == {0.0}
+
+
 def test_leaks_are_found_and_clean_text_is_not(spark):
     items = spark.createDataFrame([(k, prose(100 + k, 30 + k)) for k in range(10)] + [(10, None), (11, "too short")], "item_id long, text string")
     changed = prose(104, 34).split()
