@@ -121,10 +121,12 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, most_labels: int = 20_000,
     if n_toxic == 0 or n_toxic == n:
         return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 20.0 if n and n_toxic == n else -20.0)
     counts = sample.mapInArrow(count, "feature long, n_toxic long, n long").groupBy("feature").agg(F.sum("n_toxic").alias("n_toxic"), F.sum("n").alias("n"))
-    # Features that toxic texts have far more often than chance: by five standard deviations.
-    expected = F.col("n") * F.lit(n_toxic / n)
-    strength = (F.col("n_toxic") - expected) / F.sqrt(expected)
-    best = counts.where((F.col("n_toxic") >= LEAST_TOXIC) & (F.col("n_toxic") > 2 * expected) & (strength > 5)).orderBy(strength.desc(), "feature").limit(MOST_FEATURES)
+    # Features that are more than twice as frequent in toxic texts as in clean ones, beyond chance by five standard deviations.
+    share = n_toxic / n
+    expected = F.col("n") * F.lit(share)
+    strength = (F.col("n_toxic") - expected) / F.sqrt(expected * F.lit(1 - share))
+    frequent = F.col("n_toxic") / F.lit(n_toxic) > 2 * (F.col("n") - F.col("n_toxic")) / F.lit(n - n_toxic)
+    best = counts.where((F.col("n_toxic") >= LEAST_TOXIC) & frequent & (strength > 5)).orderBy(strength.desc(), "feature").limit(MOST_FEATURES)
     features = np.sort(best.select("feature").toPandas()["feature"].to_numpy(np.int64).view(np.uint64))
     known = docs.sparkSession.sparkContext.broadcast(features)
 

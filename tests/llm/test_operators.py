@@ -162,6 +162,16 @@ def test_toxicity_ignores_which_group_is_named(spark):
     assert max(r["score"] for r in neutral) < 0.3 and abs(neutral[0]["score"] - neutral[1]["score"]) < 0.1
 
 
+@pytest.mark.parametrize("toxic_of_four", [2, 3])
+def test_toxicity_with_many_toxic_labels(spark, toxic_of_four):
+    """Made-up abuse in half of the labelled texts, or in more."""
+    toxic = [int(k % 4 < toxic_of_four) for k in range(500)]
+    docs = frame(spark, [f"{prose(k, 30)} {'gribble snorfed' if bad else ''} {prose(-k, 5)}" for k, bad in enumerate(toxic)])
+    labels = spark.createDataFrame(list(enumerate(toxic))[:400], "doc_id long, toxic int")
+    scores = [r["score"] for r in toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, labels)).orderBy("doc_id").collect()]
+    assert [int(s >= 0.7) for s in scores[400:]] == toxic[400:]
+
+
 def test_fingerprints_of_edits(spark):
     texts = odd_texts()
     rows = fingerprints.compare_with_edits(frame(spark, texts)).orderBy("doc_id").collect()
