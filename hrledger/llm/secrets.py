@@ -1,7 +1,7 @@
 """Secrets in texts: assigned credentials, access keys and long hexadecimal runs, with structural confirmation.
 
 A pattern only proposes a candidate. What is reported beyond the plain patterns has been decoded
-and parsed: private keys must be whole encodings whose nested lengths add up, and
+and parsed: private keys must be whole encodings whose nested lengths add up (or whole cipher blocks, if their header lines name a cipher), and
 signed tokens must open with a JSON header that names an algorithm.
 """
 
@@ -21,8 +21,12 @@ ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{24,}")
 SIGNED = re.compile(r"(?<![A-Za-z0-9_-])(ey[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
-# Text between the lines of an armoured key, or one unbroken run of either encoding.
-ENCODED = re.compile(r"(?<=PRIVATE KEY-----)[A-Za-z0-9+/=\s]+(?=-----END)|(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
+ANY_CASE_HEX = re.compile(r"[0-9A-Fa-f]{24,}")
+ARMOURED = re.compile(r"(?<=PRIVATE KEY-----)(?:[^-]|-(?!----))++(?=-----END)")
+HEADER = re.compile(r"^[^:\n]+:.*$", re.MULTILINE)
+CIPHER = re.compile(r"^[ \t]*DEK-Info:[^,\n]+,[ \t]*((?:[0-9A-Fa-f]{16}){1,2})[ \t\r]*$", re.MULTILINE)  # with its initial vector
+UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/])[A-Za-z0-9+/]{40,}={0,2}")
+PASSWORD_CIPHERS = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))  # object identifiers of PKCS #5 and #12
 KINDS = ("assign", "access", "hex", "signed", "key")
 
 
@@ -64,7 +68,7 @@ def der_elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are a private key: a DER sequence that opens with a version number, or an OpenSSH key.
+    """Whether the bytes are a private key: a DER sequence that opens with a version number or a password-based cipher, or an OpenSSH key.
 
     A version of at most one byte, then key material (integers, an octet string or an algorithm), sets private keys
     apart from certificates and public keys.
@@ -79,22 +83,35 @@ def is_private_key(data: bytes) -> bool:
     if not outer or len(outer) != 1 or outer[0][0] != 0x30:
         return False
     inner = der_elements(outer[0][1])
+    if inner and [tag for tag, _ in inner] == [0x30, 0x04]:  # encrypted: the cipher, then the contents
+        cipher = der_elements(inner[0][1])
+        return bool(cipher and inner[1][1]) and cipher[0][0] == 0x06 and cipher[0][1].startswith(PASSWORD_CIPHERS)
     return bool(inner) and len(inner) >= 3 and inner[0][0] == 0x02 and len(inner[0][1]) == 1 and inner[0][1][0] <= 2 and inner[1][0] in (0x02, 0x04, 0x30)
 
 
+def is_armoured_key(block: str) -> bool:
+    """Whether the text between the first and last line of an armoured key is one; line breaks may be written as escapes."""
+    lines = re.sub(r"\\+[nr]", "\n", block).replace("\\", "")
+    data, cipher = unbase64(HEADER.sub("", lines)), CIPHER.search(lines)
+    if data and cipher:
+        return len(data) % (len(cipher[1]) // 2) == 0
+    return bool(data) and is_private_key(data)
+
+
 def spans_of(text: str) -> list[tuple[int, int, int]]:
     """``(start, kind, end)`` of every finding in code points, sorted; kinds are positions in ``KINDS``."""
     found = [(m.start(), 0, m.end()) for m in ASSIGN.finditer(text) if len(m[1]) >= 6]
     if "AKIA" in text:
         found += [(m.start(), 1, m.end()) for m in ACCESS.finditer(text) if m.end() - m.start() >= 20]
-    for m in HEX.finditer(text):
-        found.append((m.start(), 2, m.end()))
-        if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
-            found.append((m.start(), 4, m.end()))
+    found += [(m.start(), 2, m.end()) for m in HEX.finditer(text)]
+    keys = {m.span() for runs in (HEX, ANY_CASE_HEX) for m in runs.finditer(text) if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0]))}
     if "ey" in text and "." in text:
         found += [(m.start(), 3, m.end()) for m in SIGNED.finditer(text) if is_signed_token(m[1], m[2])]
-    found += [(m.start(), 4, m.end()) for m in ENCODED.finditer(text) if (data := unbase64(m[0])) and is_private_key(data)]
-    return sorted(found)
+    armoured = [m.span() for m in ARMOURED.finditer(text) if is_armoured_key(m[0])] if "PRIVATE KEY-----" in text else []
+    for m in UNBROKEN.finditer(text):
+        if (data := unbase64(m[0])) and is_private_key(data) and not any(a <= m.start() < b for a, b in armoured):
+            keys.add(m.span())
+    return sorted(found + [(start, 4, end) for start, end in keys.union(armoured)])
 
 
 def written(spans: list[tuple[int, int, int]]) -> str:

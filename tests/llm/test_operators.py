@@ -120,6 +120,31 @@ def test_secrets_need_structure(spark):
     assert [r["spans"] for r in secrets.find_secrets(frame(spark, [None, "", "secret: token:abcdefgh"])).collect()] == ["", "", ""]
 
 
+def test_private_keys_in_every_common_form():
+    """All keys here are made up."""
+
+    def der(tag, *parts):
+        body = b"".join(parts)
+        return bytes([tag, 0x81, len(body)]) + body
+
+    def armoured(data, kind="", headers=""):
+        return f"-----BEGIN {kind}PRIVATE KEY-----\n{headers}{base64.encodebytes(data).decode()}-----END {kind}PRIVATE KEY-----\n"
+
+    plain = der(0x30, b"\x02\x01\x00", der(0x02, b"\x11" * 64), der(0x02, b"\x07" * 32))
+    cipher = der(0x30, der(0x06, bytes.fromhex("2a864886f70d01050d")), der(0x30))
+    locked = der(0x30, cipher, der(0x04, b"\x5a" * 80))
+    digest = der(0x30, der(0x30, der(0x06, bytes.fromhex("608648016503040201"))), der(0x04, b"\x5a" * 32))
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0F" * 16 + "\n\n"
+    blocks = [armoured(plain, "RSA "), armoured(locked, "ENCRYPTED "), armoured(b"\xa7" * 96, "RSA ", headers), armoured(plain, "RSA ", "Comment: a-b\n\n")]
+    for text in blocks + [json.dumps({"k": b}) for b in blocks] + [json.dumps(json.dumps(b)).replace("/", "\\/") for b in blocks]:
+        start, end = text.index("KEY-----") + 8, text.index("-----END")
+        assert [s for s in secrets.spans_of(text) if s[1] == 4] == [(start, 4, end)], text
+    for text in (plain.hex(), plain.hex().upper(), locked.hex().upper(), base64.b64encode(locked).decode()):
+        assert (4, 4, 4 + len(text)) in secrets.spans_of(f"is: {text}.")
+    for text in (armoured(digest), armoured(plain[:-1]), armoured(b"\xa7" * 95, "RSA ", headers), digest.hex().upper(), "-----BEGIN PRIVATE KEY-----" * 3):
+        assert not [s for s in secrets.spans_of(text) if s[1] == 4]
+
+
 def test_archives_give_back_every_page(spark):
     pages = [(1, "http://a/1", "<p>é</p>"), (5, None, "<p>é</p>"), (3, "http://a/\n3", None), (4, "u", ""), (6, "u", "x" * 300_000), (None, "u", "<p>é</p>"), (7, "u", "WARC/1.1\r\n\r\n")]
     folder = new_run_dir(spark, "test-warc")
