@@ -3,7 +3,9 @@
 Two generative models of hashed word n-grams are fitted, one on labelled good text (the target) and
 one on all documents (the raw text). A document's log-weight is the mean over its n-grams
 of the log ratio of the two models. Gumbel noise added to the sharpened log-weights turns "take the k
-largest" into sampling without replacement in proportion to the weights.
+largest" into sampling without replacement in proportion to the weights to the power ``SHARPNESS``. That power is so high that the sampling is
+nearly deterministic: the noise is worth about 0.001 of a log-weight, and only decides between documents that close to the threshold. A filter has to keep
+clean documents and drop bad ones, which sampling in proportion to the plain weights would not.
 """
 
 from __future__ import annotations
@@ -22,7 +24,7 @@ from hrledger.llm.labelled import sample_labels
 from hrledger.session import new_run_dir
 
 BITS = 18  # n-grams are hashed into 2**BITS buckets
-SHARPNESS = 1000.0  # log-weights are multiplied by this before the Gumbel noise is added
+SHARPNESS = 1000.0  # log-weights are multiplied by this before the Gumbel noise is added; 1 would sample in proportion to the weights
 
 
 @dataclass
@@ -134,7 +136,7 @@ def kth_largest(values: DataFrame, k: int) -> float:
 
 
 def resample(docs: DataFrame, model: QualityModel, keep: list[str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """A sample of the documents in proportion to their importance: columns ``keep`` and ``_log_weight``.
+    """The documents of greatest importance, by a nearly deterministic sample (see ``SHARPNESS``): columns ``keep`` and ``_log_weight``.
 
     Its size k is the number of documents whose log-weight reaches the model's threshold, so the share
     that is taken follows the share of good text. Rows with equal keys at the k-th place all stay (exact copies under one id).
