@@ -7,10 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrledger.llm import decontamination, fingerprints, mixing, near_duplicates, quality, secrets, token_counts, token_files, toxicity, warc
+from hrledger.llm import decontamination, fingerprints, mixing, near_duplicates, quality, secrets, token_counts, token_files, toxicity, url_filter, warc, whitening
 from hrledger.session import new_run_dir
 
 END_OF_TEXT = 2  # id written after each document
+URL_RULES = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("example.com", "/de/", "block"), ("org", "/fr/", "allow")]
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -81,3 +82,14 @@ def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to repeat every document so that the languages' shares even out."""
     mixed = mixing.mix_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
     return mixed.select("doc_id", F.col("_tokens").alias("n_words"), F.col("_share").alias("domain_shares"), F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))
+
+
+def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every page's host and path, the URL rule that decides about it, and whether it is allowed or blocked."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    return url_filter.judge_urls(_table(spark, folder, "pages"), rules)
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the eight leading components of all, each scaled to unit variance."""
+    return whitening.whiten(_table(spark, folder, "embeddings"))

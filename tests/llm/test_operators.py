@@ -18,13 +18,6 @@ DOCS = "doc_id long, text string, lang string, size long, label string"
 WORDS = [a + b for a in ("ba", "ko", "mi", "tu", "re", "lo") for b in ("n", "ra", "sel", "t", "vi", "mo", "ka")]
 
 
-@pytest.fixture(autouse=True)
-def workers_find_the_library(spark):
-    """Python workers start in the folder that the tests run in; name the library's folder for other setups."""
-    root = os.path.dirname(os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
-    spark.sparkContext.environment["PYTHONPATH"] = root
-
-
 def prose(seed, n):
     return " ".join(random.Random(seed).choices(WORDS, k=n))
 
