@@ -14,12 +14,15 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from hrledger.operators import gates
 from hrledger.operators.clean import type_hr_records
-from hrledger.operators.consolidate import join_feeds
+from hrledger.operators.consolidate import identity_keys, join_feeds
 from hrledger.operators.control import control_record, read_mark, typed_control
 from hrledger.operators.history import apply_changes, collapse_footprint, collapse_unchanged, merge_footprint
 from hrledger.operators.history_reports import integrity_report
+from hrledger.operators.row_changes import row_changes, with_changes
 from hrledger.plans.feeds import hr_batch
 from hrledger.schema import (
     BATCH_COLUMNS,
@@ -30,6 +33,7 @@ from hrledger.schema import (
     HISTORY_TYPES,
     HR_COLUMNS,
     HR_FEED,
+    HR_KEY,
     HR_STORED,
     HR_STORED_TYPES,
     IDENTITY_FEED,
@@ -38,6 +42,7 @@ from hrledger.schema import (
     IDENTITY_STORED_TYPES,
     struct_schema,
 )
+from hrledger.sources.files import read_avro, read_landed_hr_files
 from hrledger.sources.hr_documents import flatten_records, parse_documents
 from hrledger.sources.identity import latest_snapshot, type_identity_rows, with_snapshot_day
 from hrledger.sources.tables import Lake
@@ -56,9 +61,11 @@ ID_RAW, ID_STAGE, ID_INCREMENT = "identity_raw", "identity_stage", "identity_inc
 CONS_STAGE, CONS_INCREMENT = "consolidated_stage", "consolidated_increment"
 HISTORY, CONTROL = "employee_history_curated", "load_control"
 HR_QUARANTINE, HR_GATE_DECISIONS, HISTORY_FINDINGS = "hr_quarantine", "hr_gate_decisions", "history_findings"
+HR_OFFERED = "hr_changes_offered"
 # Warehouse tables.
 WH_HR_BATCH, WH_IDENTITY = "hr_worker_batch", "identity_accounts"
 WH_CONSOLIDATED, WH_CONSOLIDATED_WIDE, WH_HISTORY = "consolidated_batch", "consolidated_batch_text", "employee_history"
+WH_HISTORY_CHANGES = "employee_history_changes"
 WAREHOUSE_TEXT_WIDTH = 1024
 
 
@@ -210,12 +217,41 @@ def write_history(lake: Lake, history: DataFrame, merged: DataFrame, changes: Da
         lake.overwrite_partitions(merged.where(F.col("datepart").isin(days)), HISTORY, ["datepart"])
 
 
+def published(history: DataFrame) -> DataFrame:
+    """History rows in the warehouse layout: every version, without ``datepart``."""
+    return history.select(*[c for c in HISTORY_COLUMNS if c != "datepart"])
+
+
 def publish_history(history: DataFrame, warehouse) -> DataFrame:
-    """Replace the warehouse history with every version, closed ones included, without ``datepart``."""
-    warehouse.overwrite(history.select(*[c for c in HISTORY_COLUMNS if c != "datepart"]), WH_HISTORY)
+    """Replace the warehouse history with every version, closed ones included, without ``datepart``.
+
+    Changes published one by one since the last whole copy are dropped first: a run stopped in between leaves an older copy, never a mixed one.
+    """
+    rows = published(history)
+    schema = T.StructType([T.StructField("change_type", T.StringType()), *rows.schema.fields])
+    warehouse.overwrite(history.sparkSession.createDataFrame([], schema), WH_HISTORY_CHANGES)
+    warehouse.overwrite(rows, WH_HISTORY)
     return warehouse.read(WH_HISTORY)
 
 
+def publish_history_changes(lake: Lake, history: DataFrame, warehouse) -> DataFrame:
+    """Bring the warehouse history up to date by appending only the rows to delete and to insert.
+
+    The warehouse keeps the copy that was last published whole and, beside it, all changes since; ``warehouse_history`` puts them together, and
+    publishing the whole history again starts anew. A closed version is a delete of its open form and an insert of its closed one. Returns the changes.
+    """
+    staged = lake.stage(row_changes(warehouse_history(warehouse), published(history)))
+    changes = lake.spark.read.parquet(staged)
+    if not changes.isEmpty():
+        warehouse.append(changes, WH_HISTORY_CHANGES)
+    return changes
+
+
+def warehouse_history(warehouse) -> DataFrame:
+    """The warehouse history with all changes appended since it was last published whole."""
+    return with_changes(warehouse.read(WH_HISTORY), warehouse.read(WH_HISTORY_CHANGES))
+
+
 def new_lake(spark: SparkSession, kind: str) -> Lake:
     from hrledger.session import new_run_dir
 
@@ -254,8 +290,44 @@ def check_history(lake: Lake, history: DataFrame, fail: bool = False) -> DataFra
     return report
 
 
+def run_from_files(lake: Lake, hr_path: str, identity_path: str, run_ts: dt.datetime, warehouse=None) -> DataFrame:
+    """One run from delivered files: HR JSON through both gates, identity Avro, then consolidation. Returns the history.
+
+    Every HR file's gate decisions are recorded. Files that a gate stops, or that are not valid JSON, are not loaded, and the run goes on.
+    """
+    deliveries = read_landed_hr_files(lake.spark, hr_path)
+    lake.append(gates.gate_decisions(deliveries), HR_GATE_DECISIONS)
+    batch = load_hr(lake, gates.passing_deliveries(deliveries), _commit_time(), warehouse)
+    load_identity(lake, read_avro(lake.spark, identity_path), run_ts, _commit_time(), warehouse)
+    return consolidate(lake, run_ts, warehouse, hr=batch)
+
+
+def offer_changes(lake: Lake, batch: DataFrame, accounts: DataFrame, day: str, day_before: str | None) -> DataFrame:
+    """Offer a day's HR changes, and those held so far, to the day's accounts; return those that have one.
+
+    What was offered on a day is kept under that day, with whether it found an account. The changes held for the next day are those that didn't, so
+    a change that was merged is no longer offered, and a day that is run again offers the same. Changes without employee id are never held.
+    """
+    offered = batch.where(F.col(HR_KEY).isNotNull())
+    if day_before is not None:
+        offered = offered.unionByName(held_changes(lake, day_before))
+    known = identity_keys(accounts).select(F.col("_id_employee").alias(HR_KEY), F.lit(True).alias("_known")).distinct()
+    found = offered.join(known, HR_KEY, "left").select(*HR_STORED, F.coalesce("_known", F.lit(False)).alias("has_account"))
+    lake.write(found, f"{HR_OFFERED}/{day}")
+    return _offered(lake, day).where("has_account").drop("has_account")
+
+
+def _offered(lake: Lake, day: str) -> DataFrame:
+    return lake.read(f"{HR_OFFERED}/{day}")
+
+
+def held_changes(lake: Lake, day: str) -> DataFrame:
+    """The HR changes that still wait for an account after ``day``."""
+    return _offered(lake, day).where(~F.col("has_account")).drop("has_account")
+
+
 def run_daily(lake: Lake, deliveries: DataFrame, identity: DataFrame | None, run_ts: dt.datetime,
-              consolidate_history: bool = True, warehouse=None) -> list[dt.date]:
+              consolidate_history: bool = True, warehouse=None, hold: bool = False) -> list[dt.date]:
     """Replay the schedule one delivery day at a time: the day's HR load, then its consolidation.
 
     A day's HR batch is the cleaned records landed that day past the mark;
@@ -264,6 +336,10 @@ def run_daily(lake: Lake, deliveries: DataFrame, identity: DataFrame | None, run
     or an empty batch, the history is left as it is. Each day's history is
     written before the next day starts. Only the list of days reaches the
     Spark driver. Returns the days processed.
+
+    With ``hold``, changes of employees without an account are not lost: they
+    are held and offered again on every later day, and after the last one to
+    the latest snapshot of all.
     """
     day = F.to_date(F.col("delivered_at").cast("timestamp"))
     days = [r[0] for r in deliveries.select(day.alias("d")).distinct().orderBy("d").collect()]
@@ -274,15 +350,26 @@ def run_daily(lake: Lake, deliveries: DataFrame, identity: DataFrame | None, run
         snapshots = sorted(
             r[0] for r in dated_ids.select("snapshot_day").where(F.col("snapshot_day").isNotNull()).distinct().collect()
         )
+
+    def accounts(last: dt.date | None) -> DataFrame:
+        """The latest snapshot dated on or before a day, or the latest of all; none if there is no such snapshot."""
+        usable_days = [s for s in snapshots if last is None or s <= last]
+        return dated_ids.where(F.col("snapshot_day") == F.lit(usable_days[-1] if usable_days else None)).drop("snapshot_day")
+
+    before = None
     for d in days:
         batch = load_hr(lake, deliveries.where(day == F.lit(d)), _commit_time(), warehouse)
         if not consolidate_history or dated_ids is None:
             continue
-        usable_days = [s for s in snapshots if s <= d]
-        if not usable_days or batch.isEmpty():
+        if hold:
+            batch, before = offer_changes(lake, batch, accounts(d), str(d), before), str(d)
+        if not (hold or any(s <= d for s in snapshots)) or batch.isEmpty():
             continue
-        ids = dated_ids.where(F.col("snapshot_day") == F.lit(usable_days[-1])).drop("snapshot_day")
-        consolidate(lake, run_ts, warehouse, identity=ids, hr=batch)
+        consolidate(lake, run_ts, warehouse, identity=accounts(d), hr=batch)
+    if before is not None:
+        late = offer_changes(lake, held_changes(lake, before).limit(0), accounts(None), "last", before)
+        if not late.isEmpty():
+            consolidate(lake, run_ts, warehouse, identity=accounts(None), hr=late)
     return days
 
 

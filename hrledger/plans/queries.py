@@ -428,6 +428,25 @@ def replay_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
 
 
+def merge_held_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The daily replay in which changes that arrive before the employee's account wait for it."""
+    inp = Inputs(spark, folder)
+    lake = _lake(spark, "held", inp, with_history=True)
+    jobs.run_daily(lake, inp.hr_deliveries, inp.identity_accounts, RUN_TS, hold=True)
+    return jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
+
+
+def publish_history_delta(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows to delete from and insert into the warehouse history after a consolidation, once they are applied."""
+    inp = Inputs(spark, folder)
+    lake = _lake(spark, "publish-changes", inp, with_history=True)
+    wh = _warehouse(lake)
+    jobs.publish_history(inp.employee_history, wh)
+    batch = jobs.load_hr(lake, inp.hr_deliveries, _now(), wh)
+    merged = jobs.consolidate(lake, RUN_TS, identity=latest_snapshot(inp.identity_accounts), hr=batch)
+    return jobs.publish_history_changes(lake, merged, wh)
+
+
 def history_rebuild_from_changes(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     changes = feeds.changes_with_snapshot_of_day(feeds.all_clean_hr_rows(inp.hr_deliveries), inp.identity_accounts)

@@ -20,6 +20,7 @@ RECORDS_KEY = "Report_Entry"
 
 # A document is one object with any keys; every value is kept as its JSON text, and only the records are parsed further.
 _DOCUMENTS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
+_MEMBER_TYPE = T.MapType(T.StringType(), T.StringType())
 _RECORDS_TYPE = T.ArrayType(T.MapType(T.StringType(), T.StringType()))
 
 
@@ -56,10 +57,12 @@ def parse_documents(deliveries: DataFrame, text_col: str = "document") -> DataFr
     are lower-cased once here, so later field lookups are plain map accesses.
     A valid document without the records key has no records.
 
-    The text is parsed as the only element of an array, so that anything after the closing brace is an error too.
+    The text is parsed twice: as the only element of an array and as the only member of an object. The parser stops at the
+    bracket that closes what it is in, so whatever follows the document is an error to at least one of the two.
     """
     wrapped = F.from_json(F.concat(F.lit("["), F.col(text_col), F.lit("]")), _DOCUMENTS_TYPE)
-    document = F.when(F.size(wrapped) == 1, F.get(wrapped, F.lit(0)))
+    member = F.from_json(F.concat(F.lit('{"document":'), F.col(text_col), F.lit("}")), _MEMBER_TYPE)
+    document = F.when((F.size(wrapped) == 1) & (F.size(member) == 1), F.get(wrapped, F.lit(0)))
     records = F.try_element_at(
         F.map_values(F.map_filter(F.col("_doc"), lambda k, v: F.lower(k) == F.lit(RECORDS_KEY.lower()))), F.lit(1)
     )

@@ -316,3 +316,19 @@ def test_increment_after_daily_runs_matches_python(spark, sf0001):
         key=repr,
     )
     assert rows_of(q.hr_increment_after_daily_runs(spark, sf0001)) == expected
+
+
+def test_held_changes_match_python(spark, sf0001):
+    """Every change without an account waits until a later day's snapshot lists the employee."""
+    snapshots = accounts_by_day(sf0001)
+    records = cleaned_hr(sf0001)
+    expected, held = history_rows(sf0001), []
+    for day in sorted({r["load_datetime"].strftime("%Y%m%d") for r in records}) + [None]:
+        usable_days = [d for d in snapshots if day is None or d <= day]
+        accounts = snapshots[max(usable_days)] if usable_days else {}
+        offered = held + [r for r in records if r["load_datetime"].strftime("%Y%m%d") == day and r["employee_id"] is not None]
+        matched = [r for r in offered if r["employee_id"] in accounts]
+        held = [r for r in offered if r["employee_id"] not in accounts]
+        rows = expected_history(sf0001, hist=expected, hr=matched, accounts_of=lambda r: accounts[r["employee_id"]])
+        expected = [dict(zip(HISTORY_COLUMNS, row)) for row in rows]
+    assert rows_of(q.merge_held_changes(spark, sf0001)) == rows

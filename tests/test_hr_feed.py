@@ -238,6 +238,10 @@ def test_quarantine_and_duplicates_match_python(spark, request, which):
     ('{"Other": 1}', True, []),
     ('{"Report_Entry": [{"Employee_ID": "4"}]} extra', False, []),
     ('{"Report_Entry": [{"Employee_ID": "5"}]}}', False, []),
+    ('{"Report_Entry": [{"Employee_ID": "5"}]}] not json at all', False, []),
+    ('{"Report_Entry": [{"Employee_ID": "5"}]}} not json at all', False, []),
+    ('{"Report_Entry": [{"Employee_ID": "5"}]}, {"Report_Entry": []}', False, []),
+    ('{"Report_Entry": [{"Employee_ID": "5"}]}, "more": {}', False, []),
     ('{"Report_Entry": [{"Employee_ID": "6"', False, []),
     ("", False, []),
 ])

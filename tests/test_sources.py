@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from hrledger.operators.control import count_records, mark_or_default
 from hrledger.plans import feeds, jobs
 from hrledger.plans.inputs import Inputs
-from hrledger.schema import DEFAULT_MARK, HR_FEED
+from hrledger.schema import DEFAULT_MARK, HR_FEED, IDENTITY_SOURCE
 from hrledger.sources import files
 from hrledger.sources.tables import Lake
 from tests.helpers import rows_of
@@ -85,3 +85,37 @@ def test_first_mark_or_default_and_counts(spark, sf0001):
     assert mark_or_default(control, HR_FEED, DEFAULT_MARK).first()["mark"] > DEFAULT_MARK
     row = count_records(control, F.col("raw_load_tm").isNull()).first()
     assert row["n_records"] == control.count() and row["n_matching"] >= 1
+
+
+def test_run_from_files_loads_what_the_gates_pass(spark):
+    """Made-up deliveries: one name landed twice with different contents, one file stopped by the gates and one that is not JSON."""
+    lake = jobs.new_lake(spark, "test-files")
+    root = tempfile.mkdtemp(prefix="landing-", dir="/tmp")
+    day = 86_400_000_000
+    landed = [
+        (20_000 * day + 123_456, 1, "hr_20241004.json", '{"Report_Entry": [{"Employee_ID": "7", "First_Name": "Ada"}]}'),
+        (20_000 * day + 123_456, 2, "hr_20241004.json", '{"Report_Entry":\n [{"Employee_ID": "8", "First_Name": "Bo"}]}\n'),
+        (20_001 * day, 1, "hr_20241004.json", '{"Report_Entry": [{"Employee_ID": "7", "First_Name": "Eva"}]}'),
+        (20_002 * day, 1, "hr_20241006.json", '{"Report_Entry": [{"Employee_ID": "7"}, {"Employee_ID": "8"}]}'),
+        (20_003 * day, 1, "hr_20241007.json", '{"Report_Entry": [{"Employee_ID": "7", "First_Name": "Bad"}]}]'),
+    ]
+    for landed_at, copy, name, text in landed:
+        place = os.path.join(root, "hr", f"landed_at={landed_at}", f"copy={copy}")
+        os.makedirs(place)
+        with open(os.path.join(place, name), "w") as fh:
+            fh.write(text)
+    fields = ", ".join(f"{name} {'long' if name == 'ID' else 'timestamp' if name == 'Load_Datetime' else 'string'}" for name in IDENTITY_SOURCE)
+    accounts = [tuple({"ID": k, "USER_ID": str(k), "UPN": f"u{k}"}.get(name) for name in IDENTITY_SOURCE) for k in (7, 8)]
+    files.write_avro(spark.createDataFrame(accounts, fields).coalesce(1), os.path.join(root, "parts"))
+    os.makedirs(os.path.join(root, "identity"))
+    part = next(name for name in os.listdir(os.path.join(root, "parts")) if name.endswith(".avro"))
+    os.link(os.path.join(root, "parts", part), os.path.join(root, "identity", "identity_accounts_20241001_r00"))
+
+    history = jobs.run_from_files(lake, os.path.join(root, "hr"), os.path.join(root, "identity"), dt.datetime(2024, 10, 10))
+    found = history.select("employee_id", "first_name", "rsa_unique_personel_id", "active_ind", "effective_startdate").orderBy("employee_id", "effective_startdate")
+    start = dt.datetime(2024, 10, 4, 0, 0, 0, 123_456)
+    assert [tuple(r) for r in found.collect()] == [(7, "Ada", "u7", "N", start), (7, "Eva", "u7", "Y", dt.datetime(2024, 10, 5)), (8, "Bo", "u8", "Y", start)]
+    decisions = lake.read(jobs.HR_GATE_DECISIONS).groupBy("structure_decision", "passes").count().collect()
+    assert {tuple(r) for r in decisions} == {("proceed", True, 3), ("stop", False, 1), ("error", False, 1)}
+    marks = lake.read(jobs.CONTROL).select("business_name", "raw_load_tm").collect()
+    assert [tuple(r) for r in marks] == [("HR", dt.datetime(2024, 10, 5))]
