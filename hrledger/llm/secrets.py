@@ -14,7 +14,7 @@ import json
 import re
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 
 ASSIGN = re.compile(r"""(?ai:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""")
@@ -68,10 +68,10 @@ def der_elements(data: bytes) -> list[tuple[int, bytes]] | None:
 
 
 def is_private_key(data: bytes) -> bool:
-    """Whether the bytes are a private key: a DER sequence that opens with a version number or a password-based cipher, or an OpenSSH key.
+    """Whether the bytes are a private key: an OpenSSH key, or a DER sequence with exactly the fields of a known kind of key.
 
-    A version of at most one byte, then key material (integers, an octet string or an algorithm), sets private keys
-    apart from certificates and public keys.
+    These are the nine numbers of an RSA key, the six of a DSA key, the version and octets of an elliptic-curve key, a wrapper that names the
+    algorithm and holds one of these or bare octets, and a password-based cipher with the encrypted contents.
     """
     magic = b"openssh-key-v1\0"
     if data.startswith(magic):
@@ -86,7 +86,21 @@ def is_private_key(data: bytes) -> bool:
     if inner and [tag for tag, _ in inner] == [0x30, 0x04]:  # encrypted: the cipher, then the contents
         cipher = der_elements(inner[0][1])
         return bool(cipher and inner[1][1]) and cipher[0][0] == 0x06 and cipher[0][1].startswith(PASSWORD_CIPHERS)
-    return bool(inner) and len(inner) >= 3 and inner[0][0] == 0x02 and len(inner[0][1]) == 1 and inner[0][1][0] <= 2 and inner[1][0] in (0x02, 0x04, 0x30)
+    if not inner or inner[0][0] != 0x02 or len(inner[0][1]) != 1 or inner[0][1][0] > 1 or not all(value for _, value in inner):
+        return False
+    tags = [tag for tag, _ in inner]
+    if tags[:9] == [0x02] * 9 or tags == [0x02] * 6:
+        return tags[9:] in ([], [0x30])  # an RSA key may have more than two primes
+    optional = {0xA0, 0xA1, 0x81}  # attributes, curve and public key
+    if tags[1] == 0x04:
+        return inner[0][1][0] == 1 and len(inner[1][1]) >= 16 and optional.issuperset(tags[2:])
+    if tags[1:3] != [0x30, 0x04] or not optional.issuperset(tags[3:]):
+        return False
+    algorithm, held = der_elements(inner[1][1]), der_elements(inner[2][1])
+    if not algorithm or algorithm[0][0] != 0x06 or not held or len(held) != 1:
+        return False
+    tag, value = held[0]
+    return tag == 0x04 and len(value) >= 32 or tag == 0x02 and len(value) >= 16 or tag == 0x30 and is_private_key(inner[2][1])
 
 
 def is_armoured_key(block: str) -> bool:
@@ -128,17 +142,17 @@ def find_secrets(docs: DataFrame, id_column: str = "doc_id", text_column: str =
     """
     id_type = docs.schema[id_column].dataType.simpleString()
 
-    def scan(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for frame in frames:
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
             rows = []
-            for text in frame["text"]:
+            for text in batch.column(1).to_pylist():
                 spans = spans_of(text or "")
                 base = [s for s in spans if s[1] < 3]
                 kinds = [s[1] for s in base]
                 rows.append((kinds.count(0), kinds.count(1), kinds.count(2), hashlib.sha256(written(base).encode()).hexdigest(), written(spans), len(spans) - len(base)))
-            out = pd.DataFrame(rows, columns=["n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_confirmed"])
-            out.insert(0, id_column, frame["id"].array)
-            yield out
+            kinds = [pa.int64(), pa.int64(), pa.int64(), pa.string(), pa.string(), pa.int64()]
+            columns = [pa.array([row[k] for row in rows], kind) for k, kind in enumerate(kinds)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], names=[id_column, "n_assign", "n_access", "n_hex", "base_sha256", "spans", "n_confirmed"])
 
     rows = docs.select(docs[id_column].alias("id"), docs[text_column].alias("text"))
-    return rows.mapInPandas(scan, f"{id_column} {id_type}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_confirmed long")
+    return rows.mapInArrow(scan, f"{id_column} {id_type}, n_assign long, n_access long, n_hex long, base_sha256 string, spans string, n_confirmed long")

@@ -17,7 +17,6 @@ import zlib
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import zstandard
 from pyarrow import fs
@@ -239,12 +238,12 @@ def read_shards(manifest: DataFrame, folder_uri: str, id_column: str = "doc_id")
     """
     id_type = manifest.schema[id_column].dataType.simpleString()
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder_uri)
         name, reader = None, None
-        for frame in frames:
+        for batch in batches:
             sums, counts = [], []
-            for file, start, count in zip(frame["file"], frame["local_start"], frame["n_tokens"]):
+            for file, start, count in zip(*(batch.column(name).to_pylist() for name in ("file", "local_start", "n_tokens"))):
                 if file != name:
                     name, reader = file, ShardReader(store.open_input_file(file))
                 crc = n = 0
@@ -252,10 +251,11 @@ def read_shards(manifest: DataFrame, folder_uri: str, id_column: str = "doc_id")
                     crc, n = zlib.crc32(run.astype("<u4").tobytes(), crc), n + len(run)
                 sums.append(crc)
                 counts.append(n)
-            yield frame[[id_column, "shard", "local_start"]].assign(n_tokens=counts, ids_crc32=sums)
+            columns = [*(batch.column(name) for name in (id_column, "shard", "local_start")), pa.array(counts, pa.int64()), pa.array(sums, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, names=[id_column, "shard", "local_start", "n_tokens", "ids_crc32"])
 
     totals = manifest.groupBy("shard").agg(F.sum("n_tokens").alias("total"))
     before = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)  # a row per shard
     bases = totals.select("shard", F.coalesce(F.sum("total").over(before), F.lit(0)).alias("base"))
-    found = manifest.mapInPandas(read, f"{id_column} {id_type}, shard int, local_start long, n_tokens long, ids_crc32 long")
+    found = manifest.mapInArrow(read, f"{id_column} {id_type}, shard int, local_start long, n_tokens long, ids_crc32 long")
     return found.join(bases, "shard").select(id_column, (F.col("base") + F.col("local_start")).alias("start"), "n_tokens", "ids_crc32")

@@ -13,7 +13,7 @@ import hashlib
 import uuid
 from collections.abc import Iterator
 
-import pandas as pd
+import pyarrow as pa
 from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
@@ -32,6 +32,18 @@ INDEX = T.StructType([
     T.StructField("url", T.StringType()), T.StructField("digest", T.StringType()), T.StructField("page_id", T.LongType()),
 ])
 
+RECORDS = T.StructType([
+    T.StructField("page_id", T.LongType()), T.StructField("url", T.StringType()), T.StructField("record_type", T.StringType()),
+    T.StructField("refers_to", T.LongType()), T.StructField("payload_digest", T.StringType()), T.StructField("payload", T.BinaryType()),
+])
+
+
+ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "binary": pa.binary()}
+
+
+def batch_of(rows: list[tuple], schema: T.StructType) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([row[k] for row in rows], ARROW_TYPES[field.dataType.simpleString()]) for k, field in enumerate(schema)], names=schema.names)
+
 
 def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
@@ -88,17 +100,16 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
     """
     folder = folder or new_run_dir(pages.sparkSession, "warc")
 
-    def write(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, root = fs.FileSystem.from_uri(folder)
         store.create_dir(f"{root}/archives", recursive=True)
         stream = None
-        for frame in frames:
+        for batch in batches:
             rows = []
-            for page_id, url, html, refers_to in zip(*(frame[c].astype(object) for c in ("page_id", "url", "html", "refers_to"))):
+            for page_id, url, html, refers_to in zip(*(column.to_pylist() for column in batch.columns)):
                 if stream is None:
                     name = f"{root}/archives/{TaskContext.get().partitionId():06d}-{uuid.uuid4().hex}.warc.gz"
                     stream, offset = store.open_output_stream(name, compression=None), 0
-                page_id, refers_to = (None if pd.isna(x) else int(x) for x in (page_id, refers_to))
                 payload = html.encode()
                 digest = payload_digest(payload)
                 record = gzip.compress(make_record(page_id, url, payload, digest, refers_to), 6, mtime=0)
@@ -108,11 +119,11 @@ def write_archives(pages: DataFrame, folder: str | None = None) -> DataFrame:
                 if offset >= ARCHIVE_BYTES:
                     stream.close()
                     stream = None
-            yield pd.DataFrame(rows, columns=INDEX.names).astype({"page_id": "Int64"})
+            yield batch_of(rows, INDEX)
         if stream is not None:
             stream.close()
 
-    mark_revisits(pages).mapInPandas(write, INDEX).write.parquet(f"{folder}/index")
+    mark_revisits(pages).mapInArrow(write, INDEX).write.parquet(f"{folder}/index")
     return pages.sparkSession.read.parquet(f"{folder}/index")
 
 
@@ -133,10 +144,10 @@ def read_archives(selected: DataFrame, folder_uri: str) -> DataFrame:
     of a response is taken from the bytes that were read, and must be that of the index.
     """
 
-    def read(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         store, _ = fs.FileSystem.from_uri(folder_uri)
-        for frame in frames:
-            for archive, part in frame.groupby("archive", sort=False):
+        for batch in batches:
+            for archive, part in batch.to_pandas().groupby("archive", sort=False):
                 offsets, lengths, digests = (part[c].tolist() for c in ("offset", "length", "digest"))
                 with store.open_input_file(archive) as file:
                     for first, last in coalesce_ranges(offsets, lengths):
@@ -150,10 +161,10 @@ def read_archives(selected: DataFrame, folder_uri: str) -> DataFrame:
                                 raise ValueError(f"{archive} at {offsets[k]}: the payload isn't the one that the index names")
                             refers_to = page_of(headers["warc-refers-to"]) if revisit else None
                             rows.append((page_of(headers["warc-record-id"]), headers["warc-target-uri"], headers["warc-type"], refers_to, digest, None if revisit else content))
-                        yield pd.DataFrame(rows, columns=["page_id", "url", "record_type", "refers_to", "payload_digest", "payload"]).astype({"page_id": "Int64", "refers_to": "Int64"})
+                        yield batch_of(rows, RECORDS)
 
     ordered = selected.select("archive", "offset", "length", "digest").repartitionByRange("archive", "offset").sortWithinPartitions("archive", "offset")
-    return ordered.mapInPandas(read, "page_id long, url string, record_type string, refers_to long, payload_digest string, payload binary")
+    return ordered.mapInArrow(read, RECORDS)
 
 
 def payload_sizes(records: DataFrame) -> DataFrame:

@@ -101,7 +101,7 @@ def test_secrets_need_structure(spark):
     """All credentials here are made up."""
     part = lambda x: base64.urlsafe_b64encode(json.dumps(x).encode()).decode().rstrip("=")
     token = f"{part({'alg': 'HS256'})}.{part({'sub': 'x'})}.c2ln"
-    body = b"\x02\x01\x00" + b"\x02\x20" + b"\x11" * 32 + b"\x02\x10" + b"\x07" * 16
+    body = b"\x02\x01\x00" + (b"\x02\x0c" + b"\x11" * 12) * 8
     key = base64.b64encode(b"\x30" + bytes([len(body)]) + body).decode()
     text = f"é PassWord: 'abc123' token=short AKIA{'Z' * 16} {'0a' * 12} {token} {key} {'ab' * 30}x"
     row = secrets.find_secrets(frame(spark, [text])).first()
@@ -123,10 +123,17 @@ def test_private_keys_in_every_common_form():
     def armoured(data, kind="", headers=""):
         return f"-----BEGIN {kind}PRIVATE KEY-----\n{headers}{base64.encodebytes(data).decode()}-----END {kind}PRIVATE KEY-----\n"
 
-    plain = der(0x30, b"\x02\x01\x00", der(0x02, b"\x11" * 64), der(0x02, b"\x07" * 32))
+    plain = der(0x30, b"\x02\x01\x00", *(der(0x02, b"\x11" * 12) for _ in range(8)))
     cipher = der(0x30, der(0x06, bytes.fromhex("2a864886f70d01050d")), der(0x30))
     locked = der(0x30, cipher, der(0x04, b"\x5a" * 80))
     digest = der(0x30, der(0x30, der(0x06, bytes.fromhex("608648016503040201"))), der(0x04, b"\x5a" * 32))
+    curve = der(0x30, b"\x02\x01\x01", der(0x04, b"\x5a" * 32), der(0xA0, der(0x06, b"\x2b\x81\x04\x00\x0a")))
+    named = der(0x30, der(0x06, b"\x2a\x86\x48"), b"\x05\x00")
+    request = der(0x30, b"\x02\x01\x01", digest, der(0x02, b"\x11" * 8), b"\x01\x01\xff")  # for a time stamp
+    for key in (plain, curve):
+        assert secrets.is_private_key(key) and secrets.is_private_key(der(0x30, b"\x02\x01\x00", named, der(0x04, key)))
+    for other in (request, der(0x30, b"\x02\x01\x00", named, der(0x04, b"\xa7" * 64)), der(0x30, b"\x02\x01\x00", named, der(0x04, request)), der(0x30, b"\x02\x01\x00", der(0x02, b"\x11"))):
+        assert not secrets.is_private_key(other)
     headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC," + "0F" * 16 + "\n\n"
     blocks = [armoured(plain, "RSA "), armoured(locked, "ENCRYPTED "), armoured(b"\xa7" * 96, "RSA ", headers), armoured(plain, "RSA ", "Comment: a-b\n\n")]
     for text in blocks + [json.dumps({"k": b}) for b in blocks] + [json.dumps(json.dumps(b)).replace("/", "\\/") for b in blocks]:
@@ -145,9 +152,24 @@ def test_archives_give_back_every_page(spark):
     rows = {r["page_id"]: r for r in warc.read_archives(index, folder).collect()}
     assert {k: (r["record_type"], r["refers_to"]) for k, r in rows.items() if r["record_type"] == "revisit"} == {1: ("revisit", 5), None: ("revisit", 5), 3: ("revisit", 4)}
     assert {k: bytes(rows[k]["payload"]).decode() for k in (5, 4, 6, 7)} == {5: "<p>é</p>", 4: "", 6: "x" * 300_000, 7: "WARC/1.1\r\n\r\n"}
+    assert all(r["payload_digest"] == base64.b32encode(hashlib.sha1((html or "").encode()).digest()).decode() for k, _, html in pages for r in [rows[k]])
+    sizes = {r["page_id"]: r["payload_bytes"] for r in warc.payload_sizes(warc.read_archives(index, folder)).collect()}
+    assert sizes == {k: len((html or "").encode()) for k, _, html in pages}
     assert warc.coalesce_ranges([0, 10, 500], [10, 5, 5], gap=20) == [(0, 2), (2, 3)]
 
 
+def test_ids_beyond_53_bits_stay_exact(spark):
+    """Also beside null ids, which must not turn a column into floating point."""
+    big, folder = 2**60 + 1, new_run_dir(spark, "test-large-ids")
+    pages = spark.createDataFrame([(big + k, "u", "same" if k < 3 else "own") for k in range(4)] + [(None, "u", "same")], "page_id long, url string, html string")
+    records = warc.read_archives(warc.write_archives(pages, folder), folder).collect()
+    assert {r["page_id"]: r["refers_to"] for r in records} == {big: big + 2, big + 1: big + 2, big + 2: None, big + 3: None, None: big + 2}
+    docs = spark.createDataFrame([(big, "a"), (None, "b"), (big + 2, None)], "doc_id long, text string").coalesce(1)
+    assert {r["doc_id"] for r in secrets.find_secrets(docs).collect()} == {big, None, big + 2}
+    shards = token_files.write_shards(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), 2, folder)
+    assert {r["doc_id"] for r in token_files.read_shards(shards, folder).collect()} == {big, None, big + 2}
+
+
 def test_quality_sample_takes_text_like_the_target(spark):
     texts = [prose(k, 60) if k % 4 else " ".join(f"{w}##" for w in prose(k, 60).split()) for k in range(400)]
     labels = spark.createDataFrame([(k, int(k % 4 > 0)) for k in range(0, 400, 3)], "doc_id long, quality int")
