@@ -1,10 +1,11 @@
 """Exact Jaccard similarity join of documents on word shingles, as a grouped prefix join.
 
-Two sets can only be similar enough if the first few shingles of each, in one common order, have one in common. The
-order puts rare shingles first. Documents with the same prefix and the same size form a group. Groups that share a prefix shingle and are close
-enough in size are candidates; they are chained within each shingle's list rather than paired, so a list of n groups gives n - 1
-candidate links. Within connected candidates, pairs of groups are filtered by how many prefix shingles they share; what stays connected is
-expanded to its distinct sets and verified exactly.
+Two sets can only be similar enough if the first shingles of each, in one common order, have some in common. The order puts
+rare shingles first. Documents with the same prefix and the same size form a group. Most groups share too few prefix shingles with all others
+together to be similar to any, such as those that only quote a common passage; they are set aside first. The rest are candidates if they share a prefix
+shingle and are close enough in size; they are linked to one another within each shingle's list rather than paired, so a list of n groups gives
+n - 1 links. Within connected candidates, pairs of groups are filtered by how many prefix shingles they share; what stays connected is expanded to its
+distinct sets and verified exactly.
 """
 
 from __future__ import annotations
@@ -21,12 +22,14 @@ from pyspark.sql import types as T
 
 from hrledger.llm.components import connect
 from hrledger.llm.hashing import distinct_by_row, lower_ascii, mix, shingle_hashes, slices, text_bytes, word_bounds, word_hashes
-from hrledger.session import new_run_dir
+from hrledger.llm.scratch import Scratch
 
 WORDS = 5
 PERCENT = 80  # least similarity
+SHARED = 10  # similar sets share at least one prefix shingle, and one more for every so many shingles of the one whose prefix ends first
 BITS = 18  # occurrences are counted in 2**BITS buckets of shingles to tell rare ones from common ones
 BROADCAST_ROWS = 1_000_000  # 16 bytes each; a larger table is joined by a shuffle
+SEEN_GROUPS = 1_000_000  # that a task remembers, so as not to list copies again
 BLOCK_SETS, BLOCK_SHINGLES = 3_000, 2_000_000  # of candidates that are verified together
 
 
@@ -73,17 +76,25 @@ def common_order(shingles: np.ndarray, counts: np.ndarray, rows: np.ndarray | No
     return np.lexsort(keys if rows is None else (*keys, rows))
 
 
+def least_shared(size):
+    """How many prefix shingles a set shares with a similar one whose prefix ends later."""
+    return size // SHARED + 1
+
+
 def prefixes(shingles: np.ndarray, first: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The shingles of each set's prefix, and the row of each: all but ceil(size * PERCENT / 100) - 1, rarest first."""
+    """The shingles of each set's prefix, and the row of each, rarest first.
+
+    Of a set's shingles, size - ceil(size * PERCENT / 100) at most are missing from a similar one. The prefix has ``least_shared`` more.
+    """
     sizes = np.diff(first)
     rows = np.repeat(np.arange(len(sizes)), sizes)
     order = common_order(shingles, counts, rows)
-    kept = np.arange(len(shingles)) - first[rows] < (sizes + (-sizes * PERCENT // 100) + 1)[rows]
+    kept = np.arange(len(shingles)) - first[rows] < (sizes + (-sizes * PERCENT // 100) + least_shared(sizes))[rows]
     return shingles[order][kept], rows[kept]
 
 
-def write_groups(docs: DataFrame, counts: Broadcast, folder: str, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Per document ``members`` (id, size, set_id, group_id) and its group's prefix (group_id, size, prefix), and ``postings`` (shingle, group_id, size)."""
+def write_groups(docs: DataFrame, counts: Broadcast, work: Scratch, id_column: str, text_column: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Per document ``members`` (id, size, set_id, group_id) and its group's prefix (group_id, size, prefix), and ``postings`` (shingle, group_id)."""
     id_type = docs.schema[id_column].dataType
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -98,16 +109,70 @@ def write_groups(docs: DataFrame, counts: Broadcast, folder: str, id_column: str
                 yield pa.RecordBatch.from_arrays([part.column("id"), pa.array(sizes), pa.array(set_ids(shingles, first)), pa.array(groups), lists], names=["id", "size", "set_id", "group_id", "prefix"])
 
     schema = T.StructType([T.StructField("id", id_type), *(T.StructField(c, T.LongType()) for c in ("size", "set_id", "group_id")), T.StructField("prefix", T.ArrayType(T.LongType()))])
-    docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(group, schema).write.parquet(f"{folder}/groups")
-    rows = docs.sparkSession.read.parquet(f"{folder}/groups")
-    return rows.drop("prefix"), rows.select("group_id", "size", "prefix").where("size > 0"), rows.select(F.explode("prefix").alias("shingle"), "group_id", "size")
+    rows = work.save(docs.select(F.col(id_column).alias("id"), F.col(text_column).alias("text")).mapInArrow(group, schema), "groups")
+
+
+    def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The postings of each group, once in a task as far as ``seen`` remembers."""
+        seen: set[int] = set()
+        for batch in batches:
+            new = np.zeros(batch.num_rows, bool)
+            for k, group_id in enumerate(batch.column(0).to_pylist()):
+                if group_id not in seen:
+                    seen.add(group_id)
+                    new[k] = True
+            seen = seen if len(seen) < SEEN_GROUPS else set()
+            kept = batch.filter(pa.array(new))
+            owners = np.repeat(kept.column(0).to_numpy(), kept.column(1).value_lengths().to_numpy())
+            yield pa.RecordBatch.from_arrays([kept.column(1).flatten(), pa.array(owners)], names=["shingle", "group_id"])
+
+    group_prefixes = rows.select("group_id", "size", "prefix").where("size > 0")
+    return rows.drop("prefix"), group_prefixes, group_prefixes.select("group_id", "prefix").mapInArrow(post, "shingle long, group_id long")
 
 
-def candidate_links(postings: DataFrame) -> DataFrame:
+def shared_postings(postings: DataFrame, groups: DataFrame, work: Scratch) -> DataFrame:
+    """``(shingle, group_id, size)``: the postings that other groups share, of those groups that share enough of them.
+
+    ``groups`` has group_id and size. A group's similar sets have at least 4/5 of its size. Postings are dealt out by ranges of
+    (shingle, group), which splits the list of a very common shingle. The first and last ones of a task count as shared, since its neighbours may have others of the list.
+    """
+
+    def share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        shingle, group = np.zeros(0, np.int64), np.zeros(0, np.int64)
+        begun = False  # whether the first posting that is held has a list that began before it
+
+        def found(closed: bool) -> pa.RecordBatch:
+            same = shingle[1:] == shingle[:-1]
+            shared = np.concatenate(([begun], same)) | np.concatenate((same, [closed]))
+            last = len(shingle) - (not closed)
+            return pa.RecordBatch.from_arrays([pa.array(c[:last][shared[:last]]) for c in (shingle, group)], names=["shingle", "group_id"])
+
+        for batch in batches:
+            if not batch.num_rows:
+                continue
+            first = not len(shingle)
+            joined = [np.concatenate((held, c.to_numpy())) for held, c in zip((shingle, group), batch.columns)]
+            new = np.concatenate(([True], (joined[0][1:] != joined[0][:-1]) | (joined[1][1:] != joined[1][:-1])))
+            shingle, group = (c[new] for c in joined)
+            begun = begun or first
+            yield found(closed=False)
+            begun = len(shingle) > 1 and bool(shingle[-1] == shingle[-2]) or len(shingle) == 1 and begun
+            shingle, group = shingle[-1:], group[-1:]
+        if len(shingle):
+            yield found(closed=True)
+
+    ordered = postings.repartitionByRange("shingle", "group_id").sortWithinPartitions("shingle", "group_id")
+    found = work.save(ordered.mapInArrow(share, "shingle long, group_id long"), "shared-postings")
+    enough = F.floor(F.ceil(F.col("size") * PERCENT / 100) / SHARED) + 1
+    sharing = found.groupBy("group_id").count().join(groups, "group_id").where(F.col("count") >= enough).select("group_id", "size")
+    return found.join(sharing, "group_id").select("shingle", "group_id", "size")
+
+
+def candidate_links(postings: DataFrame, work: Scratch) -> DataFrame:
     """Links ``(a, b)`` that connect all groups with a prefix shingle in common and sizes close enough.
 
     Postings are dealt out by ranges of (shingle, size, group), which splits the list of a very common shingle. Neighbours in
-    a list are linked unless their sizes are too far apart; then no pair across that gap can be similar. Each task
+    a list are linked to the first one before them, unless the sizes of two neighbours are too far apart; then no pair across that gap can be similar. Each task
     also returns its first and last posting, and those of neighbouring tasks are linked in the end.
     """
 
@@ -130,8 +195,9 @@ def candidate_links(postings: DataFrame) -> DataFrame:
             if last is not None:
                 columns = [np.concatenate(([x], c)) for x, c in zip(last, columns)]
             shingle, group, size = columns
-            near = (shingle[1:] == shingle[:-1]) & (group[1:] != group[:-1]) & (100 * size[:-1] >= PERCENT * size[1:])
-            links = np.unique(np.stack((group[:-1][near], group[1:][near])), axis=1)
+            apart = (shingle[1:] != shingle[:-1]) | (100 * size[:-1] < PERCENT * size[1:])
+            head = group[np.maximum.accumulate(np.where(np.concatenate(([True], apart)), np.arange(len(group)), 0))]
+            links = np.unique(np.stack((head, group))[:, head != group], axis=1)
             last = [int(c[-1]) for c in columns]
             none = pa.nulls(links.shape[1], pa.int64())
             yield pa.RecordBatch.from_arrays([pa.array(links[0]), pa.array(links[1]), none, none, none], names=names)
@@ -140,9 +206,7 @@ def candidate_links(postings: DataFrame) -> DataFrame:
 
     spark = postings.sparkSession
     ordered = postings.repartitionByRange("shingle", "size", "group_id").sortWithinPartitions("shingle", "size", "group_id")
-    folder = new_run_dir(spark, "candidate-links")
-    ordered.select("shingle", "group_id", "size").mapInArrow(chain, "a long, b long, task long, shingle long, size long").write.parquet(folder)
-    found = spark.read.parquet(folder)
+    found = work.save(ordered.select("shingle", "group_id", "size").mapInArrow(chain, "a long, b long, task long, shingle long, size long"), "candidate-links")
     ends = found.where("task is not null").select("task", "shingle", "size", "a").orderBy("task", "shingle", "size", "a").collect()  # two rows a task
     across = [(x["a"], y["a"]) for x, y in zip(ends, ends[1:]) if x["task"] != y["task"] and x["shingle"] == y["shingle"] and x["a"] != y["a"] and 100 * x["size"] >= PERCENT * y["size"]]
     return found.where("task is null").select("a", "b").union(spark.createDataFrame(across, "a long, b long")).distinct()
@@ -258,30 +322,32 @@ def near_duplicates(docs: DataFrame, id_column: str = "doc_id", text_column: str
     apart by 64-bit hashes.
     """
     spark = docs.sparkSession
-    folder = new_run_dir(spark, "near-duplicates")
+    work = Scratch(spark, "near-duplicates")
     counts = spark.sparkContext.broadcast(common_buckets(docs, text_column))  # a number per bucket
-    members, group_prefixes, postings = write_groups(docs, counts, folder, id_column, text_column)
+    members, group_prefixes, postings = write_groups(docs, counts, work, id_column, text_column)
 
     def components_of(edges: DataFrame, rows: DataFrame, name: str) -> DataFrame:
         """``(id, clusters)`` for the rows (id, group_id, size) whose groups ``edges`` connect with others, or that share a group."""
         found = rows.join(connect(edges), F.col("group_id") == F.col("node"), "left")
-        found.select("id", F.coalesce("component", "group_id").alias("cluster"), "size").write.parquet(f"{folder}/{name}-rows")
-        candidate_clusters(spark.read.parquet(f"{folder}/{name}-rows")).write.parquet(f"{folder}/{name}")
-        table = spark.read.parquet(f"{folder}/{name}")
+        found = work.save(found.select("id", F.coalesce("component", "group_id").alias("cluster"), "size"), f"{name}-rows")
+        table = work.save(candidate_clusters(found), name)
         return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
 
-    groups = group_prefixes.groupBy("group_id").agg(F.first("size").alias("size")).withColumn("id", F.col("group_id"))
-    near = components_of(candidate_links(postings), groups, "near-groups")
+    groups = work.save(group_prefixes.select("group_id", "size").distinct(), "group-sizes")
+    near = components_of(candidate_links(shared_postings(postings, groups, work), work), groups.withColumn("id", F.col("group_id")), "near-groups")
     held = group_prefixes.select(F.col("group_id").alias("id"), "size", F.col("prefix").alias("shingles")).join(near, "id").dropDuplicates(["id"])
-    link_within(held, counts).write.parquet(f"{folder}/group-links")
+    links = work.save(link_within(held, counts), "group-links")
 
     sets = members.where("size > 0").groupBy(F.col("set_id").alias("id")).agg(F.first("group_id").alias("group_id"), F.first("size").alias("size"))
-    near = components_of(spark.read.parquet(f"{folder}/group-links"), sets, "near-sets")
+    near = components_of(links, sets, "near-sets")
     held = build_sets(docs, text_column).join(near, "id").groupBy("id").agg(F.first("shingles").alias("shingles"), F.first("clusters").alias("clusters"))
-    link_within(held.withColumn("size", F.size("shingles").cast("long")), counts).write.parquet(f"{folder}/links")
-    classes = connect(spark.read.parquet(f"{folder}/links"))
+    classes = connect(work.save(link_within(held.withColumn("size", F.size("shingles").cast("long")), counts), "links"))
 
     named = members.join(classes, F.when(F.col("size") > 0, F.col("set_id")) == F.col("node"), "left").withColumn("class", F.coalesce("component", "set_id"))
-    smallest = named.where("size > 0").groupBy("class").agg(F.min("id").alias("smallest"))
-    joined = named.join(smallest, (named["class"] == smallest["class"]) & (F.col("size") > 0), "left")
-    return joined.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
+    several = named.where("size > 0").groupBy("class").agg(F.min("id").alias("smallest"), F.count("*").alias("n")).where("n > 1")
+    smallest = work.save(several.select("class", "smallest"), "smallest")  # a table of its own, so that Spark can split the rows of a large class
+    joined = named.join(smallest, "class", "left")
+    result = joined.select(F.col("id").alias(id_column), F.col("size").alias("n_shingles"), F.coalesce("smallest", "id").alias("component_id"))
+    result = work.finish(result)
+    counts.destroy()
+    return result

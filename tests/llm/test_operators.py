@@ -286,3 +286,13 @@ def test_words_with_bars_are_encoded_like_whole_texts():
     ids, at = encoder.encode(pa.array(texts), 2)
     for k, text in enumerate(texts):
         assert ids[at[k] : at[k + 1]].tolist() == encoder.tokenizer.encode(text or "", add_special_tokens=False).ids + [2]
+
+
+def test_near_duplicates_beside_a_common_passage(spark):
+    """Texts that share a long passage aren't linked by it, and near copies among them still are; small tasks cut the passage's lists."""
+    passage = prose(99, 60)
+    texts = [f"{prose(k, 90 + k)} {passage} {prose(-k - 1, 40)}" for k in range(50)] + [passage, passage + " end"]
+    texts += [t.replace(" ", "  ", 3) + " more words" for t in texts[:20]]
+    sets = [shingles(t) for t in texts]
+    found = near_duplicates.near_duplicates(frame(spark, texts).repartition(7)).collect()
+    assert sorted(map(tuple, found)) == [(k, len(sets[k]), 50 if k == 51 else k - 52 if k > 51 else k) for k in range(len(texts))]
