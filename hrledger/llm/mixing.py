@@ -8,6 +8,7 @@ recomputed from the steps so far, so nothing is stored for it.
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,8 @@ from pyspark.sql import functions as F
 
 from hrledger.llm.labelled import sample_labels
 
+logger = logging.getLogger(__name__)
+
 BUCKETS = 4096  # words are hashed into so many buckets
 STEPS = 60
 CLOSE = 1e-4  # stops when every domain's total is this near its target, as a share
@@ -79,24 +82,27 @@ def fit_rates(rows: DataFrame, n_domains: int, weights: list[float] | None, leas
         change = sum((p[d] * F.lit(misses[d] / own[d] / max(steepest, 1.0)) for d in range(n_domains)), F.lit(0.0))
         rate = F.greatest(F.lit(max(least_rate, 0.0)), rate + change)
         totals = list(rows.agg(*(F.sum(F.col("tokens") * x * rate) for x in p)).first())
+    else:
+        logger.warning("domains are still %s of their targets after %d steps", [round(have / want, 4) if want else None for have, want in zip(totals, targets)], STEPS)
     return rate
 
 
 def mix_documents(docs: DataFrame, labels: DataFrame, domain_column: str = "lang", weights: dict[str, float] | None = None, least_rate: float = 0.0,
                   most_labels: int = 20_000, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """``docs`` with ``_tokens`` (words), ``_share`` (domain probabilities, domains in alphabetical order), ``_rate`` and ``_copies``.
+    """Each row of ``docs`` as a struct ``doc``, with ``_tokens`` (words), ``_share`` (domain probabilities, domains in alphabetical order), ``_rate`` and ``_copies``.
 
     ``_copies`` is the rate rounded up or down at random, by a hash of the id and text, so that its mean is the rate. Without any labelled
-    document, every rate is 1. Null texts have no tokens and get the rate of a text of average content.
+    document, every rate is 1. Null texts have no tokens and get the rate of a text of average content. Repeated rows have the same rate. Other columns may have any name and type.
     """
+    rows = docs.select(F.struct("*").alias("doc"), F.col(text_column).alias("_text"))
     model = fit_domains(docs, labels, domain_column, most_labels, id_column, text_column)
     if not model:
-        return docs.select("*", F.lit(0).alias("_tokens"), F.array().cast("array<double>").alias("_share"), F.lit(1.0).alias("_rate"), F.lit(1).alias("_copies"))
+        return rows.select("doc", F.lit(0).alias("_tokens"), F.array().cast("array<double>").alias("_share"), F.lit(1.0).alias("_rate"), F.lit(1).alias("_copies"))
     chosen = [weights.get(d, 0.0) for d in model] if weights else None
-    scored = add_shares(docs, model, text_column)
-    rows = scored.select(F.col("_tokens").alias("tokens"), F.transform("_share", lambda x: F.round(x, 3)).alias("share"))
-    rows = rows.groupBy("share").agg(F.sum("tokens").alias("tokens")).checkpoint()  # few distinct shares stand for all documents
-    rate = fit_rates(rows, len(model), chosen, least_rate)
+    scored = add_shares(rows, model, "_text")
+    shares = scored.select(F.col("_tokens").alias("tokens"), F.transform("_share", lambda x: F.round(x, 3)).alias("share"))
+    shares = shares.groupBy("share").agg(F.sum("tokens").alias("tokens")).checkpoint()  # few distinct shares stand for all documents
+    rate = fit_rates(shares, len(model), chosen, least_rate)
     scored = scored.withColumn("share", F.transform("_share", lambda x: F.round(x, 3))).withColumn("_rate", rate).drop("share")
-    chance = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), F.col(id_column), F.col(text_column)), 11) / F.lit(float(1 << 53))
-    return scored.withColumn("_copies", F.floor(F.col("_rate") + chance).cast("int"))
+    chance = F.shiftrightunsigned(F.xxhash64(F.lit("copies"), F.col("doc")[id_column], F.col("_text")), 11) / F.lit(float(1 << 53))
+    return scored.withColumn("_copies", F.floor(F.col("_rate") + chance).cast("int")).drop("_text")

@@ -81,7 +81,7 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def document_rates(spark: SparkSession, folder: str) -> DataFrame:
     """How often to repeat every document so that the languages' shares even out."""
     mixed = mixing.mix_documents(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
-    return mixed.select("doc_id", F.col("_tokens").alias("n_words"), F.col("_share").alias("domain_shares"), F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))
+    return mixed.select("doc.doc_id", F.col("_tokens").alias("n_words"), F.col("_share").alias("domain_shares"), F.col("_rate").alias("rate"), F.col("_copies").alias("copies"))
 
 
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:

@@ -273,7 +273,7 @@ def test_rates_reach_the_targets(spark):
     texts = [" ".join(w + ("o" if k % 2 else "") for w in prose(k, 20 + k % 50).split()) for k in range(300)]
     labels = spark.createDataFrame([(k,) for k in range(0, 300, 4)] + [(k,) for k in range(1, 300, 4)], "doc_id long")
     mixed = mixing.mix_documents(frame(spark, texts), labels, weights={"x": 1.0, "y": 3.0}).collect()
-    words = {c: sum(r["_tokens"] * r["_rate"] for r in mixed if r["lang"] == c) for c in "xy"}
+    words = {c: sum(r["_tokens"] * r["_rate"] for r in mixed if r["doc"]["lang"] == c) for c in "xy"}
     assert words["y"] / words["x"] == pytest.approx(3, rel=0.02)
     assert mixing.mix_documents(frame(spark, odd_texts()), labels.limit(0)).agg({"_rate": "max"}).first()[0] == 1.0
 
