@@ -1,7 +1,7 @@
 """A training corpus from raw documents: filter, deduplicate, decontaminate, mix and write token ids.
 
-Each stage takes the documents that the one before it kept, and returns them with the same columns; the last one
-returns where each document's token ids lie.
+Each stage takes the documents that the one before it kept, and returns them with the same columns, whatever those are; the last one
+returns where each document's token ids lie. Null and empty texts are near copies of nothing and hold no benchmark items.
 """
 
 from __future__ import annotations
@@ -18,8 +18,10 @@ END_OF_TEXT = 2
 
 
 def _with_key(docs: DataFrame) -> DataFrame:
-    """Rows told apart by their id and contents, since ids may be null or repeated."""
-    return docs.withColumn("_key", F.struct(F.col("doc_id").alias("id"), F.xxhash64(*docs.columns).alias("row")))
+    """``doc``, the whole row, with its text and ``_key``: rows are told apart by their id and contents, since ids may be null or repeated."""
+    contents = (F.to_json(F.struct(f.name)) if "map<" in f.dataType.simpleString() else F.col(f.name) for f in docs.schema)  # maps can't be hashed
+    key = F.struct(F.col("doc_id").alias("id"), F.xxhash64(*contents).alias("row"))
+    return docs.select(F.struct("*").alias("doc"), "text", key.alias("_key"))
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -36,8 +38,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     found.where("n > 1 or _key != first").write.parquet(folder)
     extra = spark.read.parquet(folder)
     single = keyed.join(decontamination.small(extra.select("_key")), "_key", "left_anti")
-    repeated = keyed.join(decontamination.small(extra.where("_key = first").select("_key")), "_key", "left_semi").dropDuplicates(["_key"])
-    return single.union(repeated.select(single.columns)).select(docs.columns)
+    repeated = keyed.join(decontamination.small(extra.where("_key = first").select("_key")), "_key", "left_semi")
+    repeated = repeated.groupBy("_key").agg(F.first("doc").alias("doc"))
+    return single.select("doc").union(repeated.select("doc")).select("doc.*")
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -45,13 +48,13 @@ def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     keyed = _with_key(docs)
     folder = new_run_dir(spark, "leaking-keys")
     decontamination.find_leaks(keyed, spark.read.parquet(f"{sf_dir}/benchmark.parquet"), "_key").select("_key").distinct().write.parquet(folder)
-    return keyed.join(decontamination.small(spark.read.parquet(folder)), "_key", "left_anti").select(docs.columns)
+    return keyed.join(decontamination.small(spark.read.parquet(folder)), "_key", "left_anti").select("doc.*")
 
 
 def even_out_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat documents of rarer languages; every document stays at least once."""
     mixed = mixing.mix_documents(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"), least_rate=1.0)
-    return mixed.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(docs.columns)
+    return mixed.select("doc", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("doc.*")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
