@@ -17,12 +17,12 @@ from hrledger.functions import null_tokens_to_null, parse_feed_timestamp, parse_
 from hrledger.schema import HR_COLUMNS, HR_PAYLOAD, HR_STRING_PAYLOAD, HR_TYPES, NULL_TOKENS
 
 
-def type_hr_records(records: DataFrame) -> DataFrame:
+def type_hr_records(records: DataFrame, keep: list[str] = []) -> DataFrame:
     """Text HR records typed to the raw table layout with lineage.
 
     Integers must be a sign and digits in 32-bit range, timestamps a date or
     an ISO date-time; anything else becomes null. Strings stay exactly as sent.
-    ``load_datetime`` is the landing time and ``datepart`` its day.
+    ``load_datetime`` is the landing time and ``datepart`` its day. ``keep`` names further columns to carry.
     """
     cols = []
     for c in HR_COLUMNS:
@@ -40,6 +40,7 @@ def type_hr_records(records: DataFrame) -> DataFrame:
         "file_name",
         "record_no",
         F.to_date(load_ts).alias("datepart"),
+        *keep,
     )
 
 

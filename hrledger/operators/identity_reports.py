@@ -177,3 +177,23 @@ def distinct_accounts_estimate(ids: DataFrame, exact_below: int = 100, rsd: floa
         est.snapshot_day, est.department,
         F.coalesce(F.col("_exact"), F.col("_est")).cast("long").alias("est_accounts"), "n_rows",
     )
+
+
+def revocation_latency(versions: DataFrame, ids: DataFrame) -> DataFrame:
+    """Per leaver and account: the first snapshot on or after the termination in which the account is gone or marked terminated.
+
+    A leaver's accounts are those of the latest snapshot dated on or before the termination. The list of snapshot days, and the days on which an account was
+    open, are arrays of at most one entry a day.
+    """
+    last = versions.groupBy("employee_id").agg(F.max_by("terminated_at", F.struct("effective_startdate", "datepart", "load_datetime", "terminated_at")).alias("terminated_at"))
+    leavers = last.where("terminated_at is not null").select("employee_id", F.col("terminated_at").cast("timestamp").alias("terminated_at"), F.to_date("terminated_at").alias("_left"))
+    states = account_states(ids).select("snapshot_day", "ID", parse_int32("USER_ID").alias("_emp"), "IS_TERMINATED").where("snapshot_day is not null")
+    days = with_snapshot_day(ids).agg(F.array_sort(F.collect_set("snapshot_day")).alias("_days"))
+    dated = leavers.crossJoin(F.broadcast(days))  # a single row
+    dated = dated.withColumn("_listed", F.array_max(F.filter("_days", lambda d: d <= F.col("_left"))))
+    accounts = dated.join(states, (F.col("_listed") == F.col("snapshot_day")) & (F.col("employee_id") == F.col("_emp"))).select("employee_id", "ID", "terminated_at", "_left", "_days")
+    shut = F.coalesce(F.lower(F.trim("IS_TERMINATED")) == "true", F.lit(False))
+    open_days = states.where(~shut).groupBy("ID").agg(F.collect_set("snapshot_day").alias("_open"))
+    held = accounts.join(open_days, "ID", "left").withColumn("_open", F.coalesce("_open", F.array().cast("array<date>")))
+    revoked = F.array_min(F.filter("_days", lambda d: (d >= F.col("_left")) & ~F.array_contains("_open", d)))
+    return held.withColumn("revoked_on", revoked).select("employee_id", "ID", "terminated_at", "revoked_on", F.date_diff("revoked_on", "_left").alias("latency_days"))

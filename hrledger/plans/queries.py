@@ -12,18 +12,18 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hrledger.operators import gates, hierarchy, history, history_reports, hr_reports, identity_reports
+from hrledger.operators import gates, hierarchy, history, history_reports, hr_reports, identity_reports, load_audit
 from hrledger.operators.consolidate import consolidated_batch as _consolidated_batch
-from hrledger.operators.control import append_marks, control_records_per_file, marks_to_commit
+from hrledger.operators.control import append_marks, control_records_per_file, mark_of, marks_to_commit
 from hrledger.operators.control import feed_watermarks as _feed_watermarks
 from hrledger.operators.fold import latest_values
 from hrledger.functions import parse_int32, utc_time
 from hrledger.plans import cycle, feeds, jobs
 from hrledger.plans.inputs import Inputs
-from hrledger.schema import HR_KEY, HR_PAYLOAD, IDENTITY_FEED
+from hrledger.schema import DEFAULT_MARK, HR_FEED, HR_KEY, HR_PAYLOAD, IDENTITY_FEED
 from hrledger.operators.clean import drop_empty_records, null_sentinels
 from hrledger.sources.hr_documents import hr_records
 from hrledger.sources.identity import latest_account_states, latest_snapshot
@@ -86,6 +86,30 @@ def new_hires_by_month(spark: SparkSession, folder: str) -> DataFrame:
     return hr_reports.hires_by_month(hr_latest_values_per_employee(spark, folder))
 
 
+def _hr_mark(inp: Inputs) -> Column:
+    """The HR mark in the control log; a time before all deliveries if there is none."""
+    return F.coalesce(mark_of(inp.load_control, HR_FEED).scalar(), utc_time(DEFAULT_MARK))
+
+
+def hr_mark_history(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return load_audit.mark_history(inp.hr_deliveries, feeds.all_clean_hr_rows(inp.hr_deliveries), _hr_mark(inp))
+
+
+def hr_load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return load_audit.load_reconciliation(inp.hr_deliveries, latest_snapshot(inp.identity_accounts), inp.employee_history, _hr_mark(inp))
+
+
+def hr_stale_overwrites(spark: SparkSession, folder: str) -> DataFrame:
+    return load_audit.stale_overwrites(feeds.all_clean_hr_rows(Inputs(spark, folder).hr_deliveries))
+
+
+def access_revocation_latency(spark: SparkSession, folder: str) -> DataFrame:
+    inp = Inputs(spark, folder)
+    return identity_reports.revocation_latency(inp.table("employee_org_history"), inp.identity_accounts)
+
+
 def hr_without_identity(spark: SparkSession, folder: str) -> DataFrame:
     inp = Inputs(spark, folder)
     batch = feeds.hr_batch_from_deliveries(inp.hr_deliveries, inp.load_control)
