@@ -207,19 +207,39 @@ def apply_changes(history: DataFrame, changes: DataFrame, run_ts: dt.datetime,
     history = history.select(*HISTORY_COLUMNS)
     is_act = is_active_flag("active_ind")
     active = history.where(is_act)
-    seq = F.struct(*[F.col(c) for c in order])
-    start_ts = _effective(F.col("load_datetime"), run_ts)
+    first = _first_changes(changes, order)
+    closed_now = _close(active.join(first, HR_KEY, "left"), run_ts)
+    opened = _open_in_order(active, history, changes, first, run_ts, order, tokens, chunk_records)
+    return history.where(~is_act).unionByName(closed_now).unionByName(opened)
+
+
+def merge_parts(active: DataFrame, known: DataFrame, changes: DataFrame, run_ts: dt.datetime) -> tuple[DataFrame, DataFrame]:
+    """What ``apply_changes`` closes and what it opens, without the versions that stay as they are.
+
+    ``active`` holds the active versions, and ``known`` the keys of all versions.
+    """
+    first = _first_changes(changes, CHANGE_ORDER)
+    opened = _open_in_order(active, known, changes, first, run_ts, CHANGE_ORDER, NULL_TOKENS, CHUNK_RECORDS)
+    return _close(active.join(first, HR_KEY), run_ts), opened
 
-    # Keys in the batch with the load time of their first change; their active versions close.
-    first = changes.groupBy(HR_KEY).agg(
-        F.min_by(F.col("load_datetime"), seq).alias("_change_ts"), F.lit(True).alias("_changed"),
+
+def _first_changes(changes: DataFrame, order: list[str]) -> DataFrame:
+    """Keys in the batch with the load time of their first change; their active versions close."""
+    return changes.groupBy(HR_KEY).agg(
+        F.min_by(F.col("load_datetime"), F.struct(*order)).alias("_change_ts"), F.lit(True).alias("_changed"),
     )
-    closed_now = _close(active.join(first, HR_KEY, "left"), run_ts)
+
+
+def _open_in_order(active: DataFrame, known: DataFrame, changes: DataFrame, first: DataFrame, run_ts: dt.datetime,
+                   order: list[str], tokens: list[str], chunk_records: int) -> DataFrame:
+    """The versions that the changes open, see ``apply_changes``."""
+    seq = F.struct(*[F.col(c) for c in order])
+    start_ts = _effective(F.col("load_datetime"), run_ts)
 
     # Changes of keys with an active version or with no history; keys with only closed versions lose them.
     base = pick_first(active.join(first.select(HR_KEY), HR_KEY, "left_semi"), [HR_KEY], version_recency())
     applicable = changes.join(base.select(HR_KEY), HR_KEY, "left_semi").unionByName(
-        changes.join(history.select(HR_KEY), HR_KEY, "left_anti")
+        changes.join(known.select(HR_KEY), HR_KEY, "left_anti")
     )
 
     # Fallback per key: the base's values, or the first change as received for a new key.
@@ -260,7 +280,7 @@ def apply_changes(history: DataFrame, changes: DataFrame, run_ts: dt.datetime,
     for c in CARRIED:
         values[c] = F.coalesce(F.col(f"_w_{c}"), F.col(f"_in_{c}"), F.col(f"_fb.{c}"))
     next_ts = F.coalesce(F.col("_next_in_chunk"), F.col("_next_chunk_start"))
-    opened = joined.select(
+    return joined.select(
         *_open_row(
             values,
             scanned["load_datetime"],
@@ -270,7 +290,6 @@ def apply_changes(history: DataFrame, changes: DataFrame, run_ts: dt.datetime,
             flag=F.when(next_ts.isNull(), F.lit(ACTIVE_FLAG)).otherwise(F.lit(CLOSED_FLAG)),
         )
     )
-    return history.where(~is_act).unionByName(closed_now).unionByName(opened)
 
 
 def merge_footprint(history: DataFrame, changes: DataFrame) -> DataFrame:

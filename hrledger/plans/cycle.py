@@ -8,8 +8,8 @@ than adding to it:
 * the HR mark a run loads from is recorded before it is used, so a rerun
   selects the same rows even after the new mark was committed;
 * the history is versioned: a run reads the version current before it and
-  writes its own version, which becomes current when the run's
-  consolidation is logged;
+  writes what it changes as its own version, which becomes current when the
+  run's consolidation is logged;
 * a control row is only appended when its mark differs from the latest one.
 
 A step is logged as done after all its writes, and done steps are skipped,
@@ -26,10 +26,10 @@ from pyspark.sql import types as T
 
 from hrledger.operators.consolidate import join_feeds
 from hrledger.operators.control import read_mark
-from hrledger.operators.history import apply_changes
 from hrledger.plans import jobs
 from hrledger.plans.feeds import hr_batch, landed_rows
-from hrledger.schema import HISTORY_COLUMNS, HR_FEED, HR_STORED, IDENTITY_FEED, IDENTITY_STORED
+from hrledger.plans.versions import HistoryVersions
+from hrledger.schema import HR_FEED, HR_STORED, IDENTITY_FEED, IDENTITY_STORED
 from hrledger.sources.identity import latest_snapshot, type_identity_rows
 from hrledger.sources.tables import Lake
 
@@ -88,14 +88,11 @@ class DailyCycle:
 
     def history(self) -> DataFrame:
         """The current history: the version of the last logged consolidation, else the seeded one."""
-        done = self._log().where(F.col("step") == "consolidate").orderBy(F.col("logged_at").desc()).limit(1).collect()
-        if not done:
-            return jobs.read_table(self.lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)
-        return self._version(done[0]["run_id"])
+        return HistoryVersions(self.lake).read(self._last_run())
 
-    def _version(self, run_id: str) -> DataFrame:
-        path = self.lake.path(f"{jobs.HISTORY}_versions/load_run={run_id}")
-        return self.spark.read.schema(jobs.HISTORY_SCHEMA).parquet(path).select(*HISTORY_COLUMNS)
+    def _last_run(self) -> str | None:
+        done = self._log().where(F.col("step") == "consolidate").orderBy(F.col("logged_at").desc()).limit(1).collect()
+        return done[0]["run_id"] if done else None
 
     # -- steps ---------------------------------------------------------------------------------
     def hr_load(self, deliveries: DataFrame, stop_at: str | None = None) -> None:
@@ -131,8 +128,7 @@ class DailyCycle:
         changes = self.spark.read.schema(joined.schema).parquet(changes_path)
         self._write_run(changes.select(*jobs.BATCH_COLUMNS), jobs.CONS_STAGE)
         _stop(stop_at, "consolidated_staged")
-        merged = apply_changes(self.history(), changes, self.run_ts)
-        merged.write.mode("overwrite").parquet(self.lake.path(f"{jobs.HISTORY}_versions/load_run={self.run_id}"))
+        HistoryVersions(self.lake).merge(changes, self.run_id, self._last_run(), self.run_ts)
         _stop(stop_at, "history_written")
 
     def run(self, deliveries: DataFrame, ids: DataFrame, stop_at: str | None = None) -> DataFrame:
