@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ from hrledger.schema import (
     IDENTITY_STORED_TYPES,
     struct_schema,
 )
+from hrledger.sources.catalog import CatalogLake
 from hrledger.sources.files import read_avro, read_landed_hr_files
 from hrledger.sources.hr_documents import flatten_records, parse_documents
 from hrledger.sources.identity import latest_snapshot, type_identity_rows, with_snapshot_day
@@ -62,6 +64,13 @@ CONS_STAGE, CONS_INCREMENT = "consolidated_stage", "consolidated_increment"
 HISTORY, CONTROL = "employee_history_curated", "load_control"
 HR_QUARANTINE, HR_GATE_DECISIONS, HISTORY_FINDINGS = "hr_quarantine", "hr_gate_decisions", "history_findings"
 HR_OFFERED = "hr_changes_offered"
+# The tables of the feeds, with their columns. All but the control log are partitioned by day.
+FEED_TABLES = {
+    HR_RAW: HR_SCHEMA, HR_STAGE: HR_SCHEMA, HR_INCREMENT: HR_SCHEMA,
+    ID_RAW: IDENTITY_SCHEMA, ID_STAGE: IDENTITY_SCHEMA, ID_INCREMENT: IDENTITY_SCHEMA,
+    CONS_STAGE: BATCH_SCHEMA, CONS_INCREMENT: BATCH_SCHEMA,
+    HISTORY: HISTORY_SCHEMA, CONTROL: CONTROL_SCHEMA,
+}
 # Warehouse tables.
 WH_HR_BATCH, WH_IDENTITY = "hr_worker_batch", "identity_accounts"
 WH_CONSOLIDATED, WH_CONSOLIDATED_WIDE, WH_HISTORY = "consolidated_batch", "consolidated_batch_text", "employee_history"
@@ -70,10 +79,8 @@ WAREHOUSE_TEXT_WIDTH = 1024
 
 
 def read_table(lake: Lake, name: str, schema) -> DataFrame:
-    """A lake table with its declared column types (partition values come back typed)."""
-    if not lake.exists(name):
-        return lake.spark.createDataFrame([], schema)
-    return lake.spark.read.schema(schema).parquet(lake.path(name)).select(*schema.fieldNames())
+    """A lake table with its declared column types."""
+    return lake.typed(name, schema)
 
 
 def seed(lake: Lake, control: DataFrame | None = None, history: DataFrame | None = None) -> None:
@@ -258,6 +265,26 @@ def new_lake(spark: SparkSession, kind: str) -> Lake:
     return Lake(spark, new_run_dir(spark, kind))
 
 
+def new_catalog_lake(spark: SparkSession, kind: str) -> CatalogLake:
+    """A fresh lake whose feed tables are declared in a catalog database of its own."""
+    from hrledger.session import new_run_dir
+
+    root = new_run_dir(spark, kind)
+    database = "hrledger_" + root.rsplit("/", 1)[-1].replace("-", "_")
+    lake = CatalogLake(spark, root, database, FEED_TABLES)
+    lake.declare()
+    return lake
+
+
+def table_sizes(lake: CatalogLake) -> DataFrame:
+    """Rows and days of every declared table; a table without partitions has null days."""
+    sizes = []
+    for name in lake.tables:
+        days = F.count_distinct("datepart") if lake.partitions(name) else F.lit(None).cast("long")
+        sizes.append(lake.spark.table(lake.table_name(name)).agg(F.lit(name).alias("table_name"), F.count("*").alias("n_rows"), days.alias("n_days")))
+    return reduce(DataFrame.union, sizes)
+
+
 def collapse_history(lake: Lake) -> None:
     """Collapse runs of unchanged versions, rewriting only the partitions that change.
 

@@ -360,6 +360,18 @@ def consolidate_employee_history(spark: SparkSession, folder: str) -> DataFrame:
     return jobs.consolidate(lake, RUN_TS, wh, identity=latest_snapshot(inp.identity_accounts))
 
 
+def catalog_rebuild(spark: SparkSession, folder: str) -> DataFrame:
+    """Fill the feeds' catalog tables in one run, declare them anew over their kept files, and count what they hold."""
+    inp = Inputs(spark, folder)
+    lake = jobs.new_catalog_lake(spark, "catalog")
+    jobs.seed(lake, control=inp.load_control, history=inp.employee_history)
+    batch = jobs.load_hr(lake, inp.hr_deliveries, _now())
+    jobs.load_identity(lake, inp.identity_accounts, RUN_TS, _now())
+    jobs.consolidate(lake, RUN_TS, identity=latest_snapshot(inp.identity_accounts), hr=batch)
+    lake.redeclare()
+    return jobs.table_sizes(lake)
+
+
 def history_gap_report(spark: SparkSession, folder: str) -> DataFrame:
     return history_reports.version_gaps(Inputs(spark, folder).employee_history)
 

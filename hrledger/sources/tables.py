@@ -68,26 +68,30 @@ class Lake:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(self.path(name))
 
-    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
-        writer = _by_partition(df, partition_by).write.mode("append")
+    def typed(self, name: str, schema: T.StructType) -> DataFrame:
+        """The table with its declared column types (partition values come back typed), or an empty frame."""
+        if not self.exists(name):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.path(name)).select(*schema.fieldNames())
+
+    def _save(self, df: DataFrame, name: str, partition_by: list[str] | None, mode: str, overwrite: str = "static") -> None:
+        """Write rows to a table; ``overwrite`` says whether overwriting replaces all partitions or those in ``df`` (``dynamic``)."""
+        writer = _by_partition(df, partition_by).write.mode(mode)
         if partition_by:
-            writer = writer.partitionBy(*partition_by)
+            writer = writer.partitionBy(*partition_by).option("partitionOverwriteMode", overwrite)
         writer.parquet(self.path(name))
 
+    def append(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        self._save(df, name, partition_by, "append")
+
     def write(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Write a table from rows that do not come from the table itself (overwrites it)."""
-        writer = _by_partition(df, partition_by).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self._save(df, name, partition_by, "overwrite")
 
     def replace(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
         """Replace the whole table. The rows are staged first, so ``df`` may read the table itself."""
         staged = self.stage(df)
-        writer = _by_partition(self.spark.read.parquet(staged), partition_by).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
+        self.write(self.spark.read.parquet(staged), name, partition_by)
         self.drop_staged(staged)
 
     def replace_unless_empty(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
@@ -97,22 +101,14 @@ class Lake:
         ``reads_target=False`` declares that ``df`` does not read this table, so
         it is written directly instead of through a staged copy.
         """
-        if not reads_target:
-            if df.isEmpty():
-                return False
-            self.write(df, name, partition_by)
-            return True
-        staged = self.stage(df)
-        rows = self.spark.read.parquet(staged)
-        if rows.isEmpty():
+        staged = self.stage(df) if reads_target else None
+        rows = self.spark.read.parquet(staged) if staged else df
+        filled = not rows.isEmpty()
+        if filled:
+            self.write(rows, name, partition_by)
+        if staged:
             self.drop_staged(staged)
-            return False
-        writer = _by_partition(rows, partition_by).write.mode("overwrite")
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.path(name))
-        self.drop_staged(staged)
-        return True
+        return filled
 
     def overwrite_partitions(self, df: DataFrame, name: str, partition_by: list[str]) -> None:
         """Replace only the partitions that ``df`` has rows for; the others keep their files.
@@ -120,13 +116,7 @@ class Lake:
         The rows are staged first, so ``df`` may be computed from the partitions it replaces.
         """
         staged = self.stage(df)
-        (
-            _by_partition(self.spark.read.parquet(staged), partition_by)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(*partition_by)
-            .parquet(self.path(name))
-        )
+        self._save(self.spark.read.parquet(staged), name, partition_by, "overwrite", "dynamic")
         self.drop_staged(staged)
 
     def empty_partition(self, name: str, schema: T.StructType, column: str, value: object) -> None:
