@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrledger.functions import age_rank_desc, is_active_flag, previous_midnight, usable, utc_time
+from hrledger.operators.key_ranges import MOST_ROWS, cut_large_keys, in_range, with_neighbours
 from hrledger.operators.pick import pick_first
 from hrledger.schema import (
     ACTIVE_FLAG,
@@ -302,44 +303,48 @@ def merge_footprint(history: DataFrame, changes: DataFrame) -> DataFrame:
     return closing.unionByName(opening).where(F.col("datepart").isNotNull()).distinct()
 
 
-def _version_runs(history: DataFrame) -> DataFrame:
-    """History rows numbered by run: consecutive versions of a key equal in every carried attribute."""
-    order = [F.col(c).asc_nulls_first() for c in ("effective_startdate", "datepart", "load_datetime")]
-    ties = [F.col(c).asc_nulls_first() for c in CARRIED + ["active_ind", "effective_enddate"]]
-    w = Window.partitionBy(HR_KEY).orderBy(*order, *ties)
-    same_as_prev = F.lit(True)
-    for c in CARRIED:
-        same_as_prev = same_as_prev & F.col(c).eqNullSafe(F.lag(c).over(w))
-    first_of_run = F.when(F.lag(HR_KEY).over(w).isNull(), 1).when(same_as_prev, 0).otherwise(1)
-    starts = history.select(*HISTORY_COLUMNS).withColumn("_new_run", first_of_run)
-    runs = starts.withColumn("_run", F.sum("_new_run").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    w_run = Window.partitionBy(HR_KEY, "_run").orderBy(*order, *ties)
-    whole = w_run.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return runs.withColumns({
-        "_end": F.last("effective_enddate").over(whole),
-        "_flag": F.last("active_ind").over(whole),
-        "_pos": F.row_number().over(w_run),
-        "_size": F.count(F.lit(1)).over(Window.partitionBy(HR_KEY, "_run")),
-    })
+# Versions of a key in order, nulls first; versions equal in all of these are equal throughout.
+RUN_ORDER = ["effective_startdate", "datepart", "load_datetime", *CARRIED, "active_ind", "effective_enddate"]
+
+
+def _version_runs(history: DataFrame, most_rows: int) -> DataFrame:
+    """History rows with ``_first`` and ``_last``: whether they begin or end a run of consecutive versions equal in every carried attribute."""
+    rows = with_neighbours(cut_large_keys(history.select(*HISTORY_COLUMNS), HR_KEY, "effective_startdate", most_rows), HR_KEY, RUN_ORDER)
+    w = in_range(HR_KEY, RUN_ORDER)
+    values = F.struct(*CARRIED)
+    marked = rows.select(
+        "*",
+        (~values.eqNullSafe(F.lag(values).over(w))).alias("_first"),
+        (~values.eqNullSafe(F.lead(values).over(w))).alias("_last"),
+    )
+    return marked.where(~F.col("_guest")).drop("_guest")
 
 
-def collapse_unchanged(history: DataFrame) -> DataFrame:
+def collapse_unchanged(history: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """Merge runs of consecutive versions equal in every carried attribute into one version.
 
     The run keeps its first version's values, start, load time and datepart,
     and takes its last version's end and flag. Versions of a key are ordered
-    by start, datepart and load time, nulls first.
+    by start, datepart and load time, nulls first. Keys with more than
+    ``most_rows`` versions are spread over several tasks.
     """
-    runs = _version_runs(history)
+    # With only the ends of each run left, the row after a run's first version is its last one.
+    ends = _version_runs(history, most_rows).where(F.col("_first") | F.col("_last"))
+    order = [*RUN_ORDER, "_last"]
+    w = in_range(HR_KEY, order)
+    paired = with_neighbours(ends, HR_KEY, order).withColumns({
+        "_end": F.when(F.col("_last"), F.col("effective_enddate")).otherwise(F.lead("effective_enddate").over(w)),
+        "_flag": F.when(F.col("_last"), F.col("active_ind")).otherwise(F.lead("active_ind").over(w)),
+    })
     return (
-        runs.where(F.col("_pos") == 1)
+        paired.where(F.col("_first") & ~F.col("_guest"))
         .withColumns({"effective_enddate": F.col("_end"), "active_ind": F.col("_flag")})
         .select(*HISTORY_COLUMNS)
     )
 
 
-def collapse_footprint(history: DataFrame) -> DataFrame:
+def collapse_footprint(history: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """``(datepart, keeps_rows)`` for each day holding a version that collapsing changes or removes."""
-    return _version_runs(history).groupBy("datepart").agg(
-        F.bool_or(F.col("_size") > 1).alias("_altered"), F.bool_or(F.col("_pos") == 1).alias("keeps_rows")
+    return _version_runs(history, most_rows).groupBy("datepart").agg(
+        F.bool_or(~(F.col("_first") & F.col("_last"))).alias("_altered"), F.bool_or("_first").alias("keeps_rows")
     ).where("_altered").drop("_altered")

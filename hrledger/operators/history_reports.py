@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hrledger.functions import is_active_flag, utc_time
-from hrledger.operators.history import version_recency
+from hrledger.operators.history import RUN_ORDER, version_recency
+from hrledger.operators.key_ranges import MOST_ROWS, cut_large_keys, in_range, with_neighbours
 from hrledger.operators.pick import pick_first
 from hrledger.schema import CARRIED, CARRIED_TYPES, HISTORY_COLUMNS, HR_KEY
 
@@ -115,48 +116,45 @@ def changes_between(history: DataFrame, t1: dt.datetime, t2: dt.datetime) -> Dat
     )
 
 
-def _as_text(c: str) -> Column:
-    t = CARRIED_TYPES[c]
-    if t == "timestamp":
-        return F.date_format(F.col(c), "yyyy-MM-dd HH:mm:ss")
-    return F.col(c).cast("string")
+def _as_text(value: Column, attribute: str) -> Column:
+    if CARRIED_TYPES[attribute] == "timestamp":
+        return F.date_format(value, "yyyy-MM-dd HH:mm:ss")
+    return value.cast("string")
 
 
-def attribute_changes(history: DataFrame) -> DataFrame:
-    """One row per carried attribute that differs between consecutive versions of a key."""
-    versions = history.select(*HISTORY_COLUMNS).dropDuplicates()
-    texts = versions.select(HR_KEY, "effective_startdate", *[_as_text(c).alias(c) for c in CARRIED], *[
-        F.col(c) for c in VERSION_ORDER if c != "effective_startdate"
-    ], "active_ind", "effective_enddate", *[F.col(c).alias(f"_raw_{c}") for c in CARRIED])
-    w = Window.partitionBy(HR_KEY).orderBy(
-        *[F.col(c).asc_nulls_first() for c in VERSION_ORDER],
-        *[F.col(f"_raw_{c}").asc_nulls_first() for c in CARRIED],
-        F.col("active_ind").asc_nulls_first(), F.col("effective_enddate").asc_nulls_first(),
-    )
+def attribute_changes(history: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
+    """One row per carried attribute that differs between consecutive versions of a key.
+
+    Keys with more than ``most_rows`` versions are spread over several tasks.
+    """
+    versions = cut_large_keys(history.select(*HISTORY_COLUMNS), HR_KEY, "effective_startdate", most_rows).dropDuplicates()
+    w = in_range(HR_KEY, RUN_ORDER)
     entries = []
     for c in CARRIED:
         prev = F.lag(F.col(c)).over(w)
         entries.append(
-            F.when(~F.col(c).eqNullSafe(prev), F.struct(F.lit(c).alias("attribute"), prev.alias("old_value"),
-                                                       F.col(c).alias("new_value")))
+            F.when(~F.col(c).eqNullSafe(prev), F.struct(F.lit(c).alias("attribute"), _as_text(prev, c).alias("old_value"),
+                                                       _as_text(F.col(c), c).alias("new_value")))
         )
     has_prev = F.lag(F.lit(1)).over(w).isNotNull()
-    stacked = texts.select(
-        HR_KEY, "effective_startdate",
+    stacked = with_neighbours(versions, HR_KEY, RUN_ORDER).select(
+        HR_KEY, "effective_startdate", "_guest",
         F.when(has_prev, F.filter(F.array(*entries), lambda s: s.isNotNull())).alias("_changes"),
     )
-    return stacked.select(HR_KEY, "effective_startdate", F.inline(F.coalesce("_changes", F.array().cast(
+    return stacked.where(~F.col("_guest")).select(HR_KEY, "effective_startdate", F.inline(F.coalesce("_changes", F.array().cast(
         "array<struct<attribute:string,old_value:string,new_value:string>>"))))
 
 
-def integrity_report(history: DataFrame) -> DataFrame:
+def integrity_report(history: DataFrame, most_rows: int = MOST_ROWS) -> DataFrame:
     """Employees whose versions break the history's invariants.
 
     ``n_overlaps`` counts pairs of rows i, j with start_i <= start_j < end_i
     without forming pairs: for each row b, the rows a with an earlier start
     still open at b's start are the proper rows (end > start) opened before
     b's start minus those already closed by then; rows sharing a start form
-    a pair unless both are empty (end <= start).
+    a pair unless both are empty (end <= start). For keys with more than
+    ``most_rows`` events this is counted per hour, and the rows open at the
+    beginning of an hour are added for each of its rows.
     """
     rows = history.select(HR_KEY, "effective_startdate", "effective_enddate", "active_ind")
     proper = F.col("effective_enddate") > F.col("effective_startdate")
@@ -175,14 +173,16 @@ def integrity_report(history: DataFrame) -> DataFrame:
     opens = rows.where(proper).select(HR_KEY, F.col("effective_startdate").alias("_t"), F.lit(2).alias("_k"))
     closes = rows.where(proper).select(HR_KEY, F.col("effective_enddate").alias("_t"), F.lit(0).alias("_k"))
     queries = rows.select(HR_KEY, F.col("effective_startdate").alias("_t"), F.lit(1).alias("_k"))
-    events = opens.unionByName(closes).unionByName(queries)
-    w = Window.partitionBy(HR_KEY).orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    swept = events.select(
-        HR_KEY, "_k",
-        (F.sum(F.when(F.col("_k") == 2, 1).otherwise(0)).over(w)
-         - F.sum(F.when(F.col("_k") == 0, 1).otherwise(0)).over(w)).alias("_open_before"),
+    events = cut_large_keys(opens.unionByName(closes).unionByName(queries), HR_KEY, "_t", most_rows)
+    w = Window.partitionBy(HR_KEY, "_range").orderBy("_t", "_k").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    step, asked = F.when(F.col("_k") == 2, 1).when(F.col("_k") == 0, -1).otherwise(0), F.col("_k") == 1
+    swept = events.select(HR_KEY, "_range", step.alias("_step"), asked.alias("_asked"), F.sum(step).over(w).alias("_open_before"))
+    ranges = swept.groupBy(HR_KEY, "_range").agg(
+        F.sum("_step").alias("_net"), F.count_if("_asked").alias("_n"), F.sum(F.when(F.col("_asked"), F.col("_open_before"))).alias("_within")
     )
-    crossing = swept.where(F.col("_k") == 1).groupBy(HR_KEY).agg(F.sum("_open_before").cast("long").alias("_cross"))
+    earlier = Window.partitionBy(HR_KEY).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+    carried = F.coalesce(F.sum("_net").over(earlier), F.lit(0)) * F.col("_n")
+    crossing = ranges.select(HR_KEY, (F.coalesce("_within", F.lit(0)) + carried).alias("_pairs")).groupBy(HR_KEY).agg(F.sum("_pairs").alias("_cross"))
     report = per_key.join(same_start, HR_KEY, "left").join(crossing, HR_KEY, "left").select(
         HR_KEY, "n_versions", "n_active", "n_end_before_start",
         (F.coalesce(F.col("_tied"), F.lit(0)) + F.coalesce(F.col("_cross"), F.lit(0))).alias("n_overlaps"),
