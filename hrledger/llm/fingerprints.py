@@ -3,6 +3,7 @@
 Of every ``WORDS`` words in a row, the run is an anchor if the smallest of its word hashes is that of its first or last word. Whether a run is
 chosen depends on its own words alone, so an edit changes only the anchors that it touches. A text's fingerprint
 has all its anchors at their word positions, so it grows with the text, and a passage that two texts share shows however long they are.
+Of words with more than ``LONGEST_WORD`` characters, as in scripts written without spaces, every character counts as a word.
 """
 
 from __future__ import annotations
@@ -11,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 WORDS = 4
+LONGEST_WORD = 32
 RANGE_ROWS = 2_000  # documents that are put in order together
 QUANTILES = 100
 BROADCAST_ROWS = 1_000_000
@@ -22,6 +24,13 @@ def word_hash_array(text: Column) -> Column:
     return F.transform(words, lambda w: F.xxhash64(w))
 
 
+def unit_hash_array(text: Column) -> Column:
+    """Like ``word_hash_array``, but with a hash of every character of overlong words."""
+    characters = F.flatten(F.transform(F.split(text, r"\s+"), lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
+    overlong = F.transform(F.filter(characters, lambda w: w != ""), lambda w: F.xxhash64(w))
+    return F.when(text.rlike(rf"\S{{{LONGEST_WORD + 1}}}"), overlong).otherwise(word_hash_array(text))
+
+
 def anchors(hashes: Column) -> Column:
     """Per word position, the anchor that begins there or null; a text with words but without such an anchor has one for all its words."""
 
@@ -60,7 +69,7 @@ def likeness(a: Column, b: Column) -> Column:
 
 def add_fingerprints(docs: DataFrame, text_column: str = "text", to: str = "fingerprint") -> DataFrame:
     """``docs`` with the fingerprint array of each text in column ``to``."""
-    hashed = docs.withColumn("_hashes", word_hash_array(F.col(text_column)))
+    hashed = docs.withColumn("_hashes", unit_hash_array(F.col(text_column)))
     return hashed.withColumn(to, anchors(F.col("_hashes"))).drop("_hashes")
 
 

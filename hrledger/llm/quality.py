@@ -1,11 +1,12 @@
 """Importance resampling of documents towards text that is labelled good.
 
 Two generative models of hashed word n-grams are fitted, one on labelled good text (the target) and
-one on all documents (the raw text). A document's log-weight is the mean over its n-grams
-of the log ratio of the two models. Gumbel noise added to the sharpened log-weights turns "take the k
-largest" into sampling without replacement in proportion to the weights to the power ``SHARPNESS``. That power is so high that the sampling is
-nearly deterministic: the noise is worth about 0.001 of a log-weight, and only decides between documents that close to the threshold. A filter has to keep
-clean documents and drop bad ones, which sampling in proportion to the plain weights would not.
+one on all documents (the raw text). A document's log-weight is the sum over its n-grams
+of the log ratio of the two models: how much likelier the target model is to give the document. Gumbel noise added to the log-weights turns "take the k
+largest" into sampling without replacement in proportion to the weights.
+
+A filter has to keep clean documents and drop bad ones, which such a draw doesn't do for short texts. For that, ``sharpness`` ranks documents by the
+mean log ratio of their n-grams instead, multiplied by it; at ``FILTER`` the noise only decides between documents very close to the threshold.
 """
 
 from __future__ import annotations
@@ -24,12 +25,12 @@ from hrledger.llm.labelled import sample_labels
 from hrledger.session import new_run_dir
 
 BITS = 18  # n-grams are hashed into 2**BITS buckets
-SHARPNESS = 1000.0  # log-weights are multiplied by this before the Gumbel noise is added; 1 would sample in proportion to the weights
+FILTER = 1000.0  # the sharpness at which the noise is worth about 0.001 of a mean log ratio
 
 
 @dataclass
 class QualityModel:
-    """``log_ratio`` per bucket, and the log-weight that best parts labelled good from labelled bad documents."""
+    """``log_ratio`` per bucket, and the mean log ratio that best parts labelled good from labelled bad documents."""
 
     log_ratio: np.ndarray
     threshold: float
@@ -67,18 +68,18 @@ def count_ngrams(docs: DataFrame, text_column: str = "text", target_column: str
 
 
 def log_weights(docs: DataFrame, log_ratio: np.ndarray, keep: list[str], text_column: str = "text", to: str = "log_weight") -> DataFrame:
-    """The columns ``keep`` of every document, and its log-weight in column ``to``; a text without words has 0."""
+    """The columns ``keep`` of every document, its log-weight in column ``to``, and the mean log ratio in ``<to>_mean``; a text without words has 0."""
     ratio = docs.sparkSession.sparkContext.broadcast(log_ratio.astype(np.float32))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in slices(batch, "_text"):
                 buckets, rows = ngram_buckets(part.column("_text"))
-                sums = np.bincount(rows, ratio.value[buckets], part.num_rows)
+                sums = np.bincount(rows, ratio.value[buckets], part.num_rows).astype(float)  # without any n-gram, numpy counts in integers
                 mean = sums / np.maximum(np.bincount(rows, minlength=part.num_rows), 1)
-                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(mean)], names=[*keep, to])
+                yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), pa.array(sums), pa.array(mean)], names=[*keep, to, f"{to}_mean"])
 
-    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(to, T.DoubleType())])
+    schema = T.StructType([*(docs.schema[c] for c in keep), T.StructField(to, T.DoubleType()), T.StructField(f"{to}_mean", T.DoubleType())])
     return docs.select(*keep, F.col(text_column).alias("_text")).mapInArrow(weigh, schema)
 
 
@@ -109,13 +110,13 @@ def fit_quality(docs: DataFrame, labels: DataFrame, most_labels: int = 60_000, i
     if not target.any():
         return QualityModel(np.zeros(len(raw)), -np.inf)
     held = log_weights(marked.where(F.col("label").isNotNull() & ~to_fit), log_ratio, ["label"]).toPandas()
-    return QualityModel(log_ratio, best_threshold(held["log_weight"].to_numpy(), held["label"].to_numpy() == 1))
+    return QualityModel(log_ratio, best_threshold(held["log_weight_mean"].to_numpy(), held["label"].to_numpy() == 1))
 
 
 def gumbel_key(log_weight: Column, *identity: Column) -> Column:
-    """The sharpened log-weight plus standard Gumbel noise that depends on ``identity`` alone."""
+    """The log-weight plus standard Gumbel noise that depends on ``identity`` alone."""
     uniform = (F.shiftrightunsigned(F.xxhash64(F.lit("gumbel"), *identity), 11) + F.lit(0.5)) / F.lit(float(1 << 53))
-    return log_weight * F.lit(SHARPNESS) - F.log(-F.log(uniform))
+    return log_weight - F.log(-F.log(uniform))
 
 
 def kth_largest(values: DataFrame, k: int) -> float:
@@ -135,20 +136,20 @@ def kth_largest(values: DataFrame, k: int) -> float:
     return high
 
 
-def resample(docs: DataFrame, model: QualityModel, keep: list[str], id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """The documents of greatest importance, by a nearly deterministic sample (see ``SHARPNESS``): columns ``keep`` and ``_log_weight``.
+def resample(docs: DataFrame, model: QualityModel, keep: list[str], id_column: str = "doc_id", text_column: str = "text", sharpness: float | None = None) -> DataFrame:
+    """Documents drawn in proportion to their importance, or nearly a filter with ``sharpness`` (see above): columns ``keep`` and ``_log_weight``.
 
-    Its size k is the number of documents whose log-weight reaches the model's threshold, so the share
+    The size k of the sample is the number of documents whose mean log ratio reaches the model's threshold, so the share
     that is taken follows the share of good text. Rows with equal keys at the k-th place all stay (exact copies under one id).
     Null texts count as empty, and empty texts have the log-weight 0, that of text as common in either model.
     """
-    identity = [F.col(id_column)]
+    mean = F.col("_log_weight_mean")
+    key = gumbel_key(F.col("_log_weight") if sharpness is None else mean * F.lit(sharpness), F.col(id_column))
     keys = log_weights(docs, model.log_ratio, [id_column], text_column, "_log_weight")
     folder = new_run_dir(docs.sparkSession, "quality-keys")
-    keys.select("_log_weight", gumbel_key(F.col("_log_weight"), *identity).alias("key")).write.parquet(folder)
+    keys.select(mean, key.alias("key")).write.parquet(folder)
     staged = docs.sparkSession.read.parquet(folder)
-    k = staged.where(F.col("_log_weight") >= model.threshold).count()
+    k = staged.where(mean >= model.threshold).count()
     scored = log_weights(docs, model.log_ratio, keep, text_column, "_log_weight")
-    if k == 0:
-        return scored.where(F.lit(False))
-    return scored.where(gumbel_key(F.col("_log_weight"), *identity) >= kth_largest(staged.select("key"), k))
+    chosen = scored.where(key >= kth_largest(staged.select("key"), k)) if k else scored.where(F.lit(False))
+    return chosen.drop("_log_weight_mean")

@@ -9,6 +9,7 @@ import re
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from hrledger.llm import decontamination, fingerprints, mixing, near_duplicates, quality, secrets, token_counts, token_files, toxicity, warc
@@ -212,6 +213,21 @@ def test_toxicity_with_many_toxic_labels(spark, toxic_of_four):
     assert [int(s >= 0.7) for s in scores[400:]] == toxic[400:]
 
 
+def test_documents_are_drawn_in_proportion_to_their_weights(spark):
+    """Half of 6,000 documents weigh three times as much as the others, and half of all are drawn.
+
+    A draw without replacement leaves a share x of the light ones and x**3 of the heavy ones, so x + x**3 = 1 and x = 0.682.
+    """
+    ratio = np.zeros(1 << quality.BITS)
+    buckets, _ = quality.ngram_buckets(pa.array(["heavy"]))
+    ratio[buckets] = np.log(3) / len(buckets)
+    docs = frame(spark, ["heavy", "light"] * 3000)
+    model = quality.QualityModel(ratio, 0.5)
+    drawn = [r[0] % 2 for r in quality.resample(docs, model, ["doc_id"]).collect()]
+    assert len(drawn) == 3000 and abs(drawn.count(0) / 3000 - 0.682) < 0.03
+    assert {r[0] % 2 for r in quality.resample(docs, model, ["doc_id"], sharpness=quality.FILTER).collect()} == {0}
+
+
 def test_fingerprints_of_edits(spark):
     texts = odd_texts()
     rows = fingerprints.compare_with_edits(frame(spark, texts)).orderBy("doc_id").collect()
@@ -238,6 +254,14 @@ def test_fingerprints_show_shared_passages_of_long_texts(spark):
     assert len(rows[0]["fingerprint"]) > 30 * len(rows[2]["fingerprint"])
 
 
+def test_fingerprints_of_text_without_spaces(spark):
+    """Texts of random characters from scripts that don't part words; each keeps its first half."""
+    pick = random.Random(7)
+    texts = ["".join(chr(pick.randrange(*span)) for _ in range(n)) for n, span in [(400, (0x4E00, 0x6000)), (3000, (0x3041, 0x3097)), (100, (0x20000, 0x20400))]]
+    rows = fingerprints.compare_with_edits(frame(spark, texts)).collect()
+    assert all(0.2 < r["near_edited"] < 0.8 and r["near_next"] < 0.1 for r in rows)
+
+
 def test_short_texts_have_fingerprints_of_their_own(spark):
     texts = [""] + [numbers(k, 1 + k % 7) for k in range(70)]
     rows = fingerprints.compare_with_edits(frame(spark, texts)).orderBy("doc_id").collect()
