@@ -25,9 +25,9 @@ def _with_key(docs: DataFrame) -> DataFrame:
 
 
 def keep_good_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Sample documents by their importance for text that is labelled good."""
+    """Keep documents by their importance for text that is labelled good, with hardly any chance in it: clean text has to stay."""
     model = quality.fit_quality(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality.resample(docs, model, docs.columns).drop("_log_weight")
+    return quality.resample(docs, model, docs.columns, sharpness=quality.FILTER).drop("_log_weight")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
