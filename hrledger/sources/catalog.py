@@ -62,10 +62,10 @@ class CatalogLake(Lake):
     def typed(self, name: str, schema: T.StructType) -> DataFrame:
         return self.read(name).select(*schema.fieldNames()) if name in self.tables else super().typed(name, schema)
 
-    def _save(self, df: DataFrame, name: str, partition_by: list[str] | None, mode: str, overwrite: str = "static") -> None:
+    def _save(self, df: DataFrame, name: str, partition_by: list[str] | None, mode: str, overwrite: str = "static", grouped: bool = False) -> None:
         if name not in self.tables:
-            super()._save(df, name, partition_by, mode, overwrite)
+            super()._save(df, name, partition_by, mode, overwrite, grouped)
             return
         rows = df.select(*(F.col(f.name).cast(f.dataType) for f in self.tables[name]))
         with overwrite_mode(self.spark, overwrite):
-            _by_partition(rows, self.partitions(name)).write.insertInto(self.table_name(name), overwrite=mode == "overwrite")
+            (rows if grouped else _by_partition(rows, self.partitions(name))).write.insertInto(self.table_name(name), overwrite=mode == "overwrite")
