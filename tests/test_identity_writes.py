@@ -34,3 +34,8 @@ def load(lake, folder):
 def test_identity_load_does_not_shuffle_by_day(spark, sf0001, dealt_out):
     load(jobs.new_lake(spark, "test-identity-writes"), sf0001)
     assert dealt_out == []
+
+
+def test_catalog_tables_take_identity_rows_without_a_shuffle(spark, sf0001, dealt_out):
+    load(jobs.new_catalog_lake(spark, "test-identity-catalog"), sf0001)
+    assert dealt_out == []
