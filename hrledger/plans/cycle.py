@@ -30,8 +30,8 @@ from hrledger.plans import jobs
 from hrledger.plans.feeds import hr_batch, landed_rows
 from hrledger.plans.versions import HistoryVersions
 from hrledger.schema import HR_FEED, HR_STORED, IDENTITY_FEED, IDENTITY_STORED
-from hrledger.sources.identity import latest_snapshot, type_identity_rows
-from hrledger.sources.tables import Lake
+from hrledger.sources.identity import latest_snapshot, on_run_day, type_identity_rows
+from hrledger.sources.tables import Lake, over_all_cores
 
 STEPS = ["hr_load", "identity_load", "consolidate"]
 RUN_LOG = "cycle_log"
@@ -75,8 +75,8 @@ class DailyCycle:
     def _run_part(self, table: str) -> str:
         return self.lake.path(f"{table}/load_run={self.run_id}")
 
-    def _write_run(self, df: DataFrame, table: str) -> None:
-        df.hint("rebalance", "datepart").write.mode("overwrite").partitionBy("datepart").parquet(self._run_part(table))
+    def _write_run(self, df: DataFrame, table: str, grouped: bool = False) -> None:
+        (df if grouped else df.hint("rebalance", "datepart")).write.mode("overwrite").partitionBy("datepart").parquet(self._run_part(table))
 
     def _read_runs(self, table: str, schema: T.StructType) -> DataFrame:
         if not self.lake.exists(table):
@@ -111,10 +111,10 @@ class DailyCycle:
         jobs.commit_mark(self.lake, batch, HR_FEED, self.run_ts)
 
     def identity_load(self, ids: DataFrame, stop_at: str | None = None) -> None:
-        self._write_run(type_identity_rows(ids, self.run_ts).select(*IDENTITY_STORED), jobs.ID_STAGE)
+        self._write_run(over_all_cores(type_identity_rows(ids, self.run_ts).select(*IDENTITY_STORED)), jobs.ID_STAGE, grouped=True)
         _stop(stop_at, "identity_staged")
-        rows = self._read_run(jobs.ID_STAGE, jobs.IDENTITY_SCHEMA)
-        self.lake.replace_unless_empty(rows, jobs.ID_INCREMENT, ["datepart"])
+        rows = on_run_day(self._read_run(jobs.ID_STAGE, jobs.IDENTITY_SCHEMA), self.run_ts)
+        self.lake.replace_unless_empty(rows, jobs.ID_INCREMENT, ["datepart"], reads_target=False, grouped=True)
         _stop(stop_at, "identity_increment")
         jobs.commit_mark(self.lake, rows, IDENTITY_FEED, self.run_ts)
 
