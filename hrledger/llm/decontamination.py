@@ -70,8 +70,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     places = spark.read.parquet(f"{folder}/places")
     shares = places.groupBy("shingle").agg((1 / F.count_distinct("item")).alias("weight"))
     weighted = places.select("item", "shingle").distinct().join(shares, "shingle").groupBy("item").agg(F.collect_list(F.struct("shingle", "weight")).alias("weights"))
-    items.distinct().join(weighted, "item").select("item", "n_words", "weights", simhash(F.col("shingles")).alias("item_hash")).write.parquet(f"{folder}/items")
-    indexed = spark.read.parquet(f"{folder}/items").withColumn("key", F.explode(block_keys(F.col("item_hash"), FLIPS)))
+    weighted.write.parquet(f"{folder}/weights")
+    items.distinct().select("item", "n_words", simhash(F.col("shingles")).alias("item_hash")).write.parquet(f"{folder}/items")
+    indexed = spark.read.parquet(f"{folder}/items").withColumn("key", F.explode(block_keys(F.col("item_hash"), FLIPS)))  # hundreds of rows an item
 
     text = F.lower(F.coalesce(F.col(text_column), F.lit("")))
     keyed = docs.select(F.col(id_column).alias("id"), text.alias("text"), F.xxhash64(F.col(id_column), text).alias("doc"))
@@ -88,6 +89,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id",
     probes = spark.read.parquet(f"{folder}/hashed").withColumn("key", F.explode(block_keys(F.col("own_hash"), 0)))
 
     near = probes.join(indexed, ["n_words", "key"]).where(F.bit_count(F.col("own_hash").bitwiseXOR(F.col("item_hash"))) <= RADIUS)
+    near = near.join(spark.read.parquet(f"{folder}/weights"), "item")
     total = F.aggregate("weights", F.lit(0.0), lambda s, w: s + w["weight"])
     common = F.aggregate("weights", F.lit(0.0), lambda s, w: s + F.when(F.array_contains("own", w["shingle"]), w["weight"]).otherwise(F.lit(0.0)))
     wording = F.transform("weights", lambda w: w["shingle"])

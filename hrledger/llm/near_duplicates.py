@@ -217,7 +217,8 @@ def link_rows(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, first: n
 
     Rows hold whole sets of ``sizes`` shingles, or only their prefixes. Whole sets are linked if they are similar enough. Prefixes are linked if
     the sets may be: up to the place in the common order where the first of two prefixes ends, both sets are known; beyond it they
-    can share no more than either has left.
+    can share no more than either has left. Rows are compared only with those that no link has reached yet, so the work on near copies of one text grows
+    with their number, not with its square.
     """
     n, held = len(ids), np.diff(first)
     rest = sizes - held
@@ -235,25 +236,31 @@ def link_rows(ids: np.ndarray, sizes: np.ndarray, shingles: np.ndarray, first: n
     shared = times[token] > 1
     token, rows = token[shared], rows[shared]
     bounds = np.searchsorted(rows, np.arange(n + 1))
-    owners = rows[np.argsort(token, kind="stable")]
-    starts = np.concatenate(([0], np.cumsum(np.bincount(token, minlength=len(times)))))
-    component = np.arange(n)
-    for k in range(n):
-        own = token[bounds[k] : bounds[k + 1]]
-        if not len(own):
-            continue
-        lengths = starts[own + 1] - starts[own]
-        places = np.arange(lengths.sum()) + np.repeat(starts[own] - np.concatenate(([0], np.cumsum(lengths)[:-1])), lengths)
-        common = np.bincount(owners[places], minlength=n)
-        near = 100 * np.minimum(sizes[k], sizes) >= PERCENT * np.maximum(sizes[k], sizes)
-        near = np.flatnonzero(near & (common > 0) & (component != component[k]))
-        known = np.minimum(end[k], end[near])
-        most = common[near] + np.minimum(left(k, known), left(near, known))
-        linked = near[(100 + PERCENT) * most >= PERCENT * (sizes[k] + sizes[near])]
-        if len(linked):
-            merged = np.zeros(n, bool)
-            merged[component[linked]] = True
-            component[merged[component]] = component[k]
+    component, unreached = np.arange(n), np.ones(n, bool)
+    listed = 2 * n  # rows in the lists of owners, which are made at the start and anew once more than half of them are reached
+    for start in range(n):
+        reached = [start] if unreached[start] else []
+        unreached[start] = False
+        while reached:
+            k = reached.pop()
+            component[k] = start
+            if 2 * (left_over := np.count_nonzero(unreached)) < listed:
+                listed, held_on = left_over, unreached[rows]
+                owners = rows[held_on][np.argsort(token[held_on], kind="stable")]
+                starts = np.concatenate(([0], np.cumsum(np.bincount(token[held_on], minlength=len(times)))))
+            if not left_over:
+                continue
+            own = token[bounds[k] : bounds[k + 1]]
+            lengths = starts[own + 1] - starts[own]
+            places = np.arange(lengths.sum()) + np.repeat(starts[own] - np.cumsum(lengths) + lengths, lengths)
+            common = np.bincount(owners[places], minlength=n)
+            near = 100 * np.minimum(sizes[k], sizes) >= PERCENT * np.maximum(sizes[k], sizes)
+            near = np.flatnonzero(near & (common > 0) & unreached)
+            known = np.minimum(end[k], end[near])
+            most = common[near] + np.minimum(left(k, known), left(near, known))
+            linked = near[(100 + PERCENT) * most >= PERCENT * (sizes[k] + sizes[near])]
+            unreached[linked] = False
+            reached.extend(linked.tolist())
     smallest = np.full(n, np.iinfo(np.int64).max)
     np.minimum.at(smallest, component, ids)
     return smallest[component]

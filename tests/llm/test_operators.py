@@ -6,6 +6,7 @@ import json
 import os
 import random
 import re
+import time
 import zlib
 
 import numpy as np
@@ -320,3 +321,16 @@ def test_near_duplicates_beside_a_common_passage(spark):
     sets = [shingles(t) for t in texts]
     found = near_duplicates.near_duplicates(frame(spark, texts).repartition(7)).collect()
     assert sorted(map(tuple, found)) == [(k, len(sets[k]), 50 if k == 51 else k - 52 if k > 51 else k) for k in range(len(texts))]
+
+
+def test_near_copies_of_one_text_take_linear_work():
+    """Thousands of near copies of one text are linked without comparing every two of them."""
+    rng = np.random.default_rng(1)
+    text = rng.integers(0, 2**62, 500)
+    sets = [np.unique(np.concatenate((text[rng.random(500) < 0.97], rng.integers(0, 2**62, 12)))) for _ in range(3000)]
+    sizes = np.array([len(s) for s in sets])
+    first = np.concatenate(([0], np.cumsum(sizes)))
+    before = time.process_time()
+    found = near_duplicates.link_rows(np.arange(3000), sizes, np.concatenate(sets), first, np.zeros(1 << near_duplicates.BITS, np.int64))
+    assert time.process_time() - before < 6
+    assert not found.any()
