@@ -61,8 +61,8 @@ def typed_dates(ids: DataFrame) -> DataFrame:
 
 def latest_per_account(ids: DataFrame) -> DataFrame:
     """One current row per account: its state in the latest snapshot listing it, and its span of snapshots."""
-    states = account_states(ids)
     cols = ["USER_ID", "EMAIL_ADDRESS", "UPN", "TITLE", "DEPARTMENT", "JOB_STATUS", "IS_TERMINATED", "Load_Datetime"]
+    states = account_states(ids, columns=cols)
     per_id = states.groupBy("ID").agg(
         F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("snapshot_day")).alias("_s"),
         F.min("snapshot_day").alias("first_snapshot_day"),
@@ -114,7 +114,7 @@ def account_periods(ids: DataFrame, fields: list[str] = DIFF_FIELDS) -> DataFram
     ``valid_to`` is the day of the snapshot after the run, null if the run reaches the latest one. Files without a day in
     their name are left out. Windows run over one row per account and snapshot day.
     """
-    order = account_state_order()[:4] + [F.col(f) for f in fields]
+    order = account_state_order()[:4] + [f for f in fields if f != "EMAIL_ADDRESS"]
     needed = dict.fromkeys(["ID", "Load_Datetime", "UPN", "EMAIL_ADDRESS", "ADDRESS", *fields])
     dated = with_snapshot_day(ids).where(F.col("snapshot_day").isNotNull()).select("snapshot_day", *needed)
     by_day = Window.orderBy("snapshot_day")
