@@ -87,7 +87,7 @@ def snapshot_days(ids: DataFrame) -> DataFrame:
 
 def snapshot_diff(ids: DataFrame, fields: list[str] = DIFF_FIELDS) -> DataFrame:
     """Accounts added, removed or changed between each snapshot and the previous one."""
-    states = account_states(ids).select("snapshot_day", "ID", *fields)
+    states = account_states(ids, columns=fields)
     days = snapshot_days(ids).where(F.col("prev_day").isNotNull())
     cur = states.join(days, "snapshot_day", "inner").alias("c")
     prev = states.join(

@@ -23,3 +23,7 @@ def plan_of(spark):
 
 def test_latest_account_rows_carry_only_their_columns(spark, sf0001, plan_of):
     assert "PHONE#" not in plan_of(q.identity_latest_per_account(spark, sf0001))
+
+
+def test_snapshot_diff_carries_only_compared_columns(spark, sf0001, plan_of):
+    assert "PHONE#" not in plan_of(q.identity_snapshot_diff(spark, sf0001))
