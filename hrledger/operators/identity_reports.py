@@ -187,7 +187,7 @@ def revocation_latency(versions: DataFrame, ids: DataFrame) -> DataFrame:
     """
     last = versions.groupBy("employee_id").agg(F.max_by("terminated_at", F.struct("effective_startdate", "datepart", "load_datetime", "terminated_at")).alias("terminated_at"))
     leavers = last.where("terminated_at is not null").select("employee_id", F.col("terminated_at").cast("timestamp").alias("terminated_at"), F.to_date("terminated_at").alias("_left"))
-    states = account_states(ids).select("snapshot_day", "ID", parse_int32("USER_ID").alias("_emp"), "IS_TERMINATED").where("snapshot_day is not null")
+    states = account_states(ids, columns=["USER_ID", "IS_TERMINATED"]).select("snapshot_day", "ID", parse_int32("USER_ID").alias("_emp"), "IS_TERMINATED").where("snapshot_day is not null")
     days = with_snapshot_day(ids).agg(F.array_sort(F.collect_set("snapshot_day")).alias("_days"))
     dated = leavers.crossJoin(F.broadcast(days))  # a single row
     dated = dated.withColumn("_listed", F.array_max(F.filter("_days", lambda d: d <= F.col("_left"))))

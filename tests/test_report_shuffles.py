@@ -27,3 +27,7 @@ def test_latest_account_rows_carry_only_their_columns(spark, sf0001, plan_of):
 
 def test_snapshot_diff_carries_only_compared_columns(spark, sf0001, plan_of):
     assert "PHONE#" not in plan_of(q.identity_snapshot_diff(spark, sf0001))
+
+
+def test_revocation_latency_carries_only_what_tells_open_accounts(spark, sf0001, plan_of):
+    assert "PHONE#" not in plan_of(q.access_revocation_latency(spark, sf0001))
