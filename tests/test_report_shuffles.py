@@ -31,3 +31,8 @@ def test_snapshot_diff_carries_only_compared_columns(spark, sf0001, plan_of):
 
 def test_revocation_latency_carries_only_what_tells_open_accounts(spark, sf0001, plan_of):
     assert "PHONE#" not in plan_of(q.access_revocation_latency(spark, sf0001))
+
+
+def test_duplicate_accounts_are_told_apart_by_hashes(spark, sf0001, plan_of):
+    plan = plan_of(q.identity_duplicate_accounts(spark, sf0001))
+    assert not [line for line in plan.splitlines() if "Exchange" in line and "PHONE#" in line]
