@@ -3,7 +3,8 @@
 Every employee walks up its chain of managers one level per round. A round
 is one join of the still-walking frontier with the manager edges, so the
 number of rounds is the depth of the deepest chain (not the number of
-employees), and each round's frontier is checkpointed to cut lineage. A walk
+employees), and each round's frontier is checkpointed to cut lineage. The
+joins are merge joins: a broadcast would pass the edges through Spark's driver in every round. A walk
 stops at the top (no manager, or oneself), at a manager with no current
 row (broken) or on reaching an employee already on its path (cycle). The
 steps taken are kept as (report, manager, distance) rows, from which the
@@ -47,7 +48,7 @@ def walk_up(current: DataFrame) -> tuple[DataFrame, DataFrame]:
                 F.col("start").alias("employee_id"), F.col("cur").alias("top_manager_id"), "depth", F.lit(OK).alias("status")
             )
         )
-        moving = frontier.where(~at_top).join(edges, F.col("mgr") == F.col("_node"), "left")
+        moving = frontier.where(~at_top).join(edges.hint("merge"), F.col("mgr") == F.col("_node"), "left")
         unknown = F.col("_node").isNull()
         looped = ~unknown & F.array_contains(F.col("path"), F.col("mgr"))
         outcomes.append(

@@ -36,3 +36,11 @@ def test_revocation_latency_carries_only_what_tells_open_accounts(spark, sf0001,
 def test_duplicate_accounts_are_told_apart_by_hashes(spark, sf0001, plan_of):
     plan = plan_of(q.identity_duplicate_accounts(spark, sf0001))
     assert not [line for line in plan.splitlines() if "Exchange" in line and "PHONE#" in line]
+
+
+REPORTING_LINES = [(1, None), (2, 1), (3, 1), (4, 2), (5, 4), (6, 99)]  # made up for the test
+
+
+def test_reporting_lines_are_not_broadcast(spark, plan_of):
+    current = spark.createDataFrame(REPORTING_LINES, "employee_id int, manager_employee_id int")
+    assert "BroadcastExchange" not in plan_of(hierarchy.reporting_chain(current))
