@@ -44,3 +44,13 @@ REPORTING_LINES = [(1, None), (2, 1), (3, 1), (4, 2), (5, 4), (6, 99)]  # made u
 def test_reporting_lines_are_not_broadcast(spark, plan_of):
     current = spark.createDataFrame(REPORTING_LINES, "employee_id int, manager_employee_id int")
     assert "BroadcastExchange" not in plan_of(hierarchy.reporting_chain(current))
+
+
+def test_steps_to_managers_are_not_broadcast(spark, monkeypatch, plan_of):
+    """Each round's steps are written before they are counted, so the plans of the rounds are looked at."""
+    frame, plans = type(spark.range(1)), []
+    checkpoint = frame.checkpoint
+    monkeypatch.setattr(frame, "checkpoint", lambda df, *more: plans.append(plan_of(df)) or checkpoint(df, *more))
+    current = spark.createDataFrame(REPORTING_LINES, "employee_id int, manager_employee_id int")
+    assert rows_of(hierarchy.span_of_control(current)) == [(1, 2, 4, 3), (2, 1, 2, 2), (4, 1, 1, 1)]
+    assert plans and not any("BroadcastExchange" in plan for plan in plans)
