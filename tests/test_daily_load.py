@@ -2,9 +2,16 @@
 
 import datetime as dt
 
+import pytest
 from pyspark.sql import functions as F
 
+from hrledger.operators.consolidate import join_feeds
+from hrledger.operators.history import apply_changes
 from hrledger.plans import jobs
+from hrledger.plans.feeds import all_clean_hr_rows
+from hrledger.plans.versions import TABLE, DailyHistory
+from tests.helpers import rows_of
+from tests.test_restarts import RUN_TS, accounts, deliveries, delivery
 
 
 def test_a_day_costs_only_its_writes(spark, sf0001):
@@ -27,3 +34,24 @@ def test_a_day_costs_only_its_writes(spark, sf0001):
         return len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
 
     assert run(6) - run(2) <= 4 * 6
+
+
+def test_each_day_writes_only_its_changes_and_a_stopped_run_goes_on(spark, monkeypatch):
+    # Made-up history: employees 1 to 50, and a version without employee id, which no day may lose.
+    start = dt.datetime(2024, 1, 1)
+    names = [f.name for f in jobs.HISTORY_SCHEMA]
+    row = dict.fromkeys(names) | {"active_ind": "Y", "effective_startdate": start, "effective_enddate": dt.datetime(9999, 12, 31), "load_datetime": start, "datepart": start.date()}
+    history = spark.createDataFrame([tuple((row | {"employee_id": k, "first_name": f"n{k}"})[c] for c in names) for k in [None, *range(1, 51)]], jobs.HISTORY_SCHEMA)
+    ids = accounts(spark, "20240301", ["1", "2", "3"])
+    files = [delivery(f"d{k}.json", dt.datetime(2024, 3, k, 8), ("1", f"A{k}", None), (str(k), None, "Oslo")) for k in (1, 2, 3)]
+    lake = jobs.new_lake(spark, "test-daily-history")
+    jobs.seed(lake, history=history)
+    with monkeypatch.context() as stopping:
+        stopping.setattr(DailyHistory, "finish", lambda self: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            jobs.run_daily(lake, deliveries(spark, files[:2]), ids, RUN_TS)
+    jobs.run_daily(lake, deliveries(spark, files[2:]), ids, RUN_TS)
+    expected = apply_changes(history, join_feeds(all_clean_hr_rows(deliveries(spark, files)), ids), RUN_TS)
+    assert rows_of(jobs.read_table(lake, jobs.HISTORY, jobs.HISTORY_SCHEMA)) == rows_of(expected)
+    assert [spark.read.parquet(lake.path(f"{TABLE}/version=daily-0-{k}")).count() for k in (1, 2, 3)] == [3, 4, 4]
+    assert DailyHistory(lake).run == "daily-1"  # the next run begins with the curated history
