@@ -2,27 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hrledger.session import setting, shuffles_dropped
 from hrledger.sources.files import create_table, recreate_table
 from hrledger.sources.tables import Lake, _by_partition
 
 
-@contextmanager
-def overwrite_mode(spark: SparkSession, mode: str) -> Iterator[None]:
+def overwrite_mode(spark: SparkSession, mode: str):
     """Inserts into catalog tables take the overwrite mode from the session only, so it is set there and put back."""
-    key = "spark.sql.sources.partitionOverwriteMode"
-    before = spark.conf.get(key)
-    spark.conf.set(key, mode)
-    try:
-        yield
-    finally:
-        spark.conf.set(key, before)
+    return setting(spark, "spark.sql.sources.partitionOverwriteMode", mode)
 
 
 class CatalogLake(Lake):
@@ -67,5 +58,5 @@ class CatalogLake(Lake):
             super()._save(df, name, partition_by, mode, overwrite, grouped)
             return
         rows = df.select(*(F.col(f.name).cast(f.dataType) for f in self.tables[name]))
-        with overwrite_mode(self.spark, overwrite):
+        with overwrite_mode(self.spark, overwrite), shuffles_dropped(self.spark):
             (rows if grouped else _by_partition(rows, self.partitions(name))).write.insertInto(self.table_name(name), overwrite=mode == "overwrite")
