@@ -1,8 +1,10 @@
-"""Writes leave no shuffle files behind. The rows are made up."""
+"""Writes leave no shuffle files behind, and tables are compressed with zstd. The rows are made up."""
 
 import time
 from pathlib import Path
 
+from pyarrow import parquet
+
 from hrledger.plans import jobs
 
 
@@ -23,3 +25,10 @@ def test_writes_remove_their_shuffle_files(spark):
         time.sleep(0.1)
     assert shuffle_files(spark) <= before
     assert lake.read("days").count() == 1000
+
+
+def test_tables_are_compressed_with_zstd(spark):
+    lake = jobs.new_lake(spark, "test-disk")
+    lake.write(spark.range(10), "ids")
+    (file, *_) = Path(lake.path("ids").removeprefix("file:")).glob("*.parquet")
+    assert parquet.ParquetFile(file).metadata.row_group(0).column(0).compression == "ZSTD"
