@@ -2,15 +2,28 @@
 
 from hrledger.plans import jobs
 from hrledger.plans.feeds import all_clean_hr_rows
+from hrledger.streaming.feeds import hr_batch_writer, stream_rows
+
+
+def made_documents(spark):
+    document = """'{"Report_Entry": [{"Employee_ID": "' || id || '", "First_Name": "A"}, {"Employee_ID": "7", "Last_Name": "B"}]}'"""
+    return spark.range(40).selectExpr("'hr_' || id || '.json' AS file_name", "timestamp_seconds(1700000000 + id) AS delivered_at", f"{document} AS document").coalesce(1)
 
 
 def test_documents_of_one_file_are_parsed_after_they_are_dealt_out(spark):
     lake = jobs.new_lake(spark, "test-documents")
-    document = """'{"Report_Entry": [{"Employee_ID": "' || id || '", "First_Name": "A"}, {"Employee_ID": "7", "Last_Name": "B"}]}'"""
-    made = spark.range(40).selectExpr("'hr_' || id || '.json' AS file_name", "timestamp_seconds(1700000000 + id) AS delivered_at", f"{document} AS document")
-    lake.write(made.coalesce(1), "deliveries")
+    lake.write(made_documents(spark), "deliveries")
     rows = all_clean_hr_rows(lake.read("deliveries"))
     assert rows.count() == 80
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert "from_json" in plan
     assert "from_json" not in plan.split("RepartitionByExpression")[1]
+
+
+def test_a_stream_parses_a_batch_of_one_file_in_many_tasks(spark):
+    lake = jobs.new_lake(spark, "test-documents")
+    hr_batch_writer(lake)(made_documents(spark), 0)
+    assert stream_rows(lake, "stage", "hr", jobs.HR_SCHEMA).count() == 80
+    parsed = lake.read("_stream_input/hr/0")
+    assert parsed.count() == 40
+    assert len(parsed.inputFiles()) > 1
